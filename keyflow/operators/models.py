@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.access import GRANT_COLS
 
-# request features modelled per principal
-FEATURES = {
-    "resource": F.concat_ws(":", F.col("resource_type"), F.coalesce(F.col("resource_name"), F.lit("\u0000"))),
-    "operation": F.col("operation"),
-    "host": F.col("host"),
-    "hour": F.pmod(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)), F.lit(24)).cast("string"),
-}
+FEATURE_NAMES = ["resource", "operation", "host", "hour"]
+
+
+def features() -> dict:
+    """Request features modelled per principal, as columns."""
+    return {
+        "resource": F.concat_ws(":", F.col("resource_type"), F.coalesce(F.col("resource_name"), F.lit("\u0000"))),
+        "operation": F.col("operation"),
+        "host": F.col("host"),
+        "hour": F.pmod(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)), F.lit(24)).cast("string"),
+    }
 
 
 def anomaly_scores(requests: DataFrame, training: DataFrame | None = None, alpha: float = 1.0) -> DataFrame:
@@ -30,7 +34,7 @@ def anomaly_scores(requests: DataFrame, training: DataFrame | None = None, alpha
     """
     train = (training if training is not None else requests)
     scored = requests
-    for name, expr in FEATURES.items():
+    for name, expr in features().items():
         counted = train.select("principal", expr.alias("v"))
         pair = counted.groupBy("principal", "v").agg(F.count(F.lit(1)).alias(f"_c_{name}"))
         totals = counted.groupBy("principal").agg(
@@ -48,7 +52,7 @@ def anomaly_scores(requests: DataFrame, training: DataFrame | None = None, alpha
         scored = scored.withColumn(f"s_{name}", -F.log((c + alpha) / (n + alpha * k))).drop(
             f"_c_{name}", f"_n_{name}", f"_k_{name}"
         )
-    score = sum((F.col(f"s_{name}") for name in FEATURES), F.lit(0.0))
+    score = sum((F.col(f"s_{name}") for name in FEATURE_NAMES), F.lit(0.0))
     scored = scored.withColumn("score", score)
     stats = scored.groupBy("principal").agg(F.avg("score").alias("_mu"), F.stddev_pop("score").alias("_sd"))
     out = scored.join(stats, "principal").withColumn(
@@ -56,7 +60,7 @@ def anomaly_scores(requests: DataFrame, training: DataFrame | None = None, alpha
     )
     return out.select(
         "request_id", "timestamp", "principal", "resource_type", "resource_name", "operation", "host",
-        *[F.col(f"s_{name}").alias(f"{name}_surprisal") for name in FEATURES],
+        *[F.col(f"s_{name}").alias(f"{name}_surprisal") for name in FEATURE_NAMES],
         "score", "zscore",
     )
 
