@@ -198,7 +198,9 @@ def access_check_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     from keyflow.sources.versioned import exists
 
     if exists(spark, path):
-        done = spark.read.parquet(path).select("request_id")
+        # a request's decision sits in its own day's partition, so only those days are read
+        days = [r[0] for r in requests.select(_day(F.col("timestamp")).alias("d")).distinct().collect()]
+        done = spark.read.parquet(path).where(F.col("day").isin(days)).select("request_id")
         requests = requests.join(done, "request_id", "left_anti")
     decided = A.decide(requests, r.all_grants(), r.super_users()).select(*DECISION_COLS)
     decided.withColumn("day", _day(F.col("timestamp"))).write.mode("append").partitionBy("day").parquet(path)

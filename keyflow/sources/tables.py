@@ -5,8 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 RECORD_COORDINATES = ["topic", "partition", "offset"]
 
+# the landed record envelope of a topic dump
+TOPIC_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("timestamp_type", T.IntegerType()),
+        T.StructField(
+            "headers",
+            T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])),
+        ),
+    ]
+)
+FIXED_SCHEMAS = {"topic_records": TOPIC_RECORD_SCHEMA}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -21,10 +41,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     """Streaming read of a table by name.
 
     The file source watches the tables folder and picks only the files of
-    this table, so new files landed there are read incrementally.  The
-    schema is fixed from the current files; streams never infer it.
+    this table, so new files landed there are read incrementally.  Topic
+    records use the fixed envelope schema; other tables take the schema of
+    their current files.  Streams never infer it.
     """
-    schema = read_table(spark, tables_dir, name).schema
+    schema = FIXED_SCHEMAS.get(name) or read_table(spark, tables_dir, name).schema
     reader = spark.readStream.schema(schema)
     path = table_path(tables_dir, name)
     from pathlib import Path
