@@ -63,12 +63,23 @@ def stream_log_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None
     return J.read_ingested_log(spark, f"{work}/decisions")
 
 
-def _heartbeat_after(spark: SparkSession, latest: object, path: str, schema: str, seconds: float) -> DataFrame:
-    """Write one control row stamped ``seconds`` after ``latest`` and return the control stream."""
-    stamp = F.timestamp_micros(F.unix_micros(F.lit(latest)) + F.lit(int(seconds * 1_000_000)))
-    row = spark.range(1).select(F.lit(J.HEARTBEAT_TOPIC).alias("topic"), stamp.alias("timestamp"))
-    row.write.mode("append").parquet(path)
-    return spark.readStream.schema(schema).parquet(path)
+def _control_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An empty control folder read one file per trigger."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+
+
+def _land_heartbeats(spark: SparkSession, path: str, latest: object, seconds: float, with_topic: bool) -> None:
+    """Land two heartbeat rows stamped ``seconds`` after ``latest``, one file each.
+
+    A watermark moves only at the end of a micro-batch, and windows close in
+    the next one: the first heartbeat's batch raises the watermark, the
+    second's batch runs under it and emits the closed windows.
+    """
+    for extra in (0, 1):
+        stamp = F.timestamp_micros(F.unix_micros(F.lit(latest)) + F.lit(int(seconds * 1_000_000) + extra))
+        cols = [F.lit(J.HEARTBEAT_TOPIC).alias("topic")] if with_topic else []
+        spark.range(1).select(*cols, stamp.alias("timestamp")).coalesce(1).write.mode("append").parquet(path)
 
 
 def produce_rate_windows(spark: SparkSession, tables_dir: str, interval: str | float = "1 hour",
@@ -82,16 +93,14 @@ def produce_rate_windows(spark: SparkSession, tables_dir: str, interval: str | f
     seconds = parse_interval_seconds(interval)
     records = stream_table(spark, tables_dir, "topic_records")
     control = f"{work}/control"
-    spark.createDataFrame([], "topic string, timestamp timestamp").write.mode("overwrite").parquet(control)
-    heartbeat = spark.readStream.schema("topic string, timestamp timestamp").parquet(control)
+    heartbeat = _control_stream(spark, control, "topic string, timestamp timestamp")
     def run() -> None:
         J.await_job(J.produce_rate_windows(records, f"{work}/windows", f"{work}/checkpoint", seconds, delay, heartbeat))
 
     run()
     latest = read_table(spark, tables_dir, "topic_records").agg(F.max("timestamp")).first()[0]
     if latest is not None:
-        _heartbeat_after(spark, latest, control, "topic string, timestamp timestamp",
-                         parse_interval_seconds(delay) + 2 * seconds)
+        _land_heartbeats(spark, control, latest, parse_interval_seconds(delay) + 2 * seconds, with_topic=True)
         run()
     return spark.read.parquet(f"{work}/windows")
 
@@ -109,9 +118,7 @@ def stream_denial_alerts(spark: SparkSession, tables_dir: str, threshold: int =
     )
     decisions = spark.readStream.schema(decided_schema).parquet(f"{work}/decisions")
     control = f"{work}/control"
-    beat_schema = "timestamp timestamp"
-    spark.createDataFrame([], beat_schema).write.mode("overwrite").parquet(control)
-    heartbeat = spark.readStream.schema(beat_schema).parquet(control)
+    heartbeat = _control_stream(spark, control, "timestamp timestamp")
     seconds = parse_interval_seconds(window)
     def run() -> None:
         J.await_job(
@@ -121,9 +128,6 @@ def stream_denial_alerts(spark: SparkSession, tables_dir: str, threshold: int =
     run()
     latest = read_table(spark, tables_dir, "access_requests").agg(F.max("timestamp")).first()[0]
     if latest is not None:
-        stamp = F.timestamp_micros(
-            F.unix_micros(F.lit(latest)) + F.lit(int((parse_interval_seconds(delay) + 2 * seconds) * 1_000_000))
-        )
-        spark.range(1).select(stamp.alias("timestamp")).write.mode("append").parquet(control)
+        _land_heartbeats(spark, control, latest, parse_interval_seconds(delay) + 2 * seconds, with_topic=False)
         run()
     return spark.read.parquet(f"{work}/alerts")

@@ -392,7 +392,10 @@ def denial_alerts(decisions: DataFrame, target: str, checkpoint: str, threshold:
     state once the window closes.
     """
     stream = with_heartbeat(decisions, heartbeat).withWatermark("timestamp", delay)
-    denied = stream.where(F.col("principal").isNotNull() & ~F.col("allowed"))
+    # One condition that reads the event time: the optimizer pushes filters on
+    # other columns below the watermark, where they would hide heartbeat rows.
+    is_denial = F.when(F.col("timestamp").isNotNull(), F.col("principal").isNotNull() & ~F.col("allowed"))
+    denied = stream.where(F.coalesce(is_denial, F.lit(False)))
     agg = denied.groupBy("principal", F.window("timestamp", interval_text(window_seconds)).alias("w")).agg(
         F.count(F.lit(1)).alias("denied"),
         F.size(F.collect_set(F.struct("resource_type", "resource_name"))).cast("long").alias("resources"),
