@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import byte_length, utf8_text
 from keyflow.functions.timebuckets import floor_time
+from keyflow.operators.access import bounded_broadcast
 from keyflow.operators.sequence import running_prior_max
 from keyflow.sources.tables import RECORD_COORDINATES, distinct_records
 
 # offsets per chunk when scanning a topic partition in order
 OFFSET_CHUNK = 1_000_000
+# candidate duplicate coordinates up to this many are broadcast to the record scan
+MAX_BROADCAST_CANDIDATES = 5_000_000
 
 
 def topic_metrics(records: DataFrame) -> DataFrame:
@@ -61,8 +64,12 @@ def duplicate_records(records: DataFrame) -> DataFrame:
         e = F.col(f"s.{col}").eqNullSafe(F.col(f"c.{col}"))
         on = e if on is None else on & e
     coords = s.join(c, on, "left_semi").select(*RECORD_COORDINATES)
-    full = distinct_records(records.select(*RECORD_COORDINATES, "key", "value", "timestamp")).join(
-        coords, RECORD_COORDINATES, "left_semi"
+    small = bounded_broadcast(coords, MAX_BROADCAST_CANDIDATES)
+    # only candidate records carry their value bytes into a shuffle
+    full = distinct_records(
+        records.select(*RECORD_COORDINATES, "key", "value", "timestamp").join(
+            small if small is not None else coords, RECORD_COORDINATES, "left_semi"
+        )
     )
     exact = full.groupBy("topic", "partition", "key", "value", "timestamp").agg(
         F.min("offset").alias("first_offset"),
