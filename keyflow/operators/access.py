@@ -39,6 +39,19 @@ def trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a derived rule table once and keep it in the checkpoint folder.
+
+    Rule tables come from small admin logs but take many steps to build;
+    later size checks and joins then read the stored rows instead of
+    recomputing them, and their lineage is cut.
+    """
+    from keyflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``None``.
 
@@ -337,7 +350,7 @@ def rule_covers(req: Callable[[str], Column], rule: Callable[[str], Column] = la
 
 def match_requests(requests: DataFrame, grants: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Every (request, covering grant) pair; uncovered requests give no row."""
-    rules = cover_rules(grants, carry)
+    rules = materialize(cover_rules(grants, carry))
     small = bounded_broadcast(rules, MAX_BROADCAST_RULES)
     rules = small if small is not None else rules
     return requests.join(rules, rule_covers(lambda c: requests[c]), "inner")
@@ -374,7 +387,7 @@ def granted_flag(requests: DataFrame, grants: DataFrame, name: str = "_granted",
     request tuples are decided first, which shrinks a hot principal to its
     distinct resources, and the flag is joined back.
     """
-    rules = cover_rules(grants, carry)
+    rules = materialize(cover_rules(grants, carry))
     small = bounded_broadcast(rules, MAX_BROADCAST_RULES)
 
     def cond(req):

@@ -111,11 +111,15 @@ def key_skew(records: DataFrame, k: int) -> DataFrame:
 
 
 def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per partition, with exact record counts."""
-    keyed = records.where(F.col("key").isNotNull())
-    return keyed.groupBy("topic", "partition").agg(
+    """HyperLogLog++ estimate of distinct keys per partition, with exact record counts.
+
+    Records are deduplicated first, so the record count is a plain count; an
+    exact distinct count beside the sketch would make Spark replicate every
+    row once per distinct aggregate, sketch buffers included.
+    """
+    return _keyed_distinct(records).groupBy("topic", "partition").agg(
         F.approx_count_distinct("key", rsd).cast("double").alias("estimate"),
-        F.count_distinct("offset").alias("records"),
+        F.count(F.lit(1)).alias("records"),
     )
 
 

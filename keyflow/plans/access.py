@@ -22,6 +22,8 @@ class Rules:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir
+        self._sourced: DataFrame | None = None
+        self._members: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.dir, name)
@@ -36,13 +38,19 @@ class Rules:
         return A.role_grant_table(self.bindings(), self.table("role_operations"))
 
     def sourced(self) -> DataFrame:
-        """ACL and role grants with their ``source``."""
-        return self.acl().select(*G, F.lit("acl").alias("source")).unionByName(
-            self.role().select(*G, F.lit("role").alias("source"))
-        )
+        """ACL and role grants with their ``source``, built once per query."""
+        if self._sourced is None:
+            self._sourced = A.materialize(
+                self.acl().select(*G, F.lit("acl").alias("source")).unionByName(
+                    self.role().select(*G, F.lit("role").alias("source"))
+                )
+            )
+        return self._sourced
 
     def members(self) -> DataFrame:
-        return A.group_user_members(self.table("directory_groups"))
+        if self._members is None:
+            self._members = A.materialize(A.group_user_members(self.table("directory_groups")))
+        return self._members
 
     def member_grants(self) -> DataFrame:
         """Grants given to group members, with the group and the source of the group's grant."""
