@@ -32,6 +32,8 @@ IMPLIES_DESCRIBE = ["Read", "Write", "Delete", "Alter"]
 
 # rules tables up to this many rows are broadcast; larger ones take the shuffle path
 MAX_BROADCAST_RULES = 2_000_000
+# buckets a hot principal's request tuples are spread over on the shuffle path
+SALT_BUCKETS = 32
 
 
 def trim_ws(c: Column) -> Column:
@@ -397,8 +399,18 @@ def granted_flag(requests: DataFrame, grants: DataFrame, name: str = "_granted",
     if small is not None:
         return _flag_exists(requests.alias(_OUTER), small, cond(_outer), name)
     cols = REQUEST_TUPLE + (["timestamp"] if extra is not None else [])
-    tuples = requests.select(*cols).distinct()
-    decided = _flag_exists(tuples.alias(_OUTER), rules, cond(_outer), name)
+    # Distinct tuples shrink a hot principal to its distinct resources; the
+    # salt spreads what remains over SALT_BUCKETS tasks, with every rule
+    # copied once per bucket.
+    tuples = requests.select(*cols).distinct().withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(SALT_BUCKETS))
+    )
+    salted = rules.withColumn("rule_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+
+    def salted_cond(req):
+        return cond(req) & (F.col("rule_salt") == req("_salt"))
+
+    decided = _flag_exists(tuples.alias(_OUTER), salted, salted_cond(_outer), name).drop("_salt")
     t = decided.alias("t")
     r = requests.alias("r")
     return r.join(t, _null_safe_on(r, t, cols), "left").select("r.*", F.coalesce(F.col(f"t.{name}"), F.lit(False)).alias(name))

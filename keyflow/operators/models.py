@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.access import GRANT_COLS
+from keyflow.operators.access import GRANT_COLS, bounded_broadcast, materialize
+
+# per-principal profile rows up to this many are broadcast to the request scan
+MAX_BROADCAST_PRINCIPALS = 2_000_000
 
 FEATURE_NAMES = ["resource", "operation", "host", "hour"]
 
@@ -40,10 +43,11 @@ def anomaly_scores(requests: DataFrame, training: DataFrame | None = None, alpha
         totals = counted.groupBy("principal").agg(
             F.count(F.lit(1)).alias(f"_n_{name}"), F.count_distinct("v").alias(f"_k_{name}")
         )
+        small = bounded_broadcast(totals, MAX_BROADCAST_PRINCIPALS)
         scored = (
             scored.withColumn("v", expr)
             .join(pair, ["principal", "v"], "left")
-            .join(totals, "principal", "left")
+            .join(small if small is not None else totals, "principal", "left")
             .drop("v")
         )
         c = F.coalesce(F.col(f"_c_{name}"), F.lit(0))
@@ -54,8 +58,11 @@ def anomaly_scores(requests: DataFrame, training: DataFrame | None = None, alpha
         )
     score = sum((F.col(f"s_{name}") for name in FEATURE_NAMES), F.lit(0.0))
     scored = scored.withColumn("score", score)
-    stats = scored.groupBy("principal").agg(F.avg("score").alias("_mu"), F.stddev_pop("score").alias("_sd"))
-    out = scored.join(stats, "principal").withColumn(
+    stats = materialize(
+        scored.groupBy("principal").agg(F.avg("score").alias("_mu"), F.stddev_pop("score").alias("_sd"))
+    )
+    small_stats = bounded_broadcast(stats, MAX_BROADCAST_PRINCIPALS)
+    out = scored.join(small_stats if small_stats is not None else stats, "principal").withColumn(
         "zscore", F.when(F.col("_sd") > 0, (F.col("score") - F.col("_mu")) / F.col("_sd")).otherwise(F.lit(0.0))
     )
     return out.select(

@@ -52,7 +52,9 @@ def assign_partitions(df: DataFrame, partitions: int, key_col: str = "key") -> D
 def topic_sink(df: DataFrame, path: str, partitions: int, mode: str = "append") -> None:
     """Append records (``topic, key, value`` and any other columns) to a file topic."""
     placed = assign_partitions(df, partitions)
-    placed.repartition("topic", "partition").write.mode(mode).partitionBy("topic", "partition").parquet(path)
+    # each task writes its own rows into the partition folders; no shuffle, so
+    # a hot key does not funnel a whole topic partition through one task
+    placed.write.mode(mode).partitionBy("topic", "partition").parquet(path)
 
 
 def sequence_source(spark: SparkSession, start: int, n: int, interval_ms: int = 1000) -> DataFrame:
