@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from keyflow.session import checkpoint_root
 
 MAX_ROUNDS = 10_000
+# the visited set is cut from its lineage every few rounds; the frontier every round
+CUT_EVERY = 4
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def shortest_hops(starts: DataFrame, edges: DataFrame, first_hop: int) -> DataFr
     frontier = _cut(starts.select("src", "node").distinct().withColumn("hops", F.lit(first_hop)))
     reached = frontier
     e = edges.select(F.col("node").alias("_from"), F.col("next").alias("_to")).distinct()
-    for _ in range(MAX_ROUNDS):
+    for round_no in range(1, MAX_ROUNDS + 1):
         step = (
             frontier.join(e, frontier["node"] == e["_from"])
             .select("src", F.col("_to").alias("node"), (F.col("hops") + 1).alias("hops"))
@@ -45,7 +47,9 @@ def shortest_hops(starts: DataFrame, edges: DataFrame, first_hop: int) -> DataFr
         frontier = _cut(step)
         if frontier.isEmpty():
             break
-        reached = _cut(reached.unionByName(frontier))
+        reached = reached.unionByName(frontier)
+        if round_no % CUT_EVERY == 0:
+            reached = _cut(reached)
     return reached
 
 
