@@ -337,7 +337,7 @@ def operation_covers(granted: Column, wanted: Column) -> Column:
 
 
 def rule_covers(req: Callable[[str], Column], rule: Callable[[str], Column] = lambda c: F.col(f"rule_{c}")) -> Column:
-    """Join condition: the rule covers the request.  ``req(c)`` references request column c."""
+    """Join condition: the rule covers the request.  ``req(c)`` gives request column c."""
     keys = (
         (rule("scope") == req("scope"))
         & (rule("principal") == req("principal"))
@@ -362,7 +362,7 @@ def _flag_exists(df: DataFrame, other: DataFrame, cond: Column, name: str) -> Da
     return df.withColumn(name, other.where(cond).exists())
 
 
-# Outer references of a correlated subquery are qualified with this alias: an
+# Outer columns of a correlated subquery are qualified with this alias: an
 # unqualified name could bind to a column inside the subquery's own plan.
 _OUTER = "_outer"
 

@@ -56,7 +56,7 @@ def map_values(df: DataFrame, fn: Callable[[Column], Column], value_col: str = "
 def validate_records(records: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
     """Every landed row with a quarantine ``reason``, or null when it is clean.
 
-    Of rows equal in (topic, partition, offset) one keeps its own verdict and
+    Of rows equal in (topic, partition, offset) one keeps its own reason and
     the others are ``duplicate_row``.  Copies of a record are few, so the
     window over its coordinates stays small.
     """

@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state exactly.
+"""SQL stating the expected result of queries that plain SQL can express exactly.
 
 Each ``<query>.sql`` file computes, over the landed tables registered as
 views under their own names, the same rows as the query of that name.  The
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Query name -> SQL text of its expected result."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

@@ -1,4 +1,4 @@
-"""Plain-Python models of the record semantics, used as brute-force references."""
+"""Plain-Python models of the record semantics, used as brute-force checks."""
 
 from __future__ import annotations
 
