@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from keyflow.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
 # the visited set is cut from its lineage every few rounds; the frontier every round
 CUT_EVERY = 4
 
@@ -31,12 +30,14 @@ def shortest_hops(starts: DataFrame, edges: DataFrame, first_hop: int) -> DataFr
     ``starts`` holds ``(src, node)`` pairs at hop ``first_hop``; ``edges``
     holds ``(node, next)``.  Output ``(src, node, hops)``, one row per
     reachable pair with its least hop count.  Cycles end because a pair is
-    visited once.
+    visited once: the visited set only grows, so the loop ends.
     """
     frontier = _cut(starts.select("src", "node").distinct().withColumn("hops", F.lit(first_hop)))
     reached = frontier
     e = edges.select(F.col("node").alias("_from"), F.col("next").alias("_to")).distinct()
-    for round_no in range(1, MAX_ROUNDS + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         step = (
             frontier.join(e, frontier["node"] == e["_from"])
             .select("src", F.col("_to").alias("node"), (F.col("hops") + 1).alias("hops"))
@@ -78,14 +79,14 @@ def flow_components(apps: DataFrame) -> DataFrame:
 
     All writers and readers of a topic that has both are connected, so each
     such topic is a hub.  Labels (the smallest app id) propagate app -> hub
-    -> app until none changes.
+    -> app until none changes; labels only decrease, so the loop ends.
     """
     writes = _app_topics(apps, "sinks")
     reads = _app_topics(apps, "sources")
     hubs = writes.select("topic").distinct().join(reads.select("topic").distinct(), "topic")
     members = writes.unionByName(reads).join(hubs, "topic").distinct()
     labels = _cut(apps.select("app_id").distinct().withColumn("label", F.col("app_id")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         hub_label = members.join(labels, "app_id").groupBy("topic").agg(F.min("label").alias("hl"))
         offer = members.join(hub_label, "topic").groupBy("app_id").agg(F.min("hl").alias("offer"))
         updated = labels.join(offer, "app_id", "left").select(

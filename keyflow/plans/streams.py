@@ -65,7 +65,7 @@ def stream_log_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 def _control_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """An empty control folder read one file per trigger."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 

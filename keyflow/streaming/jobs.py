@@ -7,8 +7,9 @@ with the same checkpoint reads only new input.  Errors are not swallowed:
 ``await_job`` re-raises a failed query's exception.
 
 Sinks are written per micro-batch into ``batch=<id>`` folders (or with
-Spark's exactly-once file sink), so a batch replayed after a crash rewrites
-the same folder instead of adding rows twice.
+Spark's exactly-once file sink); a batch replayed after a crash finds its
+committed folder and leaves it as it is, so no row is added twice and no
+file is deleted.
 """
 
 from __future__ import annotations
@@ -50,6 +51,24 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def _write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a micro-batch's output unless an earlier attempt already committed it.
+
+    Spark makes a write visible only when it commits (``_SUCCESS``), so a
+    replayed batch finds either a committed folder, which it keeps, or no
+    visible rows, to which it appends.  Nothing is deleted.  A committed
+    batch still runs through the no-op sink, so stateful operators upstream
+    commit their state for the replayed batch.
+    """
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.format("noop").mode("overwrite").save()
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Upper-case copy
 
@@ -130,10 +149,12 @@ def tag_batches(source: DataFrame, state_dir: str, checkpoint: str, first: int =
         payload = K.text_or_null_word(utf8_text("value"))
         rows = numbered.select("partition", "offset", "key_bytes", payload.alias("payload"), "seq")
         out = _batch_path(tagged_root, batch_id)
-        rows.sortWithinPartitions("offset").write.mode("overwrite").parquet(out)
+        _write_once(rows.sortWithinPartitions("offset"), out)
         last = spark.read.parquet(out).agg(F.max("seq")).first()[0]
-        spark.createDataFrame([(batch_id, int(last) if last is not None else start - 1)], "batch long, last_tag long") \
-            .write.mode("overwrite").parquet(_batch_path(ledger, batch_id))
+        _write_once(
+            spark.createDataFrame([(batch_id, int(last) if last is not None else start - 1)], "batch long, last_tag long"),
+            _batch_path(ledger, batch_id),
+        )
 
     writer = source.writeStream.foreachBatch(tag).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -160,11 +181,12 @@ def reduce_tagged(spark: SparkSession, state_dir: str, target: str, checkpoint:
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        updates = batch.select(
             F.col("key_bytes").alias("key"),
             F.encode(K.render_value(F.col("payload"), F.col("n"), F.col("total")), "UTF-8").alias("value"),
             "payload", "n", "total", F.lit(batch_id).alias("update_batch"),
-        ).write.mode("overwrite").parquet(_batch_path(target, batch_id))
+        )
+        _write_once(updates, _batch_path(target, batch_id))
 
     writer = (
         table.writeStream.queryName(query_name).outputMode("update").foreachBatch(publish)
@@ -204,8 +226,8 @@ def compact_into(source: DataFrame, table: str, checkpoint: str, buckets: int =
     (offset, partition), tombstones included, so an older record arriving
     later never overwrites a newer one.  It is split into hash buckets of
     the key; a batch rewrites only the buckets it touches, as a new version
-    ``v=<batch>`` next to the old ones, so a replayed batch rewrites the
-    same version.  Readers take each bucket's newest version.
+    ``v=<batch>`` next to the old ones, so a replayed batch finds its version
+    already committed.  Readers take each bucket's newest version.
     """
     spark = source.sparkSession
 
@@ -227,7 +249,7 @@ def compact_into(source: DataFrame, table: str, checkpoint: str, buckets: int =
         latest = merged.groupBy("bucket", "topic", "key").agg(
             F.max_by(F.struct("value", "offset", "partition"), F.struct("offset", "partition")).alias("r")
         ).select("bucket", "topic", "key", "r.value", "r.offset", "r.partition")
-        latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={batch_id}")
+        _write_once(latest, f"{table}/v={batch_id}", ["bucket"])
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -284,10 +306,10 @@ def enforce_writes(requests: DataFrame, grants: Callable[[], DataFrame], super_u
             F.when(F.col("allowed"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("route"),
         )
         staged = _batch_path(f"{out_dir}/_staged", batch_id)
-        decided.write.mode("overwrite").parquet(staged)
+        _write_once(decided, staged)
         done = batch.sparkSession.read.parquet(staged)
         for name in ("accepted", "rejected"):
-            done.where(F.col("route") == name).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/{name}", batch_id))
+            _write_once(done.where(F.col("route") == name), _batch_path(f"{out_dir}/{name}", batch_id))
 
     writer = writes.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -318,7 +340,7 @@ def ingest_log(lines: DataFrame, table: str, checkpoint: str, trigger: dict | No
     def ingest(batch: DataFrame, batch_id: int) -> None:
         rows = L.parse_decisions(L.first_copies(batch)).where("is_decision").withColumn("day", _day(F.col("at")))
         staged = _batch_path(f"{table}/_staged", batch_id)
-        rows.drop("is_decision").write.mode("overwrite").parquet(staged)
+        _write_once(rows.drop("is_decision"), staged)
         fresh = spark.read.parquet(staged)
         if exists(spark, f"{table}/rows"):
             days = [r[0] for r in fresh.select("day").distinct().collect()]
@@ -326,7 +348,7 @@ def ingest_log(lines: DataFrame, table: str, checkpoint: str, trigger: dict | No
                 (F.col("batch") != batch_id) & F.col("day").isin(days)
             ).select("broker", "line")
             fresh = fresh.join(seen, ["broker", "line"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{table}/rows/batch={batch_id}")
+        _write_once(fresh, f"{table}/rows/batch={batch_id}", ["day"])
 
     writer = lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -376,7 +398,7 @@ def decide_stream(requests: DataFrame, grants: Callable[[], DataFrame], super_us
     """Decide each micro-batch of requests and append the decisions under the batch id."""
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        A.decide(batch, grants(), super_users()).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        _write_once(A.decide(batch, grants(), super_users()), _batch_path(out_dir, batch_id))
 
     writer = requests.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
