@@ -171,7 +171,7 @@ def binding_state(commands: DataFrame, previous: DataFrame | None = None) -> Dat
     creates = cmd.where(F.col("action") == "create").alias("c")
     s = summary.alias("s")
     after = creates.join(s, _null_safe_on(creates, s, BINDING_COLS)).where(
-        F.col("c.seq") > F.coalesce(F.col("s.last_delete"), F.lit(None).cast("long"), F.lit(-(2**62)))
+        F.col("s.last_delete").isNull() | (F.col("c.seq") > F.col("s.last_delete"))
     )
     first_create = after.groupBy(*[F.col(f"c.{c}").alias(c) for c in BINDING_COLS]).agg(
         F.min_by(F.struct(F.col("c.seq").alias("seq"), F.col("c.issued_at").alias("at")), F.col("c.seq")).alias("fc"),

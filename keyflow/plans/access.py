@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.timebuckets import hour_of
@@ -11,7 +11,7 @@ from keyflow.operators import logs as L
 from keyflow.operators import privilege as P
 from keyflow.session import run_folder
 from keyflow.sources.tables import read_table
-from keyflow.sources.versioned import latest_version, publish
+from keyflow.sources.versioned import exists, latest_version, publish
 
 G = A.GRANT_COLS
 
@@ -129,8 +129,6 @@ def binding_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     binding (a binding is in force exactly after a create), so a one-row
     ``lag`` per binding gives every count.
     """
-    from pyspark.sql import Window
-
     log = read_table(spark, tables_dir, "role_binding_log").select(*A.BINDING_COLS, "seq", "action")
     w = Window.partitionBy(*A.BINDING_COLS).orderBy("seq")
     was_in_force = F.coalesce(F.lag("action").over(w) == F.lit("create"), F.lit(False))
@@ -203,8 +201,6 @@ def access_check_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or run_folder(spark, "access_check_job")
     path = f"{out}/decisions"
     requests = r.requests()
-    from keyflow.sources.versioned import exists
-
     if exists(spark, path):
         # a request's decision sits in its own day's partition, so only those days are read
         days = [r[0] for r in requests.select(_day(F.col("timestamp")).alias("d")).distinct().collect()]
@@ -276,8 +272,6 @@ def novel_access_detection(spark: SparkSession, tables_dir: str, cutoff: str = "
 
 def point_in_time_authorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide each request with the rules in force at its own timestamp."""
-    from pyspark.sql import Window
-
     r = Rules(spark, tables_dir)
     acl = A.acl_grants(r.table("acl_declarations"), with_history=True).select(
         *G, F.col("valid_from"), F.lit(None).cast("timestamp").alias("valid_to")

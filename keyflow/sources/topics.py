@@ -49,20 +49,43 @@ def assign_partitions(df: DataFrame, partitions: int, key_col: str = "key") -> D
     return df.withColumn("partition", F.pmod(h, F.lit(partitions)).cast("int"))
 
 
-def topic_sink(df: DataFrame, path: str, partitions: int, mode: str = "append") -> None:
-    """Append records (``topic, key, value`` and any other columns) to a file topic."""
+def topic_sink(df: DataFrame, path: str | None, partitions: int, mode: str = "append", topic: str | None = None,
+               options: dict[str, str] | None = None) -> None:
+    """Append records (``topic, key, value`` and any other columns) to a topic.
+
+    With ``path`` the topic is a Parquet folder partitioned by topic and a
+    key-hash partition.  Without it the rows go to Kafka (the producer
+    places equal keys in one partition); ``kafka.*`` options pass through.
+    """
+    if path is None:
+        writer = df.select("key", "value", *([] if topic else ["topic"])).write.format("kafka").options(**(options or {}))
+        if topic:
+            writer = writer.option("topic", topic)
+        writer.save()
+        return
     placed = assign_partitions(df, partitions)
     # each task writes its own rows into the partition folders; no shuffle, so
     # a hot key does not funnel a whole topic partition through one task
     placed.write.mode(mode).partitionBy("topic", "partition").parquet(path)
 
 
-def sequence_source(spark: SparkSession, start: int, n: int, interval_ms: int = 1000) -> DataFrame:
-    """``n`` records with consecutive long keys from ``start`` and ``message_with_value_<key>`` values.
+def sequence_source(spark: SparkSession, start: int, n: int, interval_ms: int = 1000,
+                    streaming: bool = False) -> DataFrame:
+    """Records with consecutive long keys from ``start`` and ``message_with_value_<key>`` values.
 
-    Record ``i`` is stamped ``interval_ms`` after record ``i-1``, starting at
-    ``start`` read as epoch milliseconds, like the monitored producer's loop.
+    In batch, ``n`` records, record ``i`` stamped ``interval_ms`` after record
+    ``i-1``, starting at ``start`` read as epoch milliseconds, like the
+    monitored producer's loop.  Streaming, Spark's ``rate`` source emits one
+    record per ``interval_ms`` without end, numbered from ``start``.
     """
+    if streaming:
+        rate = spark.readStream.format("rate").option("rowsPerSecond", max(1, round(1000 / interval_ms))).load()
+        key = F.col("value") + F.lit(start)
+        return rate.select(
+            key.alias("key"),
+            F.concat(F.lit("message_with_value_"), key.cast("string")).alias("value"),
+            "timestamp",
+        )
     ids = spark.range(start, start + n)
     return ids.select(
         F.col("id").alias("key"),
