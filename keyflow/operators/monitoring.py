@@ -212,3 +212,31 @@ def produce_rate(records: DataFrame, interval_seconds: float) -> DataFrame:
         "window_start", F.timestamp_micros(F.unix_micros("window_start") + F.lit(micros)).alias("window_end"),
         "client", "topic", "partition", "records", "bytes",
     )
+
+
+def request_rates(requests: DataFrame, window_seconds: float, slide_seconds: float) -> DataFrame:
+    """Requests per principal in sliding windows, with each window's ratio to the principal's mean.
+
+    ``burst`` above 1 marks windows busier than the principal usually is.
+    The mean comes from a per-principal aggregate joined back, so a busy
+    principal is never gathered into one window partition.
+    """
+    from keyflow.functions.timebuckets import interval_text
+
+    w = F.window("timestamp", interval_text(window_seconds), interval_text(slide_seconds))
+    counts = requests.groupBy("principal", w.alias("w")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("resource_type", "resource_name").alias("resources"),
+        F.count_distinct("host").alias("hosts"),
+    )
+    means = counts.groupBy("principal").agg(F.avg("requests").alias("_mean"))
+    small = bounded_broadcast(means, 2_000_000)
+    return counts.join(small if small is not None else means, "principal").select(
+        "principal",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "requests",
+        "resources",
+        "hosts",
+        (F.col("requests") / F.col("_mean")).alias("burst"),
+    )

@@ -345,6 +345,16 @@ def topic_access_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.topic_access(topics, eff)
 
 
+def principal_request_rates(spark: SparkSession, tables_dir: str, window: str = "1 hour",
+                            slide: str = "15 minutes") -> DataFrame:
+    """Requests per principal in sliding windows, with a burst ratio against the principal's mean."""
+    from keyflow.functions.timebuckets import parse_interval_seconds
+    from keyflow.operators.monitoring import request_rates
+
+    return request_rates(read_table(spark, tables_dir, "access_requests"), parse_interval_seconds(window),
+                         parse_interval_seconds(slide))
+
+
 # --- least privilege -----------------------------------------------------------
 
 

@@ -252,3 +252,20 @@ def test_flow_graphs(spark):
 def test_name_cover(spark, pattern, ptype, name, ok):
     df = spark.createDataFrame([(pattern, ptype, name)], "p string, t string, n string")
     assert df.select(A.name_covers(F.col("p"), F.col("t"), F.col("n"))).first()[0] is ok
+
+
+def test_request_rates_count_each_window(spark):
+    from keyflow.operators.monitoring import request_rates
+
+    base = dt.datetime(2026, 6, 1, 10, 0)
+    rows = [("main", "User:a", "Topic", "t", "Read")] * 3 + [("main", "User:a", "Topic", "u", "Read")]
+    req = spark.createDataFrame(
+        [(i, base + dt.timedelta(minutes=10 * i), s, p, f"h{i % 2}", t, n, op) for i, (s, p, t, n, op) in enumerate(rows)],
+        REQS,
+    )
+    out = {r["window_start"]: (r["requests"], r["resources"], r["hosts"])
+           for r in request_rates(req, 3600, 900).collect()}
+    # requests at 10:00, 10:10, 10:20 and 10:30; hour windows start every 15 minutes
+    assert out[dt.datetime(2026, 6, 1, 10, 0)] == (4, 2, 2)
+    assert out[dt.datetime(2026, 6, 1, 9, 15)] == (2, 1, 2)
+    assert sum(v[0] for v in out.values()) == 4 * 4
