@@ -226,7 +226,7 @@ def request_rates(requests: DataFrame, window_seconds: float, slide_seconds: flo
     w = F.window("timestamp", interval_text(window_seconds), interval_text(slide_seconds))
     counts = requests.groupBy("principal", w.alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("resource_type", "resource_name").alias("resources"),
+        F.count_distinct(F.struct("resource_type", "resource_name")).alias("resources"),
         F.count_distinct("host").alias("hosts"),
     )
     means = counts.groupBy("principal").agg(F.avg("requests").alias("_mean"))
