@@ -74,26 +74,36 @@ def _write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def upper_copy(source: DataFrame, target: str, checkpoint: str, partitions: int = 12,
-               delay: str = DEFAULT_DELAY, trigger: dict | None = None) -> StreamingQuery:
+               trigger: dict | None = None) -> StreamingQuery:
     """Copy a record stream with values upper-cased and keys kept.
 
-    Copies of a record (equal coordinates) are written once: they carry the
-    same timestamp, so deduplication within the watermark delay bounds state.
-    Equal keys land in one target partition.
+    Each micro-batch is written once under its batch id, with equal keys in
+    one target partition.  Copies of a record (equal coordinates) are
+    written once: within the batch they collapse, and a copy landed again
+    later is dropped by an anti-join against the target, which reads only
+    files within the batch's offset range.
     """
-    deduped = source.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_COORDINATES)
-    upper = deduped.select(
-        "key",
-        F.encode(F.upper(utf8_text("value")), "UTF-8").alias("value"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        "timestamp",
-    )
-    placed = assign_partitions(upper, partitions)
-    writer = (
-        placed.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-        .partitionBy("partition").outputMode("append")
-    )
+    spark = source.sparkSession
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(RECORD_COORDINATES).select(
+            "key",
+            F.encode(F.upper(utf8_text("value")), "UTF-8").alias("value"),
+            F.col("partition").alias("source_partition"),
+            F.col("offset").alias("source_offset"),
+            "timestamp",
+        )
+        if exists(spark, target):
+            lo, hi = rows.agg(F.min("source_offset"), F.max("source_offset")).first()
+            if lo is not None:
+                seen = spark.read.parquet(target).where(
+                    (F.col("batch") != batch_id) & F.col("source_offset").between(lo, hi)
+                ).select("source_partition", "source_offset")
+                rows = rows.join(seen, ["source_partition", "source_offset"], "left_anti")
+        placed = assign_partitions(rows, partitions).sortWithinPartitions("source_offset")
+        _write_once(placed, _batch_path(target, batch_id), ["partition"])
+
+    writer = source.writeStream.foreachBatch(copy).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 

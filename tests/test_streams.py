@@ -92,3 +92,16 @@ def test_denial_alerts_equal_batch_counts(spark, small_tables):
         F.count(F.lit(1)).alias("denied")).where("denied >= 2")
     assert same(alerts.select("principal", "window_start", "denied"), batch)
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_upper_copy_drops_copies_landed_later(spark, small_tables, tmp_dir):
+    src = read_table(spark, small_tables, "topic_records").where("topic = 'source-topic'")
+    landing = f"{tmp_dir}/landing"
+    src.write.mode("append").parquet(landing)
+    J.await_job(J.upper_copy(spark.readStream.schema(src.schema).parquet(landing), f"{tmp_dir}/t", f"{tmp_dir}/c"))
+    # the same segment landed again, long after: its records are copies
+    src.where("offset < 40").write.mode("append").parquet(landing)
+    J.await_job(J.upper_copy(spark.readStream.schema(src.schema).parquet(landing), f"{tmp_dir}/t", f"{tmp_dir}/c"))
+    out = J.read_upper_copy(spark, f"{tmp_dir}/t")
+    assert out.count() == src.select("partition", "offset").distinct().count()
+    assert out.select("source_partition", "source_offset").distinct().count() == out.count()
