@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.contamination import covered_words, find_passages
 from keyflow.llm.languages import identified, learn_languages
 from keyflow.llm.mixing import mixing_plan, times_taken, word_count
+from keyflow.llm.passages import remove_repeats
 from keyflow.llm.secrets import BASE_KINDS, secrets, span_list
 from keyflow.llm.sharding import corpus_shards
 from keyflow.llm.storage import stored
@@ -14,6 +16,7 @@ from keyflow.llm.warc import archive_pages
 from keyflow.sources.tables import read_table
 
 SHARDS = 40
+FOLDED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +72,35 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(revisit, F.col("payload_digest")).otherwise(F.col("digest_so_far")).alias("payload_digest"),
         "record_type", "refers_to",
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in an earlier one, and a checksum of those that are kept."""
+    whole, changed = remove_repeats(read_table(spark, tables_dir, "documents"))
+    changed = changed.drop("kept").dropDuplicates(["doc_id", "text_sha256"])
+    return whole.join(changed, ["doc_id", "text_sha256"], "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in how many; ``n_near`` counts near matches too."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    exact, near = find_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    exact = stored(exact, "passage-matches")
+    names = F.array_sort(F.collect_set(F.col("item_id").cast("string")))
+    items = exact.groupBy("doc_id").agg(names.alias("items"))
+    words = F.coalesce(F.regexp_count("text", F.lit(FOLDED_WORD)), F.lit(0)).cast("long")
+    n_hit = F.coalesce("n_hit", F.lit(0))
+    return (
+        docs.select("doc_id", words.alias("n_words"))
+        .join(stored(covered_words(exact).join(items, "doc_id"), "passage-hits"), "doc_id", "left")
+        .join(stored(near.groupBy("doc_id").agg(F.count("*").alias("near")), "passage-near"), "doc_id", "left")
+        .select(
+            "doc_id", "n_words", n_hit.alias("n_hit"),
+            F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("n_items"),
+            F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
+            (n_hit > 0).alias("contaminated"), F.coalesce("near", F.lit(0)).alias("n_near"),
+        )
+    )

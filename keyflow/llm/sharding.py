@@ -91,13 +91,18 @@ def assign_shards(
     cuts = [i / 2**CELL_BITS for i in range(1, 2**CELL_BITS)]
     edges = docs.agg(*[F.percentile_approx(d, cuts, 2000).alias(f"d{i}") for i, d in enumerate(dimensions)]).first()
 
-    def cell(dimension: Column, at: Sequence[int] | None) -> Column:
-        passed = F.filter(F.array(*[F.lit(x).cast("long") for x in at or []]).cast("array<bigint>"), lambda x: x < dimension)
-        return F.size(passed)
-
-    index = curve_index([cell(d, edges[i]) for i, d in enumerate(dimensions)])
-    draw = F.xxhash64(*ties)
-    rows = docs.withColumns({"curve__cell": index, "curve__draw": draw})
+    def coordinate(dimension: Column, at: Sequence[int] | None) -> Column:
+        """How many of the cuts lie below the value."""
+        cuts = F.array(*[F.lit(int(x)) for x in at or []]).cast("array<bigint>")
+        return F.array_position(F.sort_array(F.array_append(cuts, dimension)), dimension) - 1
+
+    values = F.array(*[d.cast("long") for d in dimensions])
+    places = [F.col("curve__at")[i] for i in range(len(dimensions))]
+    rows = (
+        docs.withColumn("curve__at", values)
+        .withColumn("curve__at", F.array(*[coordinate(p, edges[i]) for i, p in enumerate(places)]))
+        .withColumns({"curve__cell": curve_index(places), "curve__draw": F.xxhash64(*ties)})
+    )
 
     # At most 2 ** (CELL_BITS * dimensions) rows, whatever the input.
     cells = stored(
