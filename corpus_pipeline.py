@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.contamination import find_passages
 from keyflow.llm.languages import UNKNOWN, identified, learn_languages
 from keyflow.llm.mixing import mix
+from keyflow.llm.neardups import near_duplicates
 from keyflow.llm.queries import SHARDS
 from keyflow.llm.sharding import corpus_shards
 from keyflow.llm.storage import stored
@@ -22,6 +24,22 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.where(identified(F.col("text"), model)["lang"] != UNKNOWN)
 
 
+def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group that is linked by sharing 80% of its 5-word shingles; one without an id goes."""
+    groups = near_duplicates(docs, words=5, percent=80).where("component_id = doc_id")
+    ids = stored(groups.groupBy("doc_id").agg(F.count("*").alias("n")), "kept-documents")
+    once = docs.join(ids.where("n = 1"), "doc_id", "left_semi")
+    # Rows that repeat an id are one document.
+    repeated = docs.join(ids.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).select(docs.columns)
+
+
+def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of a benchmark item."""
+    exact, _ = find_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    return docs.join(stored(exact.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Bring sources to their target weights; a document taken twice stands there twice."""
     return mix(docs, weights=(5, 2, 1), share=1.5, most=2.0)
@@ -34,6 +52,8 @@ def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", known_language),
+    ("near-duplicates", distinct),
+    ("decontamination", uncontaminated),
     ("mixing", mixed),
     ("sharding", sharded),
 ]

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.contamination import covered_words, find_passages
 from keyflow.llm.languages import identified, learn_languages
+from keyflow.llm.lines import remove_template_lines
 from keyflow.llm.mixing import mixing_plan, times_taken, word_count
+from keyflow.llm.neardups import near_duplicates
 from keyflow.llm.passages import remove_repeats
 from keyflow.llm.secrets import BASE_KINDS, secrets, span_list
 from keyflow.llm.sharding import corpus_shards
 from keyflow.llm.storage import stored
+from keyflow.llm.vectors import near_vectors
 from keyflow.llm.warc import archive_pages
 from keyflow.sources.tables import read_table
 
@@ -104,3 +107,19 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
             (n_hit > 0).alias("contaminated"), F.coalesce("near", F.lit(0)).alias("n_near"),
         )
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 90% of their 3-word shingles."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document follow a template of other documents, and a checksum of the rest."""
+    docs = remove_template_lines(read_table(spark, tables_dir, "documents"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
