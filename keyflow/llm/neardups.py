@@ -6,9 +6,11 @@ parts, and starting the order of shingles at each part in turn gives a set as
 many prefixes: its shingles in that part.  Linked sets have more of them
 in common than they need, so each leaves out its emptiest ones.  Small sets are
 too thin for this and use the first shingles of the one hash order instead.
-Sets with identical prefixes and size form a group.  Members are compared with
-their group's first, and groups with their prefix's first; all that is still
-unconnected after this is compared pair by pair.
+Sets with identical prefixes and size form a group.  Each member is compared
+with the centre of its group and with that of all groups of its prefix: the set
+that shares most prefixes, which links with most others.  Only what is still
+unconnected after this is compared pair by pair, and a bitmap of each set tells
+most of those pairs apart before they are formed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
@@ -30,6 +32,8 @@ CLASS_RATIO = 1.25
 SMALL = 30
 # Share of the parts that a set leaves out.
 SPARE = 0.1
+# 64-bit words of a set's bitmap.
+BITMAP = 16
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -83,6 +87,15 @@ def set_name(hashes: np.ndarray) -> int:
     return int(np.array([mixed.sum(dtype=np.uint64) + np.uint64(len(hashes))]).view(np.int64)[0])
 
 
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """Parity of a set's shingles by bucket.
+
+    The bitmaps of two sets differ in no more bits than the sets in shingles.
+    """
+    counts = np.bincount((hashes & np.uint64(64 * BITMAP - 1)).astype(np.int64), minlength=64 * BITMAP)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by the Jaccard similarity of their shingle sets.
 
@@ -119,7 +132,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         for batch in batches:
             for at in range(0, len(batch), 500):
                 sets = [shingles(text, words) for text in batch["text"][at : at + 500]]
-                named = pd.DataFrame({"name": map(set_name, sets), "shingles": [s.view(np.int64) for s in sets]})
+                named = pd.DataFrame({"name": map(set_name, sets), "shingles": [s.view(np.int64) for s in sets], "bits": map(bitmap, sets)})
                 yield named[named["name"].to_numpy() == batch["name"][at : at + 500].to_numpy()]
 
     names = stored(docs.mapInPandas(named, "doc_id long, n_shingles long, name long"), "shingle-sets")
@@ -134,7 +147,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     holders = names.join(groups.select("name").distinct(), "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     sets = stored(
-        docs.join(holders, "doc_id").mapInPandas(whole, "name long, shingles array<long>").dropDuplicates(["name"]), "sets"
+        docs.join(holders, "doc_id").mapInPandas(whole, "name long, shingles array<long>, bits array<long>").dropDuplicates(["name"]), "sets"
     )
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -145,17 +158,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         union = F.size("of_a") + F.size("of_b") - both
         return pairs.join(left, "a").join(right, "b").where(both * 100 >= union * percent).select("a", "b")
 
-    near_size = F.least("size", "other") * 100 >= F.greatest("size", "other") * percent
-    by_size = Window.partitionBy("prefix", "size")
-    firsts = groups.withColumns({"of_group": F.min("name").over(by_size), "of_prefix": F.min(F.struct("name", "size")).over(same)})
-    to_group = firsts.where("name != of_group").select(F.col("name").alias("a"), F.col("of_group").alias("b"))
-    to_prefix = (
-        firsts.where("name = of_group and name != of_prefix.name")
-        .withColumn("other", F.col("of_prefix.size"))
-        .where(near_size)
-        .select(F.col("name").alias("a"), F.col("of_prefix.name").alias("b"))
-    )
-    links = stored(linked(to_group.unionByName(to_prefix).distinct()), "first-links")
+    def near_size(a: str, b: str) -> Column:
+        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+    # How many sets each set shares prefixes with; the centre of a family has most.
+    shared = groups.withColumn("n", F.count("*").over(same)).groupBy(F.col("name").alias("of")).agg(F.sum("n").alias("shared"))
+    ranked = groups.join(shared, F.col("name") == F.col("of")).withColumn("rank", F.struct(-F.col("shared"), "name", "size"))
+    centres = ranked.withColumns(
+        {"of_prefix": F.min("rank").over(same), "of_group": F.min("rank").over(Window.partitionBy("prefix", "size"))}
+    ).select("name", "size", F.explode(F.array("of_prefix", "of_group")).alias("centre"))
+    pairs = centres.where(near_size("size", "centre.size")).select(F.col("name").alias("a"), F.col("centre.name").alias("b"))
+    links = stored(linked(pairs.where("a != b").distinct()), "first-links")
 
     found = components(links)
     apart = (
@@ -163,12 +176,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .withColumn("root", F.coalesce("root", "name"))
         .withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)})
         .where("low < high")
-        .select("prefix", "size", "name", "root")
+        .join(sets.select("name", "bits"), "name")
+        .select("prefix", *[F.col(c).alias(f"a_{c}") for c in ("size", "name", "root", "bits")])
     )
     apart = stored(apart, "unconnected")
-    other = apart.select("prefix", F.col("size").alias("other"), F.col("name").alias("b"), F.col("root").alias("other_root"))
-    pairs = apart.join(other, "prefix").where((F.col("root") < F.col("other_root")) & near_size)
-    more = linked(stored(pairs.select(F.col("name").alias("a"), "b").distinct(), "open-pairs"))
+    other = apart.toDF("prefix", "b_size", "b_name", "b_root", "b_bits")
+    differing = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(BITMAP)), F.lit(0))
+    open_pairs = apart.join(other, "prefix").where(
+        (F.col("a_root") < F.col("b_root"))
+        & near_size("a_size", "b_size")
+        & (differing * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
+    )
+    more = linked(stored(open_pairs.select(F.col("a_name").alias("a"), F.col("b_name").alias("b")).distinct(), "open-pairs"))
     found = components(links.unionByName(more))
 
     # Equal sets link as well, so a component is named by its smallest document.
