@@ -82,7 +82,7 @@ def record_head(row: object, date: str) -> bytes:
     return "\r\n".join([*lines, "", http]).encode()
 
 
-def write_archives(records: DataFrame, folder: str) -> DataFrame:
+def write_archives(records: DataFrame, folder: str, chunk: int = CHUNK) -> DataFrame:
     """Write ``page_records`` as gzipped WARC files into ``folder``; returns ``path`` and ``records`` of each file.
 
     ``folder`` must be one that every executor reaches (a URI that pyarrow
@@ -92,10 +92,10 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     kept = F.when(F.col("refers_to").isNull(), F.col("payload"))
-    numbers = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.octet_length(kept) / CHUNK).cast("int") - 1))
+    numbers = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.octet_length(kept) / chunk).cast("int") - 1))
     chunks = records.withColumn("chunk", F.explode(F.coalesce(numbers, F.array(F.lit(0))))).select(
         "page_id", "url", "payload_bytes", "payload_digest", "refers_to", "chunk",
-        F.substring(kept, F.col("chunk") * CHUNK + 1, F.lit(CHUNK)).alias("data"),
+        F.substring(kept, F.col("chunk") * chunk + 1, F.lit(chunk)).alias("data"),
         (F.col("chunk") == F.coalesce(F.array_max(numbers), F.lit(0))).alias("last"),
     )
 
@@ -140,8 +140,8 @@ def page_number(record: str | None) -> int | None:
     return int(record.strip("<>").removeprefix(RECORD)) if record else None
 
 
-def archive_chunks(stream: IO[bytes]) -> Iterator[tuple]:
-    """Rows of CHUNKS of one archive, in order."""
+def archive_chunks(stream: IO[bytes], most: int) -> Iterator[tuple]:
+    """Rows of CHUNKS of one archive, in order, with at most ``most`` bytes each."""
     while version := stream.readline():
         if not version.strip():
             continue
@@ -157,8 +157,8 @@ def archive_chunks(stream: IO[bytes]) -> Iterator[tuple]:
         )
         digest, size, chunk = hashlib.sha256(), 0, 0
         while chunk == 0 or left:
-            data = stream.read(min(left, CHUNK))
-            if len(data) < min(left, CHUNK):
+            data = stream.read(min(left, most))
+            if len(data) < min(left, most):
                 raise EOFError(f"record {about[0]} ends early")
             digest.update(data)
             left, size = left - len(data), size + len(data)
@@ -166,7 +166,7 @@ def archive_chunks(stream: IO[bytes]) -> Iterator[tuple]:
             chunk += 1
 
 
-def read_archives(files: DataFrame) -> DataFrame:
+def read_archives(files: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """The chunk table (see CHUNKS) of the archives named in ``path``, one task for each archive."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,7 +175,7 @@ def read_archives(files: DataFrame) -> DataFrame:
             store, name = fs.FileSystem.from_uri(path)
             with store.open_input_stream(name, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
                 rows, size = [], 0
-                for row in archive_chunks(stream):
+                for row in archive_chunks(stream, chunk):
                     rows.append(row)
                     size += len(row[7]) + 500
                     if size > 8 * CHUNK:
@@ -187,7 +187,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     return files.select("path").repartition(max(1, files.count())).mapInPandas(read, CHUNKS)
 
 
-def archive_pages(pages: DataFrame, least: int = 100) -> DataFrame:
+def archive_pages(pages: DataFrame, least: int = 100, chunk: int = CHUNK) -> DataFrame:
     """Write ``pages`` to archives in a new shared folder and return their chunk table as read back."""
     folder = run_folder(pages.sparkSession, "warc")
-    return read_archives(write_archives(page_records(pages, least), folder))
+    return read_archives(write_archives(page_records(pages, least), folder, chunk), chunk)
