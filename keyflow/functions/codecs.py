@@ -23,6 +23,11 @@ def text_or_null_word(c: Column) -> Column:
     return F.coalesce(c, F.lit("null"))
 
 
+def upper_text(text: Column) -> Column:
+    """Upper case by full Unicode mapping (``ß`` -> ``SS``), whatever the JVM's locale."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string")
+
+
 def byte_length(c: Column | str) -> Column:
     """Length in bytes, null counting 0."""
     c = F.col(c) if isinstance(c, str) else c

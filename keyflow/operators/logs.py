@@ -11,20 +11,22 @@ AUTHORIZER_LOGGER = "(kafka.authorizer.logger)"
 
 # [time] LEVEL Principal = P is Allowed|Denied Operation = O from host = H on resource = T:PT:N (kafka.authorizer.logger)
 DECISION_LINE = (
-    r"^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3})\] ([A-Z]+) Principal = ([^ ]+) is (Allowed|Denied)"
+    r"(?s)^\[(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2},\d{3})\] ([A-Z]+) Principal = ([^ ]+) is (Allowed|Denied)"
     r" Operation = ([^ ]+) from host = ([^ ]+) on resource = ([^ :]+):([^ :]+):(.*)"
     r" \(kafka\.authorizer\.logger\)\z"
 )
-FIELDS = ["at_text", "level", "principal", "decision", "operation", "host", "resource_type", "pattern_type", "resource_name"]
+FIELDS = ["day", "time", "level", "principal", "decision", "operation", "host", "resource_type", "pattern_type", "resource_name"]
 
 
 def parse_decisions(lines: DataFrame) -> DataFrame:
     """Every input row with the decision fields, null where the line is no decision line."""
     matched = F.col("line").rlike(DECISION_LINE)
-    cols = [F.when(matched, F.regexp_extract("line", DECISION_LINE, i + 1)).alias(name) for i, name in enumerate(FIELDS)]
-    parsed = lines.select("*", *cols)
-    at = parse_utc_millis(F.col("at_text"))
-    return parsed.withColumn("at", at).withColumn("is_decision", matched & at.isNotNull()).drop("at_text")
+    # No field but the last can hold a space, so one replacement lists them all.
+    listed = F.regexp_replace("line", DECISION_LINE, " ".join(f"${i + 1}" for i in range(len(FIELDS))))
+    parsed = lines.withColumn("_fields", F.when(matched, F.split(listed, " ", len(FIELDS))))
+    parsed = parsed.select("*", *[F.get("_fields", F.lit(i)).alias(f"_{n}" if i < 2 else n) for i, n in enumerate(FIELDS)])
+    at = parse_utc_millis(F.concat_ws(" ", "_day", "_time"))
+    return parsed.withColumn("at", at).withColumn("is_decision", F.col("at").isNotNull()).drop("_fields", "_day", "_time")
 
 
 def first_copies(lines: DataFrame) -> DataFrame:

@@ -131,8 +131,9 @@ def minimize_grants(grants: DataFrame) -> DataFrame:
     """Drop every grant that another grant of the same principal covers.
 
     Two different grants can cover each other only when both have the
-    pattern ``*``; of such a pair the smaller (in column order) is kept, so
-    the kept set still allows exactly what all grants allow.  ``covers``
+    pattern ``*`` or an empty prefix; of such a pair ``*`` is kept, which also
+    covers requests without a name, else the smaller in column order.  So the
+    kept set still allows exactly what all grants allow.  ``covers``
     counts the other grants a kept grant covers.
     """
     g = grants.select(*GRANT_COLS).distinct()
@@ -144,7 +145,8 @@ def minimize_grants(grants: DataFrame) -> DataFrame:
         others.alias("b"), (F.col("a.c") == F.col("b.x")) & (F.col("a.x") == F.col("b.c")), "left_semi"
     )
     one_way = others.join(mutual.select("c", "x"), ["c", "x"], "left_anti")
-    dropped = one_way.select("x").unionByName(mutual.where(F.col("c") < F.col("x")).select("x")).distinct()
+    first = F.struct(F.col("c.c_pattern") != "*", "c") < F.struct(F.col("x.x_pattern") != "*", "x")
+    dropped = one_way.select("x").unionByName(mutual.where(first).select("x")).distinct()
     counts = others.groupBy("c").agg(F.count(F.lit(1)).alias("covers"))
     keyed = g.select(F.struct(*GRANT_COLS).alias("x"), *GRANT_COLS)
     kept = keyed.join(dropped, "x", "left_anti")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.codecs import byte_length, long_from_be_bytes, text_or_null_word, utf8_text, utf8_valid
+from keyflow.functions.codecs import byte_length, long_from_be_bytes, text_or_null_word, upper_text, utf8_text, utf8_valid
 from keyflow.sources.tables import RECORD_COORDINATES, distinct_records
 
 DEFAULT_MAX_BYTES = 1_048_576
@@ -41,7 +41,7 @@ def decode_long_keys(records: DataFrame) -> DataFrame:
 
 def map_values_upper(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Upper-case the value by full Unicode case mapping (``ß`` -> ``SS``); nulls pass through."""
-    return df.withColumn(value_col, F.upper(F.col(value_col)))
+    return df.withColumn(value_col, upper_text(F.col(value_col)))
 
 
 def map_values(df: DataFrame, fn: Callable[[Column], Column], value_col: str = "value") -> DataFrame:

@@ -90,7 +90,7 @@ def acl_setup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def role_setup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold new role-binding commands into the bindings in force and publish the role grants.
 
-    The bindings table and the last folded ``seq`` are kept under
+    The bindings table, with the last folded ``seq``, is kept under
     ``out_dir``; a rerun folds only commands newer than that.
     """
     out = out_dir or run_folder(spark, "role_setup_job")
@@ -98,16 +98,16 @@ def role_setup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     previous_path = latest_version(spark, f"{out}/bindings")
     if previous_path is None:
         state = A.binding_state(log)
-        mark = log.agg(F.max("seq").alias("seq"))
+        mark = log.agg(F.max("seq")).first()[0]
     else:
         previous = spark.read.parquet(previous_path)
-        done = spark.read.parquet(latest_version(spark, f"{out}/folded_seq")).first()["seq"]
+        done = previous.agg(F.max("folded_seq")).first()[0]
         newer = log.where(F.col("seq") > F.lit(done)) if done is not None else log
-        state = A.binding_state(newer, previous)
-        mark = newer.agg(F.greatest(F.max("seq"), F.lit(done)).alias("seq"))
-    bindings_path = publish(state, f"{out}/bindings")
-    publish(mark, f"{out}/folded_seq")
-    bindings = spark.read.parquet(bindings_path)
+        state = A.binding_state(newer, previous.drop("folded_seq"))
+        mark = max((s for s in (newer.agg(F.max("seq")).first()[0], done) if s is not None), default=None)
+    # The mark stands in the table itself, so both appear in one step.
+    bindings_path = publish(state.withColumn("folded_seq", F.lit(mark).cast("long")), f"{out}/bindings")
+    bindings = spark.read.parquet(bindings_path).drop("folded_seq")
     grants_path = publish(A.role_grant_table(bindings, read_table(spark, tables_dir, "role_operations")), f"{out}/role_grants")
     return spark.read.parquet(grants_path)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.timebuckets import parse_interval_seconds
 from keyflow.plans.access import Rules
 from keyflow.session import run_folder
-from keyflow.sources.tables import read_table, stream_table
+from keyflow.sources.tables import stream_table
 from keyflow.streaming import jobs as J
 
 SOURCE_TOPIC = "source-topic"
@@ -63,71 +63,47 @@ def stream_log_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None
     return J.read_ingested_log(spark, f"{work}/decisions")
 
 
-def _control_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """An empty control folder read one file per trigger."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
-
-
-def _land_heartbeats(spark: SparkSession, path: str, latest: object, seconds: float, with_topic: bool) -> None:
-    """Land two heartbeat rows stamped ``seconds`` after ``latest``, one file each.
-
-    A watermark moves only at the end of a micro-batch, and windows close in
-    the next one: the first heartbeat's batch raises the watermark, the
-    second's batch runs under it and emits the closed windows.
-    """
-    for extra in (0, 1):
-        stamp = F.timestamp_micros(F.unix_micros(F.lit(latest)) + F.lit(int(seconds * 1_000_000) + extra))
-        cols = [F.lit(J.HEARTBEAT_TOPIC).alias("topic")] if with_topic else []
-        spark.range(1).select(*cols, stamp.alias("timestamp")).coalesce(1).write.mode("append").parquet(path)
-
-
 def produce_rate_windows(spark: SparkSession, tables_dir: str, interval: str | float = "1 hour",
                          delay: str = J.DEFAULT_DELAY, work_dir: str | None = None) -> DataFrame:
     """Records and bytes per producer client, topic and partition in tumbling windows.
 
-    After the landed records are consumed, a heartbeat past the watermark
-    closes the last windows, so the output is the final result.
+    Returns the windows that are closed: those that ended ``delay`` before the
+    newest record.  Later runs with the same ``work_dir`` add the others.
     """
     work = work_dir or run_folder(spark, "produce_rate_windows")
-    seconds = parse_interval_seconds(interval)
     records = stream_table(spark, tables_dir, "topic_records")
-    control = f"{work}/control"
-    heartbeat = _control_stream(spark, control, "topic string, timestamp timestamp")
-    def run() -> None:
-        J.await_job(J.produce_rate_windows(records, f"{work}/windows", f"{work}/checkpoint", seconds, delay, heartbeat))
+    return produce_rates(records, work, interval, delay)
 
-    run()
-    latest = read_table(spark, tables_dir, "topic_records").agg(F.max("timestamp")).first()[0]
-    if latest is not None:
-        _land_heartbeats(spark, control, latest, parse_interval_seconds(delay) + 2 * seconds, with_topic=True)
-        run()
-    return spark.read.parquet(f"{work}/windows")
+
+def produce_rates(records: DataFrame, work_dir: str, interval: str | float = "1 hour", delay: str = J.DEFAULT_DELAY) -> DataFrame:
+    """``produce_rate_windows`` over a stream of records."""
+    seconds = parse_interval_seconds(interval)
+    J.await_job(J.produce_rate_windows(records, f"{work_dir}/windows", f"{work_dir}/checkpoint", seconds, delay))
+    return records.sparkSession.read.schema(J.RATE_SCHEMA).parquet(f"{work_dir}/windows")
 
 
 def stream_denial_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5, window: str = "1 hour",
                          delay: str = J.DEFAULT_DELAY, work_dir: str | None = None) -> DataFrame:
-    """Alerts for principals whose denied requests in an hour reach the threshold."""
+    """Alerts for principals whose denied requests in an hour reach the threshold.
+
+    Returns the alerts of closed windows, as ``produce_rate_windows`` does.
+    """
     work = work_dir or run_folder(spark, "stream_denial_alerts")
+    return denial_alerts(decided_requests(spark, tables_dir, work), work, threshold, window, delay)
+
+
+def decided_requests(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    """Decide the requests that are new, and return the stream of all decisions."""
     rules = Rules(spark, tables_dir)
     requests = stream_table(spark, tables_dir, "access_requests")
-    J.await_job(J.decide_stream(requests, rules.all_grants, rules.super_users, f"{work}/decisions", f"{work}/checkpoints/decide"))
-    decided_schema = (
-        "request_id long, timestamp timestamp, scope string, principal string, host string, "
-        "resource_type string, resource_name string, operation string, reason string, allowed boolean"
-    )
-    decisions = spark.readStream.schema(decided_schema).parquet(f"{work}/decisions")
-    control = f"{work}/control"
-    heartbeat = _control_stream(spark, control, "timestamp timestamp")
+    decisions = f"{work_dir}/decisions"
+    J.await_job(J.decide_stream(requests, rules.all_grants, rules.super_users, decisions, f"{work_dir}/checkpoints/decide"))
+    return spark.readStream.schema(J.DECISION_SCHEMA).parquet(decisions)
+
+
+def denial_alerts(decisions: DataFrame, work_dir: str, threshold: int = 5, window: str = "1 hour",
+                  delay: str = J.DEFAULT_DELAY) -> DataFrame:
+    """``stream_denial_alerts`` over a stream of decisions."""
     seconds = parse_interval_seconds(window)
-    def run() -> None:
-        J.await_job(
-            J.denial_alerts(decisions, f"{work}/alerts", f"{work}/checkpoints/alerts", threshold, seconds, delay, heartbeat)
-        )
-
-    run()
-    latest = read_table(spark, tables_dir, "access_requests").agg(F.max("timestamp")).first()[0]
-    if latest is not None:
-        _land_heartbeats(spark, control, latest, parse_interval_seconds(delay) + 2 * seconds, with_topic=False)
-        run()
-    return spark.read.parquet(f"{work}/alerts")
+    J.await_job(J.denial_alerts(decisions, f"{work_dir}/alerts", f"{work_dir}/checkpoints/alerts", threshold, seconds, delay))
+    return decisions.sparkSession.read.schema(J.ALERT_SCHEMA).parquet(f"{work_dir}/alerts")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,9 +32,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the checkpoint root."""
+    """The path of a new folder for one run of ``job``; whoever writes there creates it."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/keyflow-runs/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/keyflow-runs/{job}/{uuid.uuid4().hex}"

@@ -26,6 +26,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder that this run wrote to ``target``, which must not exist yet."""
+    fs, path = _fs(spark, target)
+    fs.mkdirs(path.getParent())
+    if fs.exists(path) or not fs.rename(_fs(spark, source)[1], path):
+        raise RuntimeError(f"{target} can't be published: it exists or can't be written")
+
+
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table and return the version folder."""
     version = f"{table_dir.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

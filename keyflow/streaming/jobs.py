@@ -7,20 +7,20 @@ with the same checkpoint reads only new input.  Errors are not swallowed:
 ``await_job`` re-raises a failed query's exception.
 
 Sinks are written per micro-batch into ``batch=<id>`` folders (or with
-Spark's exactly-once file sink); a batch replayed after a crash finds its
-committed folder and leaves it as it is, so no row is added twice and no
-file is deleted.
+Spark's exactly-once file sink).  A folder appears there only when it is whole,
+so a batch replayed after a crash finds either all of its rows or none.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.functions.codecs import byte_length, utf8_text
+from keyflow.functions.codecs import byte_length, upper_text, utf8_text
 from keyflow.functions.timebuckets import interval_text
 from keyflow.operators import access as A
 from keyflow.operators import keyed as K
@@ -29,11 +29,22 @@ from keyflow.operators.monitoring import client_id
 from keyflow.operators.sequence import gapless_sequence
 from keyflow.sources.tables import RECORD_COORDINATES
 from keyflow.sources.topics import assign_partitions
-from keyflow.sources.versioned import exists
+from keyflow.sources.versioned import exists, move
 
-HEARTBEAT_TOPIC = "__heartbeat__"
 DEFAULT_DELAY = "1 day"
 
+DECISION_SCHEMA = (
+    "request_id long, timestamp timestamp, scope string, principal string, host string, "
+    "resource_type string, resource_name string, operation string, reason string, allowed boolean"
+)
+RATE_SCHEMA = (
+    "window_start timestamp, window_end timestamp, client string, topic string, partition int, records long, bytes long"
+)
+ALERT_SCHEMA = (
+    "principal string, window_start timestamp, window_end timestamp, denied long, resources long, "
+    "first_at timestamp, last_at timestamp"
+)
+
 
 def await_job(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now run to finish; raise if the query failed."""
@@ -52,21 +63,31 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def _write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a micro-batch's output unless an earlier attempt already committed it.
+    """Write a micro-batch's output unless an earlier attempt already published it.
 
-    Spark makes a write visible only when it commits (``_SUCCESS``), so a
-    replayed batch finds either a committed folder, which it keeps, or no
-    visible rows, to which it appends.  Nothing is deleted.  A committed
-    batch still runs through the no-op sink, so stateful operators upstream
-    commit their state for the replayed batch.
+    Each attempt writes to a folder of its own, whose name readers skip, and
+    then moves it into place in one step.  An attempt that dies leaves nothing
+    that a reader or a replay could see.  A published batch still runs through
+    the no-op sink, so stateful operators upstream commit their state for it.
     """
-    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+    spark = df.sparkSession
+    if exists(spark, f"{path}/_SUCCESS"):
         df.write.format("noop").mode("overwrite").save()
         return
-    writer = df.write.mode("append")
+    root, name = path.rsplit("/", 1)
+    attempt = f"{root}/_attempts/{name}-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(attempt)
+    move(spark, attempt, path)
+
+
+def _published(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Rows of all published batches; none if there are no files yet."""
+    if not exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root)
 
 
 # ---------------------------------------------------------------------------
@@ -88,7 +109,7 @@ def upper_copy(source: DataFrame, target: str, checkpoint: str, partitions: int
     def copy(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(RECORD_COORDINATES).select(
             "key",
-            F.encode(F.upper(utf8_text("value")), "UTF-8").alias("value"),
+            F.encode(upper_text(utf8_text("value")), "UTF-8").alias("value"),
             F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"),
             "timestamp",
@@ -96,7 +117,7 @@ def upper_copy(source: DataFrame, target: str, checkpoint: str, partitions: int
         if exists(spark, target):
             lo, hi = rows.agg(F.min("source_offset"), F.max("source_offset")).first()
             if lo is not None:
-                seen = spark.read.parquet(target).where(
+                seen = _published(spark, target, COPY_SCHEMA).where(
                     (F.col("batch") != batch_id) & F.col("source_offset").between(lo, hi)
                 ).select("source_partition", "source_offset")
                 rows = rows.join(seen, ["source_partition", "source_offset"], "left_anti")
@@ -107,8 +128,13 @@ def upper_copy(source: DataFrame, target: str, checkpoint: str, partitions: int
     return _trigger(writer, trigger).start()
 
 
+COPY_SCHEMA = (
+    "key binary, value binary, source_partition int, source_offset long, timestamp timestamp, batch long, partition int"
+)
+
+
 def read_upper_copy(spark: SparkSession, target: str) -> DataFrame:
-    t = spark.read.parquet(target)
+    t = _published(spark, target, COPY_SCHEMA)
     return t.select(
         utf8_text("key").alias("key"), utf8_text("value").alias("value"), "source_partition", "source_offset", "timestamp"
     )
@@ -119,9 +145,7 @@ def read_upper_copy(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _ledger_last_tag(spark: SparkSession, ledger: str, batch_id: int, first: int) -> int:
-    if not exists(spark, ledger):
-        return first - 1
-    rows = spark.read.parquet(ledger).where(F.col("batch") < batch_id).agg(F.max("last_tag")).first()
+    rows = _published(spark, ledger, "batch long, last_tag long").where(F.col("batch") < batch_id).agg(F.max("last_tag")).first()
     return first - 1 if rows[0] is None else int(rows[0])
 
 
@@ -160,9 +184,9 @@ def tag_batches(source: DataFrame, state_dir: str, checkpoint: str, first: int =
         rows = numbered.select("partition", "offset", "key_bytes", payload.alias("payload"), "seq")
         out = _batch_path(tagged_root, batch_id)
         _write_once(rows.sortWithinPartitions("offset"), out)
-        last = spark.read.parquet(out).agg(F.max("seq")).first()[0]
+        last = spark.read.schema(TAGGED_SCHEMA).parquet(out).agg(F.max("seq")).first()[0]
         _write_once(
-            spark.createDataFrame([(batch_id, int(last) if last is not None else start - 1)], "batch long, last_tag long"),
+            spark.createDataFrame([(int(last) if last is not None else start - 1,)], "last_tag long"),
             _batch_path(ledger, batch_id),
         )
 
@@ -207,7 +231,7 @@ def reduce_tagged(spark: SparkSession, state_dir: str, target: str, checkpoint:
 
 def read_keyed_table(spark: SparkSession, target: str) -> DataFrame:
     """The keyed table from its published updates: each key's latest update."""
-    updates = spark.read.parquet(target)
+    updates = _published(spark, target, "key binary, payload string, n long, total long")
     latest = updates.groupBy("key").agg(F.max_by(F.struct("payload", "n", "total"), F.col("n")).alias("u"))
     return latest.select(
         utf8_text("key").alias("key"),
@@ -326,11 +350,9 @@ def enforce_writes(requests: DataFrame, grants: Callable[[], DataFrame], super_u
 
 
 def read_routes(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = [spark.read.parquet(f"{out_dir}/{n}") for n in ("accepted", "rejected") if exists(spark, f"{out_dir}/{n}")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("request_id", "principal", "resource_name", "route")
+    schema = "request_id long, principal string, resource_name string, route string"
+    accepted, rejected = (_published(spark, f"{out_dir}/{n}", schema) for n in ("accepted", "rejected"))
+    return accepted.unionByName(rejected)
 
 
 def _day(ts) -> F.Column:
@@ -341,9 +363,9 @@ def ingest_log(lines: DataFrame, table: str, checkpoint: str, trigger: dict | No
     """Append parsed authorizer decisions, keeping the first copy of resent lines.
 
     A resent line repeats its text and so its time.  Each batch keeps the
-    lowest line_id per (broker, line) and drops lines already in the table,
-    reading only the day partitions the batch's times fall in.  Output is
-    written under the batch id, so a replayed batch rewrites its own folder.
+    lowest line_id per (broker, line) and drops lines that the table has with
+    a lower one, reading only the day partitions the batch's times fall in.
+    If a lower line_id lands later it is added; readers take the lowest.
     """
     spark = lines.sparkSession
 
@@ -354,45 +376,42 @@ def ingest_log(lines: DataFrame, table: str, checkpoint: str, trigger: dict | No
         fresh = spark.read.parquet(staged)
         if exists(spark, f"{table}/rows"):
             days = [r[0] for r in fresh.select("day").distinct().collect()]
-            seen = spark.read.parquet(f"{table}/rows").where(
+            seen = _published(spark, f"{table}/rows", LOG_SCHEMA).where(
                 (F.col("batch") != batch_id) & F.col("day").isin(days)
-            ).select("broker", "line")
-            fresh = fresh.join(seen, ["broker", "line"], "left_anti")
+            ).groupBy("broker", "line").agg(F.min("line_id").alias("seen_id"))
+            fresh = fresh.join(seen, ["broker", "line"], "left").where("seen_id is null or line_id < seen_id").drop("seen_id")
         _write_once(fresh, f"{table}/rows/batch={batch_id}", ["day"])
 
     writer = lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+LOG_FIELDS = [
+    "line_id", "at", "level", "principal", "decision", "operation", "host",
+    "resource_type", "pattern_type", "resource_name", "broker", "file",
+]
+LOG_SCHEMA = (
+    "line_id long, broker string, file string, line string, level string, principal string, decision string, "
+    "operation string, host string, resource_type string, pattern_type string, resource_name string, at timestamp, "
+    "batch long, day date"
+)
+
+
 def read_ingested_log(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/rows").select(
-        "line_id", "at", "level", "principal", "decision", "operation", "host",
-        "resource_type", "pattern_type", "resource_name", "broker", "file",
-    )
+    rows = _published(spark, f"{table}/rows", LOG_SCHEMA)
+    first = rows.groupBy("broker", "line").agg(F.min_by(F.struct(*LOG_FIELDS), "line_id").alias("first"))
+    return first.select("first.*")
 
 
 # ---------------------------------------------------------------------------
 # Windowed counts with a watermark
 
 
-def with_heartbeat(stream: DataFrame, heartbeat: DataFrame | None) -> DataFrame:
-    """Union a control stream whose rows only advance event time.
-
-    A finite replay never sees later data, so its last windows would stay
-    open; a heartbeat row stamped past the watermark delay closes them.
-    """
-    if heartbeat is None:
-        return stream
-    return stream.unionByName(heartbeat, allowMissingColumns=True)
-
-
 def produce_rate_windows(records: DataFrame, target: str, checkpoint: str, interval_seconds: float,
-                         delay: str = DEFAULT_DELAY, heartbeat: DataFrame | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         delay: str = DEFAULT_DELAY, trigger: dict | None = None) -> StreamingQuery:
     """Records and bytes per (window, client, topic, partition), appended once each window closes."""
-    stream = with_heartbeat(records, heartbeat).withWatermark("timestamp", delay)
-    real = stream.dropDuplicatesWithinWatermark(RECORD_COORDINATES).where(F.col("topic") != HEARTBEAT_TOPIC)
-    agg = real.groupBy(
+    distinct = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_COORDINATES)
+    agg = distinct.groupBy(
         F.window("timestamp", interval_text(interval_seconds)).alias("w"), client_id().alias("client"), "topic", "partition"
     ).agg(F.count(F.lit(1)).alias("records"), F.sum(byte_length("key") + byte_length("value")).cast("long").alias("bytes"))
     out = agg.select(
@@ -416,16 +435,16 @@ def decide_stream(requests: DataFrame, grants: Callable[[], DataFrame], super_us
 
 def denial_alerts(decisions: DataFrame, target: str, checkpoint: str, threshold: int = 5,
                   window_seconds: float = 3600, delay: str = DEFAULT_DELAY,
-                  heartbeat: DataFrame | None = None, trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None) -> StreamingQuery:
     """Alerts per (principal, hour) with at least ``threshold`` denied requests.
 
     The distinct resources of a window are kept as a set in state, bounded
     by what one principal touches in one window; the watermark drops the
     state once the window closes.
     """
-    stream = with_heartbeat(decisions, heartbeat).withWatermark("timestamp", delay)
+    stream = decisions.withWatermark("timestamp", delay)
     # One condition that reads the event time: the optimizer pushes filters on
-    # other columns below the watermark, where they would hide heartbeat rows.
+    # other columns below the watermark, and then only denials would move it.
     is_denial = F.when(F.col("timestamp").isNotNull(), F.col("principal").isNotNull() & ~F.col("allowed"))
     denied = stream.where(F.coalesce(is_denial, F.lit(False)))
     agg = denied.groupBy("principal", F.window("timestamp", interval_text(window_seconds)).alias("w")).agg(

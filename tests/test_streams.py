@@ -1,6 +1,5 @@
 """Streaming jobs: a stream equals the batch result, across restarts and replays."""
 
-import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -77,21 +76,80 @@ def test_log_ingest_equals_batch_parse(spark, small_tables):
     assert same(streams.stream_log_ingest(spark, small_tables), access.authorizer_decisions(spark, small_tables))
 
 
-def test_windowed_rates_equal_batch(spark, small_tables):
-    stream = streams.produce_rate_windows(spark, small_tables)
+def land_in_two_runs(stamped, landing, run):
+    """Land rows in time order in two runs, then two made-up later rows that close the windows; return the last result."""
+    spark = stamped.sparkSession
+    lo, hi = stamped.agg(F.min("timestamp"), F.max("timestamp")).first()
+    middle = F.lit(lo + (hi - lo) / 2)
+    later = [
+        stamped.orderBy("timestamp").limit(1).withColumn("timestamp", F.lit(hi) + F.expr(f"interval {days} days"))
+        for days in (4, 5)
+    ]
+    for part in (stamped.where(F.col("timestamp") < middle), stamped.where(F.col("timestamp") >= middle), *later):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        result = run(spark.readStream.schema(stamped.schema).parquet(landing))
+    return result.where(F.col("window_start") <= F.lit(hi))
+
+
+def test_windowed_rates_lose_nothing_on_resume(spark, small_tables, tmp_dir):
+    rows = read_table(spark, small_tables, "topic_records")
+    stream = land_in_two_runs(rows, f"{tmp_dir}/in", lambda s: streams.produce_rates(s, f"{tmp_dir}/job"))
     batch = records.produce_rate_batch(spark, small_tables)
     assert same(stream.select(*batch.columns), batch)
 
 
-def test_denial_alerts_equal_batch_counts(spark, small_tables):
+def test_decision_lines_may_hold_line_terminators(spark):
+    from keyflow.operators.logs import parse_decisions
+
+    line = (
+        "[2026-06-03 14:00:00,001] INFO Principal = User:x is Denied Operation = Write from host = 192.0.2.7 "
+        "on resource = Topic:LITERAL:a b\rc (kafka.authorizer.logger)"
+    )
+    row = parse_decisions(spark.createDataFrame([(line,), ("x",), (None,)], "line string")).collect()
+    assert [r.resource_name for r in row] == ["a b\rc", None, None]
+    assert row[0].is_decision and row[0].principal == "User:x" and row[0].at is not None
+
+
+def test_log_ingest_keeps_the_lowest_line_id_whenever_it_lands(spark, tmp_dir):
+    line = (
+        "[2026-06-03 14:00:00,001] INFO Principal = User:x is Denied Operation = Write from host = 192.0.2.7 "
+        "on resource = Topic:LITERAL:a (kafka.authorizer.logger)"
+    )
+    schema = "line_id long, broker string, file string, line string"
+    for line_id in (9, 5, 7):
+        spark.createDataFrame([(line_id, "b", "f", line)], schema).write.mode("append").parquet(f"{tmp_dir}/in")
+        J.await_job(J.ingest_log(spark.readStream.schema(schema).parquet(f"{tmp_dir}/in"), f"{tmp_dir}/t", f"{tmp_dir}/c"))
+    assert [r.line_id for r in J.read_ingested_log(spark, f"{tmp_dir}/t").collect()] == [5]
+
+
+def leave_dead_attempt(folder, rows):
+    """What a writer leaves that died halfway: some files of a first batch, never published."""
+    rows.limit(3).write.parquet(f"{folder}/_attempts/batch=0-dead")
+
+
+def test_jobs_restart_after_a_crash_in_the_first_batch(spark, small_tables, tmp_dir):
+    rows = spark.range(9)
+    jobs = {
+        "target-topic": (streams.upper_copy_job, "copy"), "state/tagged": (streams.tag_reduce_job, "reduce"),
+        "routes/accepted": (streams.stream_enforce, "enforce"), "decisions/rows": (streams.stream_log_ingest, "log"),
+        "tables": (streams.compact_table_stream, "compact"),
+    }
+    for folder, (job, name) in jobs.items():
+        leave_dead_attempt(f"{tmp_dir}/{name}/{folder}", rows)
+        assert same(job(spark, small_tables, work_dir=f"{tmp_dir}/{name}"), job(spark, small_tables)), name
+
+
+def test_denial_alerts_lose_nothing_on_resume(spark, small_tables, tmp_dir):
     from keyflow.functions.timebuckets import hour_of
 
-    alerts = streams.stream_denial_alerts(spark, small_tables, threshold=2)
+    decided = streams.decided_requests(spark, small_tables, tmp_dir)
+    rows = spark.read.schema(J.DECISION_SCHEMA).parquet(f"{tmp_dir}/decisions")
+    assert decided.isStreaming
+    alerts = land_in_two_runs(rows, f"{tmp_dir}/in", lambda s: streams.denial_alerts(s, f"{tmp_dir}/job", threshold=2))
     d = access.Rules(spark, small_tables).decisions().where("not allowed")
     batch = d.groupBy("principal", hour_of(F.col("timestamp")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("denied")).where("denied >= 2")
     assert same(alerts.select("principal", "window_start", "denied"), batch)
-    assert os.path.isdir(os.environ["TEST_DATA_DIR"])
 
 
 def test_upper_copy_drops_copies_landed_later(spark, small_tables, tmp_dir):
