@@ -27,11 +27,11 @@ from keyflow.llm.storage import stored
 from keyflow.llm.words import run_hashes, words_of
 
 # Sizes up to this ratio are cut into prefixes alike.
-CLASS_RATIO = 1.25
+CLASS_RATIO = 1.6
 # Classes that start below this size take single shingles as prefixes.
 SMALL = 30
 # Share of the parts that a set leaves out.
-SPARE = 0.1
+SPARE = 0.25
 # 64-bit words of a set's bitmap.
 BITMAP = 16
 
@@ -111,7 +111,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, words) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": map(len, sets), "name": map(set_name, sets)})
+            about = {"n_shingles": map(len, sets), "name": map(set_name, sets), "bits": map(bitmap, sets)}
+            yield pd.DataFrame({"doc_id": batch["doc_id"], **about})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -132,10 +133,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         for batch in batches:
             for at in range(0, len(batch), 500):
                 sets = [shingles(text, words) for text in batch["text"][at : at + 500]]
-                named = pd.DataFrame({"name": map(set_name, sets), "shingles": [s.view(np.int64) for s in sets], "bits": map(bitmap, sets)})
-                yield named[named["name"].to_numpy() == batch["name"][at : at + 500].to_numpy()]
+                yield pd.DataFrame({"name": map(set_name, sets), "shingles": [s.view(np.int64) for s in sets]})
 
-    names = stored(docs.mapInPandas(named, "doc_id long, n_shingles long, name long"), "shingle-sets")
+    names = stored(docs.mapInPandas(named, "doc_id long, n_shingles long, name long, bits array<long>"), "shingle-sets")
     same = Window.partitionBy("prefix")
     groups = stored(
         docs.mapInPandas(cut, "prefix long, size int, name long")
@@ -145,13 +145,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .distinct(),
         "prefix-groups",
     )
-    holders = names.join(groups.select("name").distinct(), "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(
-        docs.join(holders, "doc_id").mapInPandas(whole, "name long, shingles array<long>, bits array<long>").dropDuplicates(["name"]), "sets"
+    about = stored(
+        names.join(groups.select("name").distinct(), "name", "left_semi")
+        .groupBy("name")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits")),
+        "grouped-sets",
     )
 
+    def alike(a: str, b: str) -> Column:
+        """Whether the sizes and bitmaps of two sets (structs) allow them to link."""
+        bits = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITMAP)), F.lit(0))
+        return near_size(f"{a}.size", f"{b}.size") & (
+            bits * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
+        )
+
     def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (``a``, ``b``) whose sets are similar enough."""
+        """Those of the pairs (``a``, ``b``) whose sets are similar enough; reads only the texts of these sets again."""
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+        ids = stored(about.join(ends, "name", "left_semi").select("doc_id"), "paired-documents")
+        whole_sets = docs.join(ids, "doc_id", "left_semi").mapInPandas(whole, "name long, shingles array<long>")
+        sets = stored(whole_sets.dropDuplicates(["name"]), "sets")
         left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("of_a"))
         right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))
@@ -168,7 +181,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         {"of_prefix": F.min("rank").over(same), "of_group": F.min("rank").over(Window.partitionBy("prefix", "size"))}
     ).select("name", "size", F.explode(F.array("of_prefix", "of_group")).alias("centre"))
     pairs = centres.where(near_size("size", "centre.size")).select(F.col("name").alias("a"), F.col("centre.name").alias("b"))
-    links = stored(linked(pairs.where("a != b").distinct()), "first-links")
+    known = [about.select(F.col("name").alias(end), F.struct("size", "bits").alias(f"of_{end}")) for end in "ab"]
+    pairs = pairs.where("a != b").distinct().join(known[0], "a").join(known[1], "b").where(alike("of_a", "of_b"))
+    links = stored(linked(stored(pairs.select("a", "b"), "centre-pairs")), "first-links")
 
     found = components(links)
     apart = (
@@ -176,18 +191,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .withColumn("root", F.coalesce("root", "name"))
         .withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)})
         .where("low < high")
-        .join(sets.select("name", "bits"), "name")
-        .select("prefix", *[F.col(c).alias(f"a_{c}") for c in ("size", "name", "root", "bits")])
+        .join(about.select("name", "bits"), "name")
+        .select("prefix", F.struct("name", "root", "size", "bits").alias("a"))
     )
     apart = stored(apart, "unconnected")
-    other = apart.toDF("prefix", "b_size", "b_name", "b_root", "b_bits")
-    differing = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(BITMAP)), F.lit(0))
-    open_pairs = apart.join(other, "prefix").where(
-        (F.col("a_root") < F.col("b_root"))
-        & near_size("a_size", "b_size")
-        & (differing * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
-    )
-    more = linked(stored(open_pairs.select(F.col("a_name").alias("a"), F.col("b_name").alias("b")).distinct(), "open-pairs"))
+    open_pairs = apart.join(apart.withColumnRenamed("a", "b"), "prefix").where((F.col("a.root") < F.col("b.root")) & alike("a", "b"))
+    more = linked(stored(open_pairs.select(F.col("a.name").alias("a"), F.col("b.name").alias("b")).distinct(), "open-pairs"))
     found = components(links.unionByName(more))
 
     # Equal sets link as well, so a component is named by its smallest document.
