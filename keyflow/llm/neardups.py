@@ -6,11 +6,13 @@ parts, and starting the order of shingles at each part in turn gives a set as
 many prefixes: its shingles in that part.  Linked sets have more of them
 in common than they need, so each leaves out its emptiest ones.  Small sets are
 too thin for this and use the first shingles of the one hash order instead.
+Large sets need only their first PARTS parts: that two linked ones differ in all
+of these is less likely than that two shingles have the same 64-bit hash.
 Sets with identical prefixes and size form a group.  Each member is compared
 with the centre of its group and with that of all groups of its prefix: the set
 that shares most prefixes, which links with most others.  Only what is still
-unconnected after this is compared pair by pair, and a bitmap of each set tells
-most of those pairs apart before they are formed.
+unconnected after this is compared pair by pair, and bitmaps of the sets tell
+most of those pairs apart before whole sets are read.
 """
 
 from __future__ import annotations
@@ -32,8 +34,12 @@ CLASS_RATIO = 1.6
 SMALL = 30
 # Share of the parts that a set leaves out.
 SPARE = 0.25
-# 64-bit words of a set's bitmap.
-BITMAP = 16
+# Parts that a large set uses, if they hold two shingles or more.
+PARTS = 96
+# 64-bit words of a set's bitmap: while pairs are formed, and before their whole sets are compared.
+COARSE, FINE = 16, 96
+# Standard deviations by which the bitmaps of linked sets may differ more than expected.
+SLACK = 9
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -70,9 +76,13 @@ def prefixes(hashes: np.ndarray, percent: int) -> np.ndarray:
         else:
             spare = int(differ * SPARE) + 1
             parts = differ + 1 + 2 * spare
-            edges = np.arange(parts + 1, dtype=np.uint64)
+            large = parts > PARTS * 1.25
+            if large:
+                parts = differ * 6 // 5
+            edges = np.arange((PARTS if large else parts) + 1, dtype=np.uint64)
             ends = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), edges)
-            kept = np.argsort(np.diff(ends), kind="stable")[spare:]
+            held = np.diff(ends)
+            kept = np.flatnonzero(held > 1) if large else np.argsort(held, kind="stable")[spare:]
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
             part = (total[ends[1:]] - total[ends[:-1]])[kept]
             name = edges[kept] + np.uint64(low << 32)
@@ -87,13 +97,43 @@ def set_name(hashes: np.ndarray) -> int:
     return int(np.array([mixed.sum(dtype=np.uint64) + np.uint64(len(hashes))]).view(np.int64)[0])
 
 
-def bitmap(hashes: np.ndarray) -> np.ndarray:
-    """Parity of a set's shingles by bucket.
+def bitmaps(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Two bitmaps of a set, each the parity of its shingles by bucket.
 
-    The bitmaps of two sets differ in no more bits than the sets in shingles.
+    Sets with more shingles than buckets use a half, a quarter, and so on, of
+    them.  The second bitmap halves once more, to compare with larger sets.
     """
-    counts = np.bincount((hashes & np.uint64(64 * BITMAP - 1)).astype(np.int64), minlength=64 * BITMAP)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+    level = halvings(len(hashes), words)
+    found = []
+    for used in (level, level + 1):
+        part = hashes[(hashes >> np.uint64(32)) & np.uint64((1 << used) - 1) == 0]
+        counts = np.bincount((part & np.uint64(0xFFFFFFFF)).astype(np.int64) % (64 * words), minlength=64 * words)
+        found.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64))
+    return np.concatenate(found)
+
+
+def halvings(size: int, words: int) -> int:
+    """How often the shingles of a set are halved for its first bitmap."""
+    return max(0, (size // (64 * words)).bit_length() - 1)
+
+
+def may_link(a: str, b: str, bits: str, words: int, percent: int) -> Column:
+    """Whether the sizes and bitmaps of two sets (structs) allow them to link.
+
+    Sets of the largest difference allowed set a binomial number of bits apart;
+    more than SLACK deviations above its mean don't occur in practice.
+    """
+    total = F.col(f"{a}.size") + F.col(f"{b}.size")
+    differ = total * (100 - percent) / (100 + percent)
+    level = {end: F.greatest(F.lit(0), F.length(F.bin((F.col(f"{end}.size") / (64 * words)).cast("long"))) - 1) for end in (a, b)}
+    used = F.greatest(*level.values())
+    of_a, of_b = (F.slice(F.col(f"{end}.{bits}"), (used - level[end]) * words + 1, words) for end in (a, b))
+    apart = F.aggregate(F.zip_with(of_a, of_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    odd = (1 - F.exp(-differ / F.pow(2.0, used) / (32 * words))) / 2
+    most = F.least(differ, 64 * words * odd + SLACK * F.sqrt(64 * words * odd * (1 - odd)) + SLACK)
+    near_size = F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * percent
+    # Sizes too far apart for common bitmaps give null.
+    return near_size & F.coalesce(apart <= most, F.lit(True))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -111,7 +151,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, words) for text in batch["text"]]
-            about = {"n_shingles": map(len, sets), "name": map(set_name, sets), "bits": map(bitmap, sets)}
+            about = {"n_shingles": map(len, sets), "name": map(set_name, sets), "bits": [bitmaps(s, COARSE) for s in sets]}
             yield pd.DataFrame({"doc_id": batch["doc_id"], **about})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,7 +173,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         for batch in batches:
             for at in range(0, len(batch), 500):
                 sets = [shingles(text, words) for text in batch["text"][at : at + 500]]
-                yield pd.DataFrame({"name": map(set_name, sets), "shingles": [s.view(np.int64) for s in sets]})
+                about = {"name": map(set_name, sets), "size": map(len, sets), "fine": [bitmaps(s, FINE) for s in sets]}
+                yield pd.DataFrame(about | {"shingles": [s.view(np.int64) for s in sets]})
 
     names = stored(docs.mapInPandas(named, "doc_id long, n_shingles long, name long, bits array<long>"), "shingle-sets")
     same = Window.partitionBy("prefix")
@@ -153,18 +194,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
     def alike(a: str, b: str) -> Column:
-        """Whether the sizes and bitmaps of two sets (structs) allow them to link."""
-        bits = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITMAP)), F.lit(0))
-        return near_size(f"{a}.size", f"{b}.size") & (
-            bits * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
-        )
+        return may_link(a, b, "bits", COARSE, percent)
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (``a``, ``b``) whose sets are similar enough; reads only the texts of these sets again."""
         ends = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
         ids = stored(about.join(ends, "name", "left_semi").select("doc_id"), "paired-documents")
-        whole_sets = docs.join(ids, "doc_id", "left_semi").mapInPandas(whole, "name long, shingles array<long>")
+        whole_sets = docs.join(ids, "doc_id", "left_semi").mapInPandas(
+            whole, "name long, size int, fine array<long>, shingles array<long>"
+        )
         sets = stored(whole_sets.dropDuplicates(["name"]), "sets")
+        fine = [sets.select(F.col("name").alias(end), F.struct("size", "fine").alias(f"of_{end}")) for end in "ab"]
+        pairs = pairs.join(fine[0], "a").join(fine[1], "b").where(may_link("of_a", "of_b", "fine", FINE, percent))
+        pairs = stored(pairs.select("a", "b"), "likely-pairs")
         left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("of_a"))
         right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))

@@ -54,11 +54,25 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
         assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-def test_bitmaps_never_differ_more_than_sets():
+def test_large_linked_sets_share_prefixes_and_have_near_bitmaps(spark):
     draw = np.random.default_rng(1)
-    a, b = (np.unique(draw.integers(0, 3000, 2000).astype(np.uint64)) for _ in range(2))
-    bits = sum(int(x).bit_count() for x in (neardups.bitmap(a) ^ neardups.bitmap(b)).view(np.uint64))
-    assert bits <= len(np.setxor1d(a, b))
+    rows = []
+    for percent, size in [(80, 700), (80, 1500), (80, 9000), (90, 1400), (90, 5000), (80, 30_000)] * 6:
+        # As unlike as linked sets can be.
+        union = np.unique(draw.integers(0, 2**64, size, np.uint64))
+        drawn = draw.permutation(len(union))
+        own = len(union) * (100 - percent) // 200
+        a, b = np.sort(union[drawn[own:]]), np.sort(union[drawn[: len(union) - own]])
+        assert len(np.intersect1d(a, b)) * 100 >= percent * len(union)
+        assert len(np.intersect1d(neardups.prefixes(a, percent), neardups.prefixes(b, percent))) > 9
+        for words in (neardups.COARSE, neardups.FINE):
+            sides = [(len(s), neardups.bitmaps(s, words).tolist()) for s in (a, b)]
+            rows.append((percent, words, *sides))
+    table = spark.createDataFrame(rows, "percent int, words int, a struct<size int, bits array<long>>, b struct<size int, bits array<long>>")
+    for percent in (80, 90):
+        for words in (neardups.COARSE, neardups.FINE):
+            cases = table.where(f"percent = {percent} and words = {words}")
+            assert cases.where(neardups.may_link("a", "b", "bits", words, percent)).count() == cases.count() > 0
 
 
 def test_any_two_positions_share_a_cover_offset():
