@@ -37,7 +37,7 @@ SPARE = 0.25
 # Parts that a large set uses, if they hold two shingles or more.
 PARTS = 96
 # 64-bit words of a set's bitmap: while pairs are formed, and before their whole sets are compared.
-COARSE, FINE = 16, 96
+COARSE, FINE = 16, 64
 # Standard deviations by which the bitmaps of linked sets may differ more than expected.
 SLACK = 9
 
@@ -118,17 +118,19 @@ def halvings(size: int, words: int) -> int:
 
 
 def may_link(a: str, b: str, bits: str, words: int, percent: int) -> Column:
-    """Whether the sizes and bitmaps of two sets (structs) allow them to link.
+    """Whether two sets (structs of ``size``, ``level`` and bitmaps) may link; ``level`` is how often the first is halved.
 
     Sets of the largest difference allowed set a binomial number of bits apart;
     more than SLACK deviations above its mean don't occur in practice.
     """
     total = F.col(f"{a}.size") + F.col(f"{b}.size")
     differ = total * (100 - percent) / (100 + percent)
-    level = {end: F.greatest(F.lit(0), F.length(F.bin((F.col(f"{end}.size") / (64 * words)).cast("long"))) - 1) for end in (a, b)}
-    used = F.greatest(*level.values())
-    of_a, of_b = (F.slice(F.col(f"{end}.{bits}"), (used - level[end]) * words + 1, words) for end in (a, b))
-    apart = F.aggregate(F.zip_with(of_a, of_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    used = F.greatest(f"{a}.level", f"{b}.level")
+    at = {end: (used - F.col(f"{end}.level")) * words for end in (a, b)}
+    # Spelled out word by word, as this runs for every pair that shares a prefix.
+    apart = sum(
+        (F.bit_count(F.get(f"{a}.{bits}", at[a] + i).bitwiseXOR(F.get(f"{b}.{bits}", at[b] + i))) for i in range(words)), F.lit(0)
+    )
     odd = (1 - F.exp(-differ / F.pow(2.0, used) / (32 * words))) / 2
     most = F.least(differ, 64 * words * odd + SLACK * F.sqrt(64 * words * odd * (1 - odd)) + SLACK)
     near_size = F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * percent
@@ -151,8 +153,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, words) for text in batch["text"]]
-            about = {"n_shingles": map(len, sets), "name": map(set_name, sets), "bits": [bitmaps(s, COARSE) for s in sets]}
-            yield pd.DataFrame({"doc_id": batch["doc_id"], **about})
+            about = {"n_shingles": map(len, sets), "name": map(set_name, sets), "level": [halvings(len(s), COARSE) for s in sets]}
+            yield pd.DataFrame({"doc_id": batch["doc_id"], **about, "bits": [bitmaps(s, COARSE) for s in sets]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -173,10 +175,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         for batch in batches:
             for at in range(0, len(batch), 500):
                 sets = [shingles(text, words) for text in batch["text"][at : at + 500]]
-                about = {"name": map(set_name, sets), "size": map(len, sets), "fine": [bitmaps(s, FINE) for s in sets]}
+                about = {"name": map(set_name, sets), "size": map(len, sets), "level": [halvings(len(s), FINE) for s in sets]}
+                about["fine"] = [bitmaps(s, FINE) for s in sets]
                 yield pd.DataFrame(about | {"shingles": [s.view(np.int64) for s in sets]})
 
-    names = stored(docs.mapInPandas(named, "doc_id long, n_shingles long, name long, bits array<long>"), "shingle-sets")
+    names = stored(docs.mapInPandas(named, "doc_id long, n_shingles long, name long, level int, bits array<long>"), "shingle-sets")
     same = Window.partitionBy("prefix")
     groups = stored(
         docs.mapInPandas(cut, "prefix long, size int, name long")
@@ -189,7 +192,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     about = stored(
         names.join(groups.select("name").distinct(), "name", "left_semi")
         .groupBy("name")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits")),
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in ("level", "bits"))),
         "grouped-sets",
     )
 
@@ -201,10 +204,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         ends = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
         ids = stored(about.join(ends, "name", "left_semi").select("doc_id"), "paired-documents")
         whole_sets = docs.join(ids, "doc_id", "left_semi").mapInPandas(
-            whole, "name long, size int, fine array<long>, shingles array<long>"
+            whole, "name long, size int, level int, fine array<long>, shingles array<long>"
         )
         sets = stored(whole_sets.dropDuplicates(["name"]), "sets")
-        fine = [sets.select(F.col("name").alias(end), F.struct("size", "fine").alias(f"of_{end}")) for end in "ab"]
+        fine = [sets.select(F.col("name").alias(end), F.struct("size", "level", "fine").alias(f"of_{end}")) for end in "ab"]
         pairs = pairs.join(fine[0], "a").join(fine[1], "b").where(may_link("of_a", "of_b", "fine", FINE, percent))
         pairs = stored(pairs.select("a", "b"), "likely-pairs")
         left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("of_a"))
@@ -223,7 +226,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         {"of_prefix": F.min("rank").over(same), "of_group": F.min("rank").over(Window.partitionBy("prefix", "size"))}
     ).select("name", "size", F.explode(F.array("of_prefix", "of_group")).alias("centre"))
     pairs = centres.where(near_size("size", "centre.size")).select(F.col("name").alias("a"), F.col("centre.name").alias("b"))
-    known = [about.select(F.col("name").alias(end), F.struct("size", "bits").alias(f"of_{end}")) for end in "ab"]
+    known = [about.select(F.col("name").alias(end), F.struct("size", "level", "bits").alias(f"of_{end}")) for end in "ab"]
     pairs = pairs.where("a != b").distinct().join(known[0], "a").join(known[1], "b").where(alike("of_a", "of_b"))
     links = stored(linked(stored(pairs.select("a", "b"), "centre-pairs")), "first-links")
 
@@ -233,8 +236,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .withColumn("root", F.coalesce("root", "name"))
         .withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)})
         .where("low < high")
-        .join(about.select("name", "bits"), "name")
-        .select("prefix", F.struct("name", "root", "size", "bits").alias("a"))
+        .join(about.select("name", "level", "bits"), "name")
+        .select("prefix", F.struct("name", "root", "size", "level", "bits").alias("a"))
     )
     apart = stored(apart, "unconnected")
     open_pairs = apart.join(apart.withColumnRenamed("a", "b"), "prefix").where((F.col("a.root") < F.col("b.root")) & alike("a", "b"))

@@ -66,9 +66,10 @@ def test_large_linked_sets_share_prefixes_and_have_near_bitmaps(spark):
         assert len(np.intersect1d(a, b)) * 100 >= percent * len(union)
         assert len(np.intersect1d(neardups.prefixes(a, percent), neardups.prefixes(b, percent))) > 9
         for words in (neardups.COARSE, neardups.FINE):
-            sides = [(len(s), neardups.bitmaps(s, words).tolist()) for s in (a, b)]
+            sides = [(len(s), neardups.halvings(len(s), words), neardups.bitmaps(s, words).tolist()) for s in (a, b)]
             rows.append((percent, words, *sides))
-    table = spark.createDataFrame(rows, "percent int, words int, a struct<size int, bits array<long>>, b struct<size int, bits array<long>>")
+    side = "struct<size int, level int, bits array<long>>"
+    table = spark.createDataFrame(rows, f"percent int, words int, a {side}, b {side}")
     for percent in (80, 90):
         for words in (neardups.COARSE, neardups.FINE):
             cases = table.where(f"percent = {percent} and words = {words}")
