@@ -175,7 +175,7 @@ def acl_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("rule_pattern").alias("pattern"),
         F.col("rule_pattern_type").alias("pattern_type"),
         F.col("rule_operation").alias("grant_operation"),
-    ).distinct()
+    )
 
 
 def acl_authorize(spark: SparkSession, tables_dir: str) -> DataFrame:
