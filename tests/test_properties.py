@@ -131,3 +131,10 @@ def test_removing_a_minimum_acl_denies_a_need(spark):
     for i in range(len(needed)):
         rest = spark.createDataFrame(needed[:i] + needed[i + 1:], schema)
         assert not all(r["allowed"] for r in A.decide(needs, rest, su).collect())
+
+
+def test_of_any_name_and_an_empty_prefix_any_name_is_kept(spark):
+    schema = "scope string, principal string, resource_type string, pattern string, pattern_type string, operation string"
+    held = [("main", "User:alice", "Topic", "", "PREFIXED", "Read"), ("main", "User:alice", "Topic", "*", "LITERAL", "Read")]
+    kept = P.minimize_grants(spark.createDataFrame(held, schema)).collect()
+    assert [r["pattern"] for r in kept] == ["*"]
