@@ -18,6 +18,8 @@ most of those pairs apart before whole sets are read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,8 @@ SPARE = 0.25
 PARTS = 96
 # 64-bit words of a set's bitmap: while pairs are formed, and before their whole sets are compared.
 COARSE, FINE = 16, 64
+# Sets of one prefix that are compared with each other in one go.
+BLOCK = 2000
 # Standard deviations by which the bitmaps of linked sets may differ more than expected.
 SLACK = 9
 
@@ -97,7 +101,7 @@ def set_name(hashes: np.ndarray) -> int:
     return int(np.array([mixed.sum(dtype=np.uint64) + np.uint64(len(hashes))]).view(np.int64)[0])
 
 
-def bitmaps(hashes: np.ndarray, words: int) -> np.ndarray:
+def bitmaps(hashes: np.ndarray, words: int) -> bytes:
     """Two bitmaps of a set, each the parity of its shingles by bucket.
 
     Sets with more shingles than buckets use a half, a quarter, and so on, of
@@ -108,8 +112,8 @@ def bitmaps(hashes: np.ndarray, words: int) -> np.ndarray:
     for used in (level, level + 1):
         part = hashes[(hashes >> np.uint64(32)) & np.uint64((1 << used) - 1) == 0]
         counts = np.bincount((part & np.uint64(0xFFFFFFFF)).astype(np.int64) % (64 * words), minlength=64 * words)
-        found.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64))
-    return np.concatenate(found)
+        found.append(np.packbits((counts & 1).astype(np.uint8)).tobytes())
+    return b"".join(found)
 
 
 def halvings(size: int, words: int) -> int:
@@ -117,25 +121,50 @@ def halvings(size: int, words: int) -> int:
     return max(0, (size // (64 * words)).bit_length() - 1)
 
 
-def may_link(a: str, b: str, bits: str, words: int, percent: int) -> Column:
-    """Whether two sets (structs of ``size``, ``level`` and bitmaps) may link; ``level`` is how often the first is halved.
+class Sketches(NamedTuple):
+    """Sizes of some sets, how often their first bitmaps are halved, and both bitmaps of each."""
+
+    size: np.ndarray
+    level: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, sets: pd.DataFrame, words: int) -> Sketches:
+        bits = np.frombuffer(b"".join(sets["bits"]), np.uint64).reshape(-1, 2, words)
+        return cls(sets["size"].to_numpy(np.int64), sets["level"].to_numpy(np.int64), bits)
+
+    def take(self, rows: np.ndarray) -> Sketches:
+        return Sketches(self.size[rows], self.level[rows], self.bits[rows])
+
+
+def may_link(a: Sketches, b: Sketches, percent: int) -> np.ndarray:
+    """Whether the bitmaps of each set in ``a`` and its partner in ``b`` allow a link.
 
     Sets of the largest difference allowed set a binomial number of bits apart;
     more than SLACK deviations above its mean don't occur in practice.
     """
-    total = F.col(f"{a}.size") + F.col(f"{b}.size")
-    differ = total * (100 - percent) / (100 + percent)
-    used = F.greatest(f"{a}.level", f"{b}.level")
-    at = {end: (used - F.col(f"{end}.level")) * words for end in (a, b)}
-    # Spelled out word by word, as this runs for every pair that shares a prefix.
-    apart = sum(
-        (F.bit_count(F.get(f"{a}.{bits}", at[a] + i).bitwiseXOR(F.get(f"{b}.{bits}", at[b] + i))) for i in range(words)), F.lit(0)
-    )
-    odd = (1 - F.exp(-differ / F.pow(2.0, used) / (32 * words))) / 2
-    most = F.least(differ, 64 * words * odd + SLACK * F.sqrt(64 * words * odd * (1 - odd)) + SLACK)
-    near_size = F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * percent
-    # Sizes too far apart for common bitmaps give null.
-    return near_size & F.coalesce(apart <= most, F.lit(True))
+    words = a.bits.shape[2]
+    differ = (a.size + b.size) * (100 - percent) / (100 + percent)
+    used = np.maximum(a.level, b.level)
+    rows = np.arange(len(used))
+    left, right = (s.bits[rows, np.minimum(used - s.level, 1)] for s in (a, b))
+    apart = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+    odd = (1 - np.exp(-differ / 2.0**used / (32 * words))) / 2
+    mean = 64 * words * odd
+    most = np.minimum(differ, mean + SLACK * np.sqrt(mean * (1 - odd)) + SLACK)
+    # Sizes too far apart have no bitmap in common.
+    return (apart <= most) | (used - np.minimum(a.level, b.level) > 1)
+
+
+def pairs_in_runs(keys: np.ndarray, most: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of positions with equal keys, which stand together, about ``most`` pairs at a time."""
+    rows = np.arange(len(keys))
+    last = np.append(np.flatnonzero(keys[1:] != keys[:-1]), len(keys) - 1)
+    after = last[np.searchsorted(last, rows)] - rows
+    for part in np.split(rows, np.flatnonzero(np.diff(np.cumsum(after) // most)) + 1):
+        each = after[part]
+        first = np.repeat(part, each)
+        yield first, first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(each) - each, each)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -176,10 +205,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             for at in range(0, len(batch), 500):
                 sets = [shingles(text, words) for text in batch["text"][at : at + 500]]
                 about = {"name": map(set_name, sets), "size": map(len, sets), "level": [halvings(len(s), FINE) for s in sets]}
-                about["fine"] = [bitmaps(s, FINE) for s in sets]
+                about["bits"] = [bitmaps(s, FINE) for s in sets]
                 yield pd.DataFrame(about | {"shingles": [s.view(np.int64) for s in sets]})
 
-    names = stored(docs.mapInPandas(named, "doc_id long, n_shingles long, name long, level int, bits array<long>"), "shingle-sets")
+    names = stored(docs.mapInPandas(named, "doc_id long, n_shingles long, name long, level int, bits binary"), "shingle-sets")
     same = Window.partitionBy("prefix")
     groups = stored(
         docs.mapInPandas(cut, "prefix long, size int, name long")
@@ -196,20 +225,50 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "grouped-sets",
     )
 
-    def alike(a: str, b: str) -> Column:
-        return may_link(a, b, "bits", COARSE, percent)
+    def likely(pairs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+        """Those of the pairs (``a``, ``b``) whose bitmaps, of so many words, allow a link."""
+
+        @F.pandas_udf("boolean")
+        def alike(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
+            return pd.Series(may_link(Sketches.of(a, words), Sketches.of(b, words), percent))
+
+        ends = [sets.select(F.col("name").alias(end), F.struct("size", "level", "bits").alias(f"of_{end}")) for end in "ab"]
+        return pairs.join(ends[0], "a").join(ends[1], "b").where(alike("of_a", "of_b")).select("a", "b")
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Pairs of unconnected sets whose bitmaps allow a link, from rows sorted by ``prefix`` and ``cell``."""
+        rest = None
+        for batch in chain(batches, [None]):
+            if batch is None:
+                rows, rest = rest, None
+            else:
+                rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+                # The last cell may go on in the next batch.
+                ended = (rows["prefix"] != rows["prefix"].iat[-1]) | (rows["cell"] != rows["cell"].iat[-1])
+                rows, rest = rows[ended], rows[~ended]
+            if rows is None or rows.empty:
+                continue
+            sets = Sketches.of(rows, COARSE)
+            name, root, block, within = (rows[c].to_numpy() for c in ("name", "root", "block", "within"))
+            cells = rows[["prefix", "cell"]].to_numpy()
+            changes = (cells[1:] != cells[:-1]).any(axis=1)
+            for a, b in pairs_in_runs(np.append(0, changes.cumsum())):
+                small, large = np.minimum(sets.size[a], sets.size[b]), np.maximum(sets.size[a], sets.size[b])
+                open_ = (root[a] != root[b]) & (within[a] | (block[a] != block[b])) & (small * 100 >= large * percent)
+                a, b = a[open_], b[open_]
+                found = may_link(sets.take(a), sets.take(b), percent)
+                a, b = name[a[found]], name[b[found]]
+                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (``a``, ``b``) whose sets are similar enough; reads only the texts of these sets again."""
         ends = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
         ids = stored(about.join(ends, "name", "left_semi").select("doc_id"), "paired-documents")
         whole_sets = docs.join(ids, "doc_id", "left_semi").mapInPandas(
-            whole, "name long, size int, level int, fine array<long>, shingles array<long>"
+            whole, "name long, size int, level int, bits binary, shingles array<long>"
         )
         sets = stored(whole_sets.dropDuplicates(["name"]), "sets")
-        fine = [sets.select(F.col("name").alias(end), F.struct("size", "level", "fine").alias(f"of_{end}")) for end in "ab"]
-        pairs = pairs.join(fine[0], "a").join(fine[1], "b").where(may_link("of_a", "of_b", "fine", FINE, percent))
-        pairs = stored(pairs.select("a", "b"), "likely-pairs")
+        pairs = stored(likely(pairs, sets, FINE), "likely-pairs")
         left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("of_a"))
         right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))
@@ -226,22 +285,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         {"of_prefix": F.min("rank").over(same), "of_group": F.min("rank").over(Window.partitionBy("prefix", "size"))}
     ).select("name", "size", F.explode(F.array("of_prefix", "of_group")).alias("centre"))
     pairs = centres.where(near_size("size", "centre.size")).select(F.col("name").alias("a"), F.col("centre.name").alias("b"))
-    known = [about.select(F.col("name").alias(end), F.struct("size", "level", "bits").alias(f"of_{end}")) for end in "ab"]
-    pairs = pairs.where("a != b").distinct().join(known[0], "a").join(known[1], "b").where(alike("of_a", "of_b"))
-    links = stored(linked(stored(pairs.select("a", "b"), "centre-pairs")), "first-links")
+    pairs = likely(pairs.where("a != b").distinct(), about, COARSE)
+    links = stored(linked(stored(pairs, "centre-pairs")), "first-links")
 
     found = components(links)
     apart = (
         groups.join(found.withColumnRenamed("node", "name"), "name", "left")
         .withColumn("root", F.coalesce("root", "name"))
-        .withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)})
+        .withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same), "n": F.count("*").over(same)})
         .where("low < high")
-        .join(about.select("name", "level", "bits"), "name")
-        .select("prefix", F.struct("name", "root", "size", "level", "bits").alias("a"))
+        # The sets of a frequent prefix are dealt into blocks, and each two blocks meet in a cell of their own.
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+        .withColumn("block", F.pmod("name", "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("cell", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
+        .select("prefix", "cell", "block", (F.col("block") == F.col("other")).alias("within"), "name", "root")
+        .join(about.select("name", "size", "level", "bits"), "name")
+        .repartition("prefix", "cell")
+        .sortWithinPartitions("prefix", "cell")
     )
-    apart = stored(apart, "unconnected")
-    open_pairs = apart.join(apart.withColumnRenamed("a", "b"), "prefix").where((F.col("a.root") < F.col("b.root")) & alike("a", "b"))
-    more = linked(stored(open_pairs.select(F.col("a.name").alias("a"), F.col("b.name").alias("b")).distinct(), "open-pairs"))
+    more = linked(stored(apart.mapInPandas(compared, "a long, b long").distinct(), "open-pairs"))
     found = components(links.unionByName(more))
 
     # Equal sets link as well, so a component is named by its smallest document.

@@ -5,6 +5,7 @@ import random
 from base64 import b64encode
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,8 +39,9 @@ def words(text):
     return (text or "").encode().split()
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
-    for length, percent in ((3, 90), (5, 80), (1, 60)):
+def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch):
+    for length, percent, block in ((3, 90, 2000), (5, 80, 2), (1, 60, 3)):
+        monkeypatch.setattr(neardups, "BLOCK", block)
         sets = []
         for text in texts:
             w = [x.lower() for x in words(text)]
@@ -54,9 +56,8 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
         assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-def test_large_linked_sets_share_prefixes_and_have_near_bitmaps(spark):
+def test_large_linked_sets_share_prefixes_and_have_near_bitmaps():
     draw = np.random.default_rng(1)
-    rows = []
     for percent, size in [(80, 700), (80, 1500), (80, 9000), (90, 1400), (90, 5000), (80, 30_000)] * 6:
         # As unlike as linked sets can be.
         union = np.unique(draw.integers(0, 2**64, size, np.uint64))
@@ -66,14 +67,21 @@ def test_large_linked_sets_share_prefixes_and_have_near_bitmaps(spark):
         assert len(np.intersect1d(a, b)) * 100 >= percent * len(union)
         assert len(np.intersect1d(neardups.prefixes(a, percent), neardups.prefixes(b, percent))) > 9
         for words in (neardups.COARSE, neardups.FINE):
-            sides = [(len(s), neardups.halvings(len(s), words), neardups.bitmaps(s, words).tolist()) for s in (a, b)]
-            rows.append((percent, words, *sides))
-    side = "struct<size int, level int, bits array<long>>"
-    table = spark.createDataFrame(rows, f"percent int, words int, a {side}, b {side}")
-    for percent in (80, 90):
-        for words in (neardups.COARSE, neardups.FINE):
-            cases = table.where(f"percent = {percent} and words = {words}")
-            assert cases.where(neardups.may_link("a", "b", "bits", words, percent)).count() == cases.count() > 0
+            one, other = (
+                neardups.Sketches.of(
+                    pd.DataFrame({"size": [len(s)], "level": [neardups.halvings(len(s), words)], "bits": [neardups.bitmaps(s, words)]}),
+                    words,
+                )
+                for s in (a, b)
+            )
+            assert neardups.may_link(one, other, percent).all()
+
+
+def test_pairs_in_runs_are_all_pairs_of_equal_keys():
+    keys = np.repeat([4, 1, 7, 4], [1, 5, 2, 30])
+    found = [pair for part in neardups.pairs_in_runs(keys, most=20) for pair in zip(*(p.tolist() for p in part), strict=True)]
+    runs = np.repeat(range(4), [1, 5, 2, 30])
+    assert found == [(i, j) for i in range(len(keys)) for j in range(i + 1, len(keys)) if runs[i] == runs[j]]
 
 
 def test_any_two_positions_share_a_cover_offset():
