@@ -48,8 +48,9 @@ SLACK = 9
 
 def shingles(text: str | None, words: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``words`` words, A-Z lower-cased; a shorter text is one run."""
-    found = [w.lower() for w in words_of(text)]
-    return np.unique(run_hashes(found, min(words, len(found))).view(np.uint64)) if found else np.zeros(0, np.uint64)
+    found = words_of(text, fold=True)
+    runs = np.sort(run_hashes(found, min(words, len(found))).view(np.uint64)) if found else np.zeros(0, np.uint64)
+    return runs[np.append(True, runs[1:] != runs[:-1])] if found else runs
 
 
 def size_classes(size: int, percent: int) -> list[tuple[int, int]]:

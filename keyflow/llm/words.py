@@ -6,9 +6,10 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, as UTF-8."""
-    return (text or "").encode("utf-8", "replace").split()
+def words_of(text: str | None, fold: bool = False) -> list[bytes]:
+    """Words between ASCII white space, as UTF-8; ``fold`` lower-cases A-Z."""
+    whole = (text or "").encode("utf-8", "replace")
+    return (whole.lower() if fold else whole).split()
 
 
 def run_hashes(words: list[bytes], length: int) -> np.ndarray:
