@@ -2,9 +2,12 @@
 
 Lines are parsed by a tree of fixed depth: first by their number of tokens, then
 by their leading tokens.  Numbers and the like are variable from the start.  In
-each leaf, a token that few lines have in its place is variable as well; what
-stays is the line's template.  A template found in several documents is
-boilerplate, and its lines go from all but the first of them.
+each leaf, the other tokens are ranked by how many different lines have them in
+their place, in powers of two.  A line's template is made of its highest ranks,
+as many as it takes to fix most of the line.  So the words of a template outrank
+the values of its fields, however many lines there are and whatever else is in
+the leaf.  A template found in several documents is boilerplate, and its lines
+go from all but the first of them.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ RECURRING = 3
 FIXED = 0.6
 VARIABLE = "<*>"
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
+# Bits of a token's hash; its rank stands above them.
+HASHED = 57
 
 
 def lines_of(text: Column) -> Column:
@@ -38,6 +43,30 @@ def leaf(line: Column) -> Column:
     return F.xxhash64(tokens, F.substring_index(line, " ", LEADING))
 
 
+def line_templates(kinds: DataFrame) -> DataFrame:
+    """The ``template`` of each distinct masked line (``leaf``, ``line``, ``low``, ``high``, ``n``) that has one."""
+    about = ["leaf", "line_hash", "low", "high", "n"]
+    kinds = kinds.withColumns({"line_hash": F.xxhash64("line"), "tokens": F.split("line", " ")})
+    tokens = kinds.select(*about, F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
+    tokens = tokens.where(F.col("token") != VARIABLE)
+    hashed = F.xxhash64("place", "token").bitwiseAND(F.lit((1 << HASHED) - 1))
+    ranks = (
+        tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"))
+        .where(F.col("seen") >= RECURRING)
+        .select("leaf", "place", "token", (F.shiftleft(F.floor(F.log2("kinds")), HASHED) + hashed).alias("ranked"))
+    )
+    least = F.ceil(F.col("size") * FIXED).cast("int")
+    lowest = F.shiftleft(F.shiftright(F.get("ranked", least - 1), HASHED), HASHED)
+    return (
+        tokens.join(ranks, ["leaf", "place", "token"])
+        .groupBy(*about, "size")
+        .agg(F.sort_array(F.collect_list("ranked"), asc=False).alias("ranked"))
+        .where(F.size("ranked") >= least)
+        .withColumn("lowest", lowest)
+        .select(*about, F.xxhash64(F.filter("ranked", lambda token: token >= F.col("lowest"))).alias("template"))
+    )
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Masked lines that follow a recurring template: ``line_hash`` and ``keeper``, the smallest ``doc_id`` with it."""
     lines = (
@@ -49,22 +78,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     shared = f"low < high and n >= {RECURRING}"
     leaves = stored(lines.groupBy("leaf").agg(*ends).where(shared).select("leaf"), "line-leaves")
     kinds = stored(lines.join(leaves, "leaf").groupBy("leaf", "line").agg(*ends), "line-kinds")
-
-    tokens = kinds.select(
-        "leaf", F.xxhash64("line").alias("line_hash"), "low", "high", "n", F.posexplode(F.split("line", " ")).alias("place", "token")
-    )
-    common = (
-        tokens.where(F.col("token") != VARIABLE).groupBy("leaf", "place", "token").agg(F.sum("n").alias("seen"))
-        .where(F.col("seen") >= RECURRING).drop("seen").withColumn("fixed", F.lit(1))
-    )
-    templates = (
-        tokens.join(common, ["leaf", "place", "token"], "left")
-        .withColumn("token", F.when(F.col("fixed") == 1, F.xxhash64("place", "token")).otherwise(0))
-        .groupBy("leaf", "line_hash", "low", "high", "n")
-        .agg(F.bit_xor("token").alias("template"), (F.count("fixed") / F.count("*")).alias("share"))
-        .where(F.col("share") >= FIXED)
-    )
-    templates = stored(templates, "line-templates")
+    templates = stored(line_templates(kinds), "line-templates")
     found = (
         templates.groupBy("leaf", "template")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))

@@ -234,3 +234,14 @@ def test_template_lines_go_from_all_but_the_first(spark):
     got = {r.doc_id: r.kept for r in lines.remove_template_lines(table).collect()}
     assert "Page 0" in got[0] and got[5] == got[6] == ""
     assert all(got[i].startswith("own words") or i for i in range(5)) and all("Page" not in got[i] for i in range(1, 5))
+
+
+def test_templates_are_found_among_any_number_of_lines(spark):
+    draw = random.Random(4)
+    name = lambda kind: kind + "".join(chr(97 + int(d)) for d in str(draw.randrange(400)))
+    started = [f"This thread was started by {name('u')} in {name('b')} today" for _ in range(2000)]
+    # A rarer template of the same leaf.
+    closed = [f"This thread was closed because {name('u')} left {name('b')} yesterday" for _ in range(20)]
+    table = spark.createDataFrame(list(enumerate(started + closed)), "doc_id long, text string")
+    kept = [r.doc_id for r in lines.remove_template_lines(table).where("n_dropped = 0").collect()]
+    assert sorted(kept) == [0, 2000]
