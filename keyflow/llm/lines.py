@@ -19,10 +19,11 @@ from keyflow.llm.storage import stored
 
 LEADING = 3
 RECURRING = 3
-# Share of a template's tokens that must be fixed.
+# Share of a template's tokens that must be fixed, besides the leading ones, which are equal throughout a leaf.
 FIXED = 0.6
 VARIABLE = "<*>"
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
+WORD = r"(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)"
 # Bits of a token's hash; its rank stands above them.
 HASHED = 57
 
@@ -32,9 +33,13 @@ def lines_of(text: Column) -> Column:
 
 
 def masked(line: Column) -> Column:
-    """The line without outer blanks, each token with a digit replaced by VARIABLE."""
+    """The line without outer blanks, each token with a digit replaced by VARIABLE.
+
+    A line with more numbers than words is data, such as a row of a table, and keeps its digits.
+    """
     line = F.trim(line)
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, NUMBERED, VARIABLE)).otherwise(line)
+    worded = line.rlike("[0-9]") & (F.regexp_count(line, F.lit(WORD)) >= F.regexp_count(line, F.lit(NUMBERED)))
+    return F.when(worded, F.regexp_replace(line, NUMBERED, VARIABLE)).otherwise(line)
 
 
 def leaf(line: Column) -> Column:
@@ -44,11 +49,14 @@ def leaf(line: Column) -> Column:
 
 
 def line_templates(kinds: DataFrame) -> DataFrame:
-    """The ``template`` of each distinct masked line (``leaf``, ``line``, ``low``, ``high``, ``n``) that has one."""
+    """The ``template`` of each distinct masked line (``leaf``, ``varied``, ``line``, ``low``, ``high``, ``n``) that has one.
+
+    Lines alone in their leaf, those of leading tokens only and those that keep their digits are templates of their own.
+    """
     about = ["leaf", "line_hash", "low", "high", "n"]
-    kinds = kinds.withColumns({"line_hash": F.xxhash64("line"), "tokens": F.split("line", " ")})
-    tokens = kinds.select(*about, F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token"))
-    tokens = tokens.where(F.col("token") != VARIABLE)
+    kinds = kinds.withColumns({"line_hash": F.xxhash64("line"), "rest": F.slice(F.split("line", " "), LEADING + 1, 1 << 30)})
+    whole = ~F.col("varied") | (F.size("rest") == 0) | F.col("line").rlike("[0-9]")
+    tokens = kinds.where(~whole).select(*about, F.size("rest").alias("size"), F.posexplode("rest").alias("place", "token"))
     hashed = F.xxhash64("place", "token").bitwiseAND(F.lit((1 << HASHED) - 1))
     ranks = (
         tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"))
@@ -57,7 +65,7 @@ def line_templates(kinds: DataFrame) -> DataFrame:
     )
     least = F.ceil(F.col("size") * FIXED).cast("int")
     lowest = F.shiftleft(F.shiftright(F.get("ranked", least - 1), HASHED), HASHED)
-    return (
+    fixed = (
         tokens.join(ranks, ["leaf", "place", "token"])
         .groupBy(*about, "size")
         .agg(F.sort_array(F.collect_list("ranked"), asc=False).alias("ranked"))
@@ -65,6 +73,7 @@ def line_templates(kinds: DataFrame) -> DataFrame:
         .withColumn("lowest", lowest)
         .select(*about, F.xxhash64(F.filter("ranked", lambda token: token >= F.col("lowest"))).alias("template"))
     )
+    return fixed.unionByName(kinds.where(whole).select(*about, F.col("line_hash").alias("template")))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -76,8 +85,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     )
     ends = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")]
     shared = f"low < high and n >= {RECURRING}"
-    leaves = stored(lines.groupBy("leaf").agg(*ends).where(shared).select("leaf"), "line-leaves")
-    kinds = stored(lines.join(leaves, "leaf").groupBy("leaf", "line").agg(*ends), "line-kinds")
+    hashed = F.xxhash64("line")
+    varied = (F.min(hashed) < F.max(hashed)).alias("varied")
+    leaves = stored(lines.groupBy("leaf").agg(*ends, varied).where(shared).select("leaf", "varied"), "line-leaves")
+    kinds = stored(lines.join(leaves, "leaf").groupBy("leaf", "varied", "line").agg(*ends), "line-kinds")
     templates = stored(line_templates(kinds), "line-templates")
     found = (
         templates.groupBy("leaf", "template")

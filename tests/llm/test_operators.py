@@ -245,3 +245,12 @@ def test_templates_are_found_among_any_number_of_lines(spark):
     table = spark.createDataFrame(list(enumerate(started + closed)), "doc_id long, text string")
     kept = [r.doc_id for r in lines.remove_template_lines(table).where("n_dropped = 0").collect()]
     assert sorted(kept) == [0, 2000]
+
+
+def test_short_lines_go_only_if_they_recur(spark):
+    page = [f"Page {i} of 10\n(c) 2024\n7 8 9\n{i} | {i + 1} | 0 | 0 | 0 | 0" for i in range(4)]
+    clean = ["Was it that. One two.", "Was it that. Are for.", "Was it that. Of. Rest."]
+    table = spark.createDataFrame(list(enumerate(page + clean)), "doc_id long, text string")
+    got = {r.doc_id: r.kept for r in lines.remove_template_lines(table).collect()}
+    assert got[0] == page[0] and [got[i] for i in (4, 5, 6)] == clean
+    assert [got[i] for i in (1, 2, 3)] == [page[i].split("\n")[-1] for i in (1, 2, 3)]
