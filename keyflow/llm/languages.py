@@ -73,7 +73,8 @@ def profiles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         codes = np.frombuffer("".join(held).encode("utf-32-le", "replace"), np.uint32)
         owner = np.repeat(np.arange(len(held)), [len(t) for t in held])
         letter = letters()[codes]
-        kept = letter | np.concatenate([[True], letter[:-1]])
+        # Each text keeps its first space, whatever precedes it.
+        kept = letter | np.concatenate([[True], letter[:-1] | (owner[1:] != owner[:-1])])
         codes, owner = np.where(letter, codes, 32)[kept], owner[kept]
         if len(codes) < 3:
             continue

@@ -192,6 +192,15 @@ def test_languages_are_told_apart(spark):
     assert table.select(languages.identified(F.col("text"), nothing)["lang"]).distinct().collect() == [("und",)]
 
 
+def test_profiles_do_not_depend_on_the_texts_before():
+    batch = pd.Series(["some words", "A.", "12 .", "b", None, "other words"])
+    total, count = languages.profiles(batch)
+    assert list(count[[1, 2, 3, 4]]) == [1, 0, 1, 0]
+    for at in range(len(batch)):
+        alone = languages.profiles(batch[at : at + 1])
+        assert count[at] == alone[1][0] and (total[at] == alone[0][0]).all()
+
+
 def test_secrets_are_found_and_confirmed(spark):
     # Made-up credentials: the key is nine small integers in the form of an RSA key.
     key = b"\x30\x1b" + b"\x02\x01\x00" + b"\x02\x01\x05" * 8
