@@ -60,8 +60,8 @@ def find_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
     near ones: items with a passage whose RAREST rarest words all stand within
     SLOP words of their places (``doc_id``, ``item_id``).
 
-    Null texts have no words; rows with a null id match nothing; empty tables
-    give empty results.
+    Null texts have no words; rows with a null id match nothing; a repeated row
+    counts once; empty tables give empty results.
     """
     found = stored(passages(items.where("item_id is not null")), "benchmark-passages")
     texts = found.select(F.xxhash64("words").alias("passage"), "words").distinct()
@@ -112,7 +112,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
         index.join(suspects, "doc_id", "left_semi")
         .join(expected, ["doc_id", "pos", "term"])
         .groupBy("doc_id", "passage", "start", "length")
-        .agg(F.count("*").alias("standing"))
+        .agg(F.count_distinct("pos").alias("standing"))
         .where("standing = length")
     )
     owners = found.select("item_id", F.xxhash64("words").alias("passage"))

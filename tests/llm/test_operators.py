@@ -123,6 +123,13 @@ def test_benchmark_passages_are_found_where_they_stand(spark, docs, texts):
     assert contamination.covered_words(spans).first().n_hit == 15
 
 
+def test_repeated_rows_are_contaminated_too(spark):
+    item = "one two three four five six seven eight nine ten eleven"
+    table = spark.createDataFrame([(1, f"so {item}"), (1, f"so {item}"), (2, item), (3, "one two")], "doc_id long, text string")
+    exact, _ = contamination.find_passages(table, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.start) for r in exact.collect()) == [(1, 1), (1, 2), (2, 0), (2, 1)]
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((40, 16))
