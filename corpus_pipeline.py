@@ -21,6 +21,8 @@ from keyflow.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or letters."""
     model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identified(F.col("text"), model)["lang"] != UNKNOWN)
 
 

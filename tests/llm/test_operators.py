@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyflow.llm import contamination, languages, lines, mixing, neardups, passages, secrets, sharding, vectors, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, shard string"
@@ -208,6 +209,12 @@ def test_profiles_do_not_depend_on_the_texts_before():
         assert count[at] == alone[1][0] and (total[at] == alone[0][0]).all()
 
 
+def test_unlabelled_documents_stay_if_they_have_letters(spark):
+    rows = [(0, "some words", None), (1, "é", None), (2, "12 .", None), (3, "", None), (4, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, table, "").collect()) == [0, 1]
+
+
 def test_secrets_are_found_and_confirmed(spark):
     # Made-up credentials: the key is nine small integers in the form of an RSA key.
     key = b"\x30\x1b" + b"\x02\x01\x00" + b"\x02\x01\x05" * 8
