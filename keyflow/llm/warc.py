@@ -44,7 +44,7 @@ def page_records(pages: DataFrame, least: int = 100) -> DataFrame:
 
     Of pages with equal payloads of ``least`` bytes or more, the smallest
     ``page_id`` keeps the payload and the others refer to it.  A null html is
-    an empty payload.
+    an empty payload.  A page with a null id can refer to others, but none to it.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumns(
@@ -58,27 +58,28 @@ def page_records(pages: DataFrame, least: int = 100) -> DataFrame:
         .select("digest", "first"),
         "warc-repeats",
     )
-    repeats = F.when(F.col("page_id") != F.col("first"), F.col("first"))
+    repeats = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     return rows.join(repeated, F.col("payload_digest") == F.col("digest"), "left").select(*rows.columns, repeats.alias("refers_to"))
 
 
 def record_head(row: object, date: str) -> bytes:
-    """The headers of a record, up to its payload."""
-    revisit = row.refers_to == row.refers_to and row.refers_to is not None
+    """The headers of a record, up to its payload.  The record of a page without an id gets a random one."""
+    revisit = pd.notna(row.refers_to)
+    record = f"{RECORD}{row.page_id}" if pd.notna(row.page_id) else uuid.uuid4().urn
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row.payload_bytes}\r\n\r\n"
     length = len(http) + (0 if revisit else row.payload_bytes)
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <{RECORD}{int(row.page_id)}>",
+        f"WARC-Record-ID: <{record}>",
         f"WARC-Date: {date}",
-        f"WARC-Target-URI: {quote(row.url or RECORD + str(int(row.page_id)), safe=':/?#[]@!$&()*+,;=%~')}",
+        f"WARC-Target-URI: {quote(row.url or record, safe=':/?#[]@!$&()*+,;=%~')}",
         f"WARC-Payload-Digest: sha256:{row.payload_digest}",
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {length}",
     ]
     if revisit:
-        lines += [f"WARC-Refers-To: <{RECORD}{int(row.refers_to)}>", f"WARC-Profile: {SAME_PAYLOAD}"]
+        lines += [f"WARC-Refers-To: <{RECORD}{row.refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
     return "\r\n".join([*lines, "", http]).encode()
 
 
@@ -94,7 +95,9 @@ def write_archives(records: DataFrame, folder: str, chunk: int = CHUNK) -> DataF
     kept = F.when(F.col("refers_to").isNull(), F.col("payload"))
     numbers = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.octet_length(kept) / chunk).cast("int") - 1))
     chunks = records.withColumn("chunk", F.explode(F.coalesce(numbers, F.array(F.lit(0))))).select(
-        "page_id", "url", "payload_bytes", "payload_digest", "refers_to", "chunk",
+        # As text, since pandas rounds large numbers beside nulls.
+        F.col("page_id").cast("string").alias("page_id"), F.col("refers_to").cast("string").alias("refers_to"),
+        "url", "payload_bytes", "payload_digest", "chunk",
         F.substring(kept, F.col("chunk") * chunk + 1, F.lit(chunk)).alias("data"),
         (F.col("chunk") == F.coalesce(F.array_max(numbers), F.lit(0))).alias("last"),
     )
@@ -137,7 +140,14 @@ def headers(stream: IO[bytes]) -> dict[str, str]:
 
 
 def page_number(record: str | None) -> int | None:
-    return int(record.strip("<>").removeprefix(RECORD)) if record else None
+    name = (record or "").strip("<>")
+    return int(name.removeprefix(RECORD)) if name.startswith(RECORD) else None
+
+
+def chunk_table(rows: list[tuple]) -> pd.DataFrame:
+    """Rows of CHUNKS as a table whose nullable ids stay exact."""
+    columns = dict(zip([field.split()[0] for field in CHUNKS.split(", ")], map(list, zip(*rows))))
+    return pd.DataFrame(columns | {name: pd.array(columns[name], dtype="Int64") for name in ("page_id", "refers_to")})
 
 
 def archive_chunks(stream: IO[bytes], most: int) -> Iterator[tuple]:
@@ -170,7 +180,6 @@ def read_archives(files: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """The chunk table (see CHUNKS) of the archives named in ``path``, one task for each archive."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [field.split()[0] for field in CHUNKS.split(", ")]
         for path in (p for batch in batches for p in batch["path"]):
             store, name = fs.FileSystem.from_uri(path)
             with store.open_input_stream(name, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
@@ -179,10 +188,10 @@ def read_archives(files: DataFrame, chunk: int = CHUNK) -> DataFrame:
                     rows.append(row)
                     size += len(row[7]) + 500
                     if size > 8 * CHUNK:
-                        yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                        yield chunk_table(rows)
                         rows, size = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                    yield chunk_table(rows)
 
     return files.select("path").repartition(max(1, files.count())).mapInPandas(read, CHUNKS)
 

@@ -251,6 +251,16 @@ def test_archives_give_back_every_page(spark):
     assert warc.archive_pages(pages.limit(0)).count() == 0
 
 
+def test_archives_keep_large_and_missing_page_ids(spark):
+    large = 2**60 + 3
+    rows = [(large, "a" * 150), (large + 2, "a" * 150), (None, "a" * 150), (None, "b" * 150), (None, "b" * 150), (5, None)]
+    pages = spark.createDataFrame([(i, None, b) for i, b in rows], "page_id long, url string, html string").coalesce(1)
+    got = [(r.page_id, r.refers_to, r.payload_digest) for r in warc.archive_pages(pages).collect()]
+    refers = [None, large, large, None, None, None]
+    wanted = [(i, r, hashlib.sha256((b or "").encode()).hexdigest()) for (i, b), r in zip(rows, refers)]
+    assert sorted(got, key=str) == sorted(wanted, key=str)
+
+
 def test_template_lines_go_from_all_but_the_first(spark):
     rows = [(i, f"own words of text {chr(97 + i) * 5} here\nPage {i} of 9 was printed by the machine\n", ) for i in range(5)]
     table = spark.createDataFrame([*rows, (5, None), (6, "")], "doc_id long, text string")
