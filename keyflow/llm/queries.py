@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.collocations import collocations
 from keyflow.llm.contamination import covered_words, find_passages
 from keyflow.llm.languages import identified, learn_languages
 from keyflow.llm.lines import remove_template_lines
@@ -14,11 +17,13 @@ from keyflow.llm.passages import remove_repeats
 from keyflow.llm.secrets import BASE_KINDS, secrets, span_list
 from keyflow.llm.sharding import corpus_shards
 from keyflow.llm.storage import stored
+from keyflow.llm.tokens import read_vocabulary, token_count
 from keyflow.llm.vectors import near_vectors
 from keyflow.llm.warc import archive_pages
 from keyflow.sources.tables import read_table
 
 SHARDS = 40
+TOKEN_LIMIT = 1024
 FOLDED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -123,3 +128,23 @@ def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines of each document follow a template of other documents, and a checksum of the rest."""
     docs = remove_template_lines(read_table(spark, tables_dir, "documents"))
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens.
+
+    ``vocabulary`` is the path of a byte-level BPE vocabulary; by default it is
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    known = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count(F.col("text"), known).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations(read_table(spark, tables_dir, "documents"))
