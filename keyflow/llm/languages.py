@@ -21,6 +21,8 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 # Texts are read in pieces of this many characters, so memory does not grow with their length.
 PIECE = 500_000
+# Cells of the largest table of texts by trigrams, and trigrams whose vectors are added up at once without one.
+TABLE, AT_ONCE = 1 << 24, 1 << 14
 
 
 @cache
@@ -84,11 +86,22 @@ def profiles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         same = owner[:-2] == owner[2:]
         kinds, kind = numbered(trigram[same], n**3)
         owner = owner[:-2][same]
+        np.add.at(count, rows, np.bincount(owner, minlength=len(held)))
         vectors = letter_vectors(alphabet)
-        bound = np.roll(vectors, 2, 1)[kinds // (n * n)] * np.roll(vectors, 1, 1)[kinds // n % n] * vectors[kinds % n]
-        seen = np.bincount(owner * len(kinds) + kind, minlength=len(held) * len(kinds)).reshape(len(held), -1)
-        np.add.at(total, rows, seen.astype(np.float32) @ bound)
-        np.add.at(count, rows, seen.sum(1))
+        rolled = np.roll(vectors, 2, 1), np.roll(vectors, 1, 1)
+
+        def bound(kinds: np.ndarray) -> np.ndarray:
+            return rolled[0][kinds // (n * n)] * rolled[1][kinds // n % n] * vectors[kinds % n]
+
+        if max(len(held), DIMENSIONS) * len(kinds) <= TABLE:
+            seen = np.bincount(owner * len(kinds) + kind, minlength=len(held) * len(kinds)).reshape(len(held), -1)
+            np.add.at(total, rows, seen.astype(np.float32) @ bound(kinds))
+            continue
+        # Scripts with many letters have too many trigrams for a table.
+        for at in range(0, len(owner), AT_ONCE):
+            part = owner[at : at + AT_ONCE]
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            np.add.at(total, rows[part[starts]], np.add.reduceat(bound(kinds[kind[at : at + AT_ONCE]]), starts))
     return total, count
 
 

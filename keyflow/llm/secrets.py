@@ -25,9 +25,11 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PEM = re.compile(r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+# In JSON, the line breaks of a key stand as \n.
+PEM = re.compile(r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\[nr])+)-----END \1PRIVATE KEY-----")
+ESCAPED_BREAK = re.compile(r"\\[nr]")
 ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
-TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 # No access key, hex string, bare key or token is shorter.
 SHORTEST = 20
@@ -82,7 +84,7 @@ def is_openssh_key(data: bytes) -> bool:
 
 def is_key(text: str) -> bool:
     """Whether a base64 or hex text holds a private key."""
-    text = "".join(text.split())
+    text = "".join(ESCAPED_BREAK.sub("", text).split())
     for decode in (lambda t: b64decode(t + "=" * (-len(t) % 4), validate=True), bytes.fromhex):
         try:
             data = decode(text)

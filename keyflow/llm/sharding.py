@@ -111,10 +111,11 @@ def assign_shards(
         ),
         "shard-cells",
     )
-    placed = rows.join(F.broadcast(cells), F.col("curve__cell") == F.col("cell")).withColumn(
-        "curve__part", F.pmod("curve__draw", F.col("parts"))
+    split = cells.select(F.struct("cell", "parts").alias("curve__split"))
+    placed = rows.join(F.broadcast(split), F.col("curve__cell") == F.col("curve__split.cell")).withColumn(
+        "curve__part", F.pmod("curve__draw", F.col("curve__split.parts"))
     )
-    parts = stored(placed.groupBy("cell", F.col("curve__part").alias("part")).agg(F.count("*").alias("rows")), "shard-parts")
+    parts = stored(placed.groupBy(F.col("curve__cell").alias("cell"), F.col("curve__part").alias("part")).agg(F.count("*").alias("rows")), "shard-parts")
     whole = Window.partitionBy(F.lit(0))
     starts = cells.select(
         F.col("cell").alias("of"),
@@ -137,7 +138,7 @@ def assign_shards(
         placed.select(*kept, "curve__cell", "curve__part", "curve__draw")
         .join(runs, (F.col("curve__cell") == F.col("curve__run.cell")) & (F.col("curve__part") == F.col("curve__run.part")))
         .withColumn("curve__rank", rank)
-        .withColumn("shard", shard.cast("int"))
+        .select(*kept, "curve__rank", "curve__run", shard.cast("int").alias("shard"))
         .select(*kept, "shard", (F.col("curve__rank") - first).alias("slot"))
     )
 

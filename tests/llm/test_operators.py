@@ -226,6 +226,8 @@ def test_secrets_are_found_and_confirmed(spark):
         b64encode(padded).decode(): [f"private_key:0:{len(b64encode(padded))}"],
         b64encode(padded[:-1] + b"").decode(): [], token: [f"signed_token:0:{len(token)}"],
         f"-----BEGIN PRIVATE KEY-----\n{b64encode(key).decode()}\n-----END PRIVATE KEY-----": None, None: [], "": [],
+        # In a JSON file, line breaks are written out.
+        f'-----BEGIN PRIVATE KEY-----\\n{b64encode(key).decode()}\\n-----END PRIVATE KEY-----\\n': None, "eyJ" * 100_000: [],
     }
     table = spark.createDataFrame([(t,) for t in cases], "text string")
     for row in table.select("text", secrets.span_list(secrets.secrets(F.col("text"))).alias("spans")).collect():
