@@ -49,13 +49,13 @@ def leaf(line: Column) -> Column:
 
 
 def line_templates(kinds: DataFrame) -> DataFrame:
-    """The ``template`` of each distinct masked line (``leaf``, ``varied``, ``line``, ``low``, ``high``, ``n``) that has one.
+    """The ``template`` of each distinct masked line (``leaf``, ``line``, ``low``, ``high``, ``n``) that has one.
 
-    Lines alone in their leaf, those of leading tokens only and those that keep their digits are templates of their own.
+    Lines of leading tokens only and those that keep their digits are templates of their own.
     """
     about = ["leaf", "line_hash", "low", "high", "n"]
     kinds = kinds.withColumns({"line_hash": F.xxhash64("line"), "rest": F.slice(F.split("line", " "), LEADING + 1, 1 << 30)})
-    whole = ~F.col("varied") | (F.size("rest") == 0) | F.col("line").rlike("[0-9]")
+    whole = (F.size("rest") == 0) | F.col("line").rlike("[0-9]")
     tokens = kinds.where(~whole).select(*about, F.size("rest").alias("size"), F.posexplode("rest").alias("place", "token"))
     hashed = F.xxhash64("place", "token").bitwiseAND(F.lit((1 << HASHED) - 1))
     ranks = (
@@ -85,10 +85,13 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     )
     ends = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")]
     shared = f"low < high and n >= {RECURRING}"
-    hashed = F.xxhash64("line")
-    varied = (F.min(hashed) < F.max(hashed)).alias("varied")
-    leaves = stored(lines.groupBy("leaf").agg(*ends, varied).where(shared).select("leaf", "varied"), "line-leaves")
-    kinds = stored(lines.join(leaves, "leaf").groupBy("leaf", "varied", "line").agg(*ends), "line-kinds")
+    line_hash = F.xxhash64("line")
+    leaves = lines.groupBy("leaf").agg(*ends, F.min(line_hash).alias("line_hash"), F.max(line_hash).alias("other"))
+    leaves = stored(leaves.where(shared), "line-leaves")
+    # A line alone in its leaf is its own template.  Only other leaves need the text of their lines.
+    alone = leaves.where("line_hash = other").select("line_hash", F.col("low").alias("keeper"))
+    varied = stored(leaves.where("line_hash != other").select("leaf"), "varied-leaves")
+    kinds = stored(lines.join(varied, "leaf").groupBy("leaf", "line").agg(*ends), "line-kinds")
     templates = stored(line_templates(kinds), "line-templates")
     found = (
         templates.groupBy("leaf", "template")
@@ -96,7 +99,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .where(shared)
         .select("leaf", "template", F.col("low").alias("keeper"))
     )
-    return templates.join(found, ["leaf", "template"]).select("line_hash", "keeper")
+    return templates.join(found, ["leaf", "template"]).select("line_hash", "keeper").unionByName(alone)
 
 
 def remove_template_lines(docs: DataFrame) -> DataFrame:
@@ -110,18 +113,20 @@ def remove_template_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     recurring = stored(recurring_lines(docs.where("doc_id is not null")), "recurring-lines")
-    hashed = F.array_distinct(F.transform(lines_of(F.col("text")), lambda line: F.xxhash64(masked(line))))
+    lines = lines_of(F.col("text"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    # The places of dropped lines are short, so few documents need a shuffle to get them.
     dropped = (
-        docs.select("doc_id", F.explode(hashed).alias("line_hash"))
+        docs.select("doc_id", text_hash, F.posexplode(F.transform(lines, lambda line: F.xxhash64(masked(line)))).alias("place", "line_hash"))
         .join(recurring, "line_hash")
         .where("doc_id != keeper")
-        .groupBy("doc_id")
-        .agg(F.collect_set("line_hash").alias("drop"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set("place").alias("drop"))
     )
-    lines = lines_of(F.col("text"))
-    kept = F.filter(lines, lambda line: ~F.array_contains("drop", F.xxhash64(masked(line))))
+    kept = F.filter(lines, lambda line, place: ~F.array_contains("drop", place))
     return (
-        docs.join(stored(dropped, "dropped-lines"), "doc_id", "left")
+        docs.withColumn("text_hash", text_hash)
+        .join(stored(dropped, "dropped-lines"), ["doc_id", "text_hash"], "left")
         .withColumn("kept", F.when(F.col("drop").isNull(), lines).otherwise(kept))
         .select(
             "doc_id", F.size(lines).cast("long").alias("n_lines"), (F.size(lines) - F.size("kept")).cast("long").alias("n_dropped"),
