@@ -5,7 +5,7 @@ Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that go
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.contamination import find_passages
@@ -26,20 +26,35 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.where(identified(F.col("text"), model)["lang"] != UNKNOWN)
 
 
+def row_key() -> Column:
+    """A number for each row; rows that share their id and text share it."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is not in the one column of ``keys``."""
+    return docs.join(keys.toDF("of"), row_key() == F.col("of"), "left_anti")
+
+
 def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of its 5-word shingles; one without an id goes."""
-    groups = near_duplicates(docs, words=5, percent=80).where("component_id = doc_id")
-    ids = stored(groups.groupBy("doc_id").agg(F.count("*").alias("n")), "kept-documents")
-    once = docs.join(ids.where("n = 1"), "doc_id", "left_semi")
-    # Rows that repeat an id are one document.
-    repeated = docs.join(ids.where("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).select(docs.columns)
+    """Keep one document of each group that is linked by sharing 80% of its 5-word shingles.
+
+    Rows are told apart by id and text, so a null or repeated id is no obstacle.
+    Of rows that repeat both, one stays.
+    """
+    groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), words=5, percent=80)
+    groups = groups.groupBy("doc_id", "component_id").agg(F.count("*").alias("n")).where("doc_id != component_id or n > 1")
+    # Few rows go; the others pass without a shuffle of their texts.
+    found = stored(groups, "near-duplicate-rows")
+    copied = found.where("doc_id = component_id").select(F.col("doc_id").alias("of"))
+    repeated = docs.join(copied, row_key() == F.col("of"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(docs, found.select("doc_id")).unionByName(repeated)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    exact, _ = find_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(stored(exact.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item, row by row as ``distinct`` does."""
+    exact, _ = find_passages(docs.select(row_key().alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return without(docs, stored(exact.select("doc_id").distinct(), "contaminated"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
