@@ -30,6 +30,10 @@ from keyflow.llm.storage import stored
 
 LONGEST = 4
 SHARD_WORDS = 1 << 20
+# Indexes are large values; each gets a page of its own, so that none is read or written with many others.
+SMALL_PAGES = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+# Rows that a task hands over at once.
+ROWS = 100_000
 # Texts are read in pieces of about this many bytes, cut where no phrase goes on.
 PIECE = 1 << 22
 
@@ -94,7 +98,7 @@ class Phrases:
 
     def __init__(self, bwt: np.ndarray):
         # Suffixes in the order of their first words: where each one's rest stands.
-        self.rest = np.argsort(bwt, kind="stable")
+        self.rest = np.argsort(bwt, kind="stable").astype(np.int32)
         self.first = bwt[self.rest]
         self.interval = self.first - 1
         self.words = np.arange(1, self.first[-1] + 1)[:, None]
@@ -109,7 +113,7 @@ class Phrases:
         new[1:] = (first[1:] != first[:-1]) | (shorter[1:] != shorter[:-1])
         self.words = np.column_stack([first[new], self.words[shorter[new]]])
         self.counts = np.diff(np.append(np.flatnonzero(new), len(held)))
-        self.interval = np.full(len(self.first), -1)
+        self.interval = np.full(len(self.first), -1, np.int32)
         self.interval[held] = np.cumsum(new) - 1
 
     def keep(self, which: np.ndarray) -> None:
@@ -123,7 +127,7 @@ class Phrases:
 
 
 def shard_indexes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Index the texts of a task by language, whenever SHARD_WORDS words have come together."""
+    """Index the texts of a task by language, the longest first whenever SHARD_WORDS words have come together."""
     shards = count(TaskContext.get().partitionId() << 32)
     texts: dict[str, ShardText] = defaultdict(ShardText)
     held = 0
@@ -131,12 +135,11 @@ def shard_indexes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, text in zip(batch["lang"], batch["text"]):
             for words in phrase_words(text):
                 if held and held + len(words) > SHARD_WORDS:
-                    while texts:
-                        done, whole = texts.popitem()
-                        yield pd.DataFrame([whole.index(done, next(shards))])
-                    held = 0
+                    longest = max(texts, key=lambda lang: texts[lang].length)
+                    held -= texts[longest].length
+                    yield pd.DataFrame([texts.pop(longest).index(longest, next(shards))])
                 texts[lang].add(words)
-                held += len(words)
+                held += len(words) + 1
     for lang, whole in texts.items():
         yield pd.DataFrame([whole.index(lang, next(shards))])
 
@@ -147,7 +150,8 @@ def shard_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard, ids, bwt in zip(batch["shard"], batch["ids"], batch["bwt"]):
             phrases = Phrases(np.frombuffer(bwt, np.int32))
             phrases.extend()
-            yield phrases.rows(ids).assign(shard=shard)
+            pairs = phrases.rows(ids).assign(shard=shard)
+            yield from (pairs[at : at + ROWS] for at in range(0, len(pairs), ROWS))
 
 
 def longer_phrases(index: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
@@ -183,7 +187,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame,
     (``lang``, ``n``).
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    index = stored(texts.mapInPandas(shard_indexes, INDEX), "phrase-indexes")
+    index = stored(texts.mapInPandas(shard_indexes, INDEX), "phrase-indexes", **SMALL_PAGES)
     sizes = index.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     words = (
         index.select("lang", F.inline(F.arrays_zip("words", "ids", "counts")))

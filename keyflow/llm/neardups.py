@@ -213,10 +213,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     same = Window.partitionBy("prefix")
     groups = stored(
         docs.mapInPandas(cut, "prefix long, size int, name long")
+        .distinct()  # copies of one text don't meet in the window
         .withColumns({"first": F.min("name").over(same), "last": F.max("name").over(same)})
         .where("first < last")
-        .select("prefix", "size", "name")
-        .distinct(),
+        .select("prefix", "size", "name"),
         "prefix-groups",
     )
     about = stored(
