@@ -300,7 +300,7 @@ def cover_rules(grants: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Grants as match rules, with columns prefixed ``rule_``.
 
     ``rule_match_type`` is the request resource type the rule applies to.  A
-    grant of Create on the Cluster also lets its holder create any topic; it
+    grant of Create or All on the Cluster also lets its holder create any topic; it
     appears a second time with match type ``Topic`` and ``rule_any_topic``,
     so that the join keeps its equality keys.
     """
@@ -308,7 +308,7 @@ def cover_rules(grants: DataFrame, carry: list[str] | None = None) -> DataFrame:
     base = grants.select(*GRANT_COLS, *carry)
     normal = base.withColumn("match_type", F.col("resource_type")).withColumn("any_topic", F.lit(False))
     create = (
-        base.where((F.col("resource_type") == "Cluster") & (F.col("operation") == "Create"))
+        base.where((F.col("resource_type") == "Cluster") & F.col("operation").isin("Create", "All"))
         .withColumn("match_type", F.lit("Topic"))
         .withColumn("any_topic", F.lit(True))
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.timebuckets import parse_utc_millis
+from keyflow.functions.timebuckets import hour_of, parse_utc_millis
+from keyflow.operators.sequence import running_total
 
 AUTHORIZER_LOGGER = "(kafka.authorizer.logger)"
 
@@ -51,3 +52,30 @@ def broken_authorizer_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("line").endswith(AUTHORIZER_LOGGER) & ~F.col("is_decision")).select(
         "line_id", "broker", "file", F.lit("unparsed_decision").alias("reason")
     )
+
+
+def denial_spells(decisions: DataFrame) -> DataFrame:
+    """Unbroken runs of denials of one principal, operation and resource, in order of time and ``line_id``.
+
+    Denials with the same number of allowed decisions before them form a
+    spell, and the next allowed decision, which has that number too, ends it.
+    These numbers are counted hour by hour, so a busy principal is spread over
+    many tasks.
+    """
+    access = ["principal", "operation", "resource_type", "resource_name"]
+    allowed = (F.col("decision") == "Allowed").cast("long")
+    counted = running_total(decisions, access, hour_of(F.col("at")), ["at", "line_id"], allowed, "allowed_before")
+    denied = F.col("decision") == "Denied"
+    order = F.struct("at", "line_id")
+    return (
+        counted.groupBy(*access, "allowed_before")
+        .agg(
+            F.min(F.when(denied, order)).alias("first"), F.max(F.when(denied, F.col("at"))).alias("last_denied_at"),
+            F.count_if(denied).alias("denied"), F.min(F.when(~denied, F.col("at"))).alias("restored_at"),
+        )
+        .where("denied > 0")
+        .select(
+            F.col("first.line_id").alias("first_line_id"), *access, F.col("first.at").alias("started_at"), "last_denied_at",
+            "denied", (F.col("allowed_before") > 0).alias("had_access"), "restored_at",
+        )
+    )

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.access import GRANT_COLS, cover_pairs
+from keyflow.operators.access import (
+    GRANT_COLS,
+    IMPLIES_DESCRIBE,
+    REQUEST_TUPLE,
+    cover_pairs,
+    match_requests,
+    super_user_flag,
+)
 
 LIST_COLUMNS = ["sources", "sinks", "side_topics", "consumer_groups"]
 
@@ -127,32 +134,84 @@ def privilege_scores(report: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
+def covering_others(coverers: DataFrame, covered: DataFrame) -> DataFrame:
+    """``cover_pairs`` of different grants, such that no two grants cover each other.
+
+    Only ``*`` covers ``*``.  Of two grants that differ only in the pattern type
+    of their ``*``, the LITERAL one covers the other.
+    """
+    pairs = cover_pairs(coverers, covered)
+    differ = [~F.col(f"c_{c}").eqNullSafe(F.col(f"x_{c}")) for c in ("pattern", "pattern_type", "operation")]
+    any_name = F.col("x_pattern").eqNullSafe("*")
+    twins = any_name & (F.col("x_pattern_type") == "LITERAL") & (F.col("c_operation") == F.col("x_operation"))
+    return pairs.where((differ[0] | differ[1] | differ[2]) & (~any_name | (F.col("c_pattern") == "*")) & ~twins)
+
+
 def minimize_grants(grants: DataFrame) -> DataFrame:
     """Drop every grant that another grant of the same principal covers.
 
-    Two different grants can cover each other only when both have the
-    pattern ``*`` or an empty prefix; of such a pair ``*`` is kept, which also
-    covers requests without a name, else the smaller in column order.  So the
-    kept set still allows exactly what all grants allow.  ``covers``
-    counts the other grants a kept grant covers.
+    The kept set still allows exactly what all grants allow.  ``covers`` counts
+    the other grants that a kept grant covers.
     """
     g = grants.select(*GRANT_COLS).distinct()
-    pairs = cover_pairs(g, g)
-    c = F.struct(*[F.col(f"c_{x}") for x in GRANT_COLS])
-    x = F.struct(*[F.col(f"x_{col}") for col in GRANT_COLS])
-    others = pairs.where(c != x).select(c.alias("c"), x.alias("x"))
-    mutual = others.alias("a").join(
-        others.alias("b"), (F.col("a.c") == F.col("b.x")) & (F.col("a.x") == F.col("b.c")), "left_semi"
-    )
-    one_way = others.join(mutual.select("c", "x"), ["c", "x"], "left_anti")
-    first = F.struct(F.col("c.c_pattern") != "*", "c") < F.struct(F.col("x.x_pattern") != "*", "x")
-    dropped = one_way.select("x").unionByName(mutual.where(first).select("x")).distinct()
-    counts = others.groupBy("c").agg(F.count(F.lit(1)).alias("covers"))
-    keyed = g.select(F.struct(*GRANT_COLS).alias("x"), *GRANT_COLS)
-    kept = keyed.join(dropped, "x", "left_anti")
-    return kept.join(counts.withColumnRenamed("c", "x"), "x", "left").select(
-        *GRANT_COLS, F.coalesce(F.col("covers"), F.lit(0)).cast("long").alias("covers")
+    others = covering_others(g, g).select(*[F.struct(*[F.col(f"{s}_{c}").alias(c) for c in GRANT_COLS]).alias(s) for s in "cx"])
+    counts = others.groupBy(F.col("c").alias("g")).agg(F.count(F.lit(1)).alias("covers"))
+    kept = g.select(F.struct(*GRANT_COLS).alias("g")).join(others.select(F.col("x").alias("g")).distinct(), "g", "left_anti")
+    return kept.join(counts, "g", "left").select("g.*", F.coalesce("covers", F.lit(0)).cast("long").alias("covers"))
+
+
+def replacing_roles(grants: DataFrame, role_operations: DataFrame) -> DataFrame:
+    """For each grant, the ``roles`` that could replace it without new rights.
+
+    Bound to the grant's resource, a role gives its operations on resources of
+    that type.  It can replace the grant if one of them covers the grant's
+    operation, and if the principal already holds all of them there.
+    """
+    place = [c for c in GRANT_COLS if c != "operation"]
+    held = grants.select(*GRANT_COLS).distinct()
+    roles = role_operations.groupBy("resource_type", "role").agg(F.collect_set("operation").alias("gives"))
+    wanted = held.select(*place).distinct().join(role_operations.select("resource_type", "operation").distinct(), "resource_type")
+    covered = covering_others(held, wanted).select(*[F.col(f"x_{c}").alias(c) for c in GRANT_COLS]).unionByName(held)
+    may = covered.groupBy(*place).agg(F.collect_set("operation").alias("may")).select(F.struct(*place).alias("place"), "may")
+    op = F.col("operation")
+    implied = F.when(op == "Describe", F.array(*[F.lit(o) for o in IMPLIES_DESCRIBE])).otherwise(F.array().cast("array<string>"))
+    # No pattern covers a missing one, so only the same operation will do there.
+    enough = F.when(F.col("pattern").isNull(), F.array(op)).otherwise(F.concat(F.array(op, F.lit("All")), implied))
+    fitting = (
+        held.select(F.struct(*place).alias("place"), *GRANT_COLS, enough.alias("enough"))
+        .join(may, "place").join(roles, "resource_type")
+        .where(F.arrays_overlap("gives", "enough") & (F.size(F.array_except("gives", "may")) == 0))
+        .groupBy(F.struct(*GRANT_COLS).alias("g")).agg(F.array_sort(F.collect_set("role")).alias("roles"))
     )
+    every = held.select(F.struct(*GRANT_COLS).alias("g")).join(fitting, "g", "left")
+    return every.select("g.*", F.coalesce("roles", F.array().cast("array<string>")).alias("roles"))
+
+
+def revocation_impact(requests: DataFrame, grants: DataFrame, copies: DataFrame, super_users: DataFrame) -> DataFrame:
+    """What would be denied if each grant alone were revoked.
+
+    ``grants`` have a ``source``; ``copies`` are those that members have from
+    their ``source_group``.  Returns each grant with ``served`` (requests that
+    it covers), ``dependent`` (those that no other grant covers) and
+    ``principals`` (who made these).
+
+    Requests are first reduced to distinct accesses with their number.  Each
+    access then needs only the count of its grants and one of them.
+    """
+    grant = ["source", *GRANT_COLS]
+    direct = grants.select(*GRANT_COLS, F.struct(*grant).alias("grant"))
+    group = [F.concat(F.lit("Group:"), "source_group").alias(c) if c == "principal" else F.col(c) for c in grant]
+    rules = direct.unionByName(copies.select(*GRANT_COLS, F.struct(*group).alias("grant")))
+    accesses = super_user_flag(requests.groupBy(*REQUEST_TUPLE).agg(F.count(F.lit(1)).alias("n")), super_users).where(~F.col("_super"))
+    pairs = match_requests(accesses.select(*REQUEST_TUPLE, "n"), rules, carry=["grant"]).select(
+        *REQUEST_TUPLE, "n", F.col("rule_grant").alias("grant")
+    ).distinct()
+    served = pairs.groupBy("grant").agg(F.sum("n").alias("served"))
+    alone = pairs.groupBy(*REQUEST_TUPLE, "n").agg(F.count(F.lit(1)).alias("grants"), F.first("grant").alias("grant")).where("grants = 1")
+    dependent = alone.groupBy("grant").agg(F.sum("n").alias("dependent"), F.count_distinct("principal").alias("principals"))
+    every = grants.select(F.struct(*grant).alias("grant")).distinct()
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("served", "dependent", "principals")]
+    return every.join(served, "grant", "left").join(dependent, "grant", "left").select("grant.*", *counts)
 
 
 def proper_prefixes(col: str) -> F.Column:

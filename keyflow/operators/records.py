@@ -86,7 +86,7 @@ def split_console_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
     has = pos > 0
     key = F.when(has, F.substring(F.col("line"), F.lit(1), pos - 1))
     value = F.when(has, F.expr(f"substring(line, instr(line, '{_sql_quote(separator)}') + {len(separator)})"))
-    return lines.select("line_id", "topic", key.alias("key"), value.alias("value"), has.alias("_parsed"))
+    return lines.select("line_id", "topic", "entered_at", key.alias("key"), value.alias("value"), has.alias("_parsed"))
 
 
 def _sql_quote(text: str) -> str:

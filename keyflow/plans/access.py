@@ -204,11 +204,20 @@ def access_check_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     if exists(spark, path):
         # a request's decision sits in its own day's partition, so only those days are read
         days = [r[0] for r in requests.select(_day(F.col("timestamp")).alias("d")).distinct().collect()]
-        done = spark.read.parquet(path).where(F.col("day").isin(days)).select("request_id")
+        done = _stored_decisions(spark, path).where(F.col("day").isin(days)).select("request_id")
         requests = requests.join(done, "request_id", "left_anti")
     decided = A.decide(requests, r.all_grants(), r.super_users()).select(*DECISION_COLS)
     decided.withColumn("day", _day(F.col("timestamp"))).write.mode("append").partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select(*DECISION_COLS)
+    return _stored_decisions(spark, path).select(*DECISION_COLS)
+
+
+def _stored_decisions(spark: SparkSession, path: str) -> DataFrame:
+    """The decisions table; empty if the first write died before it stored any."""
+    schema = (
+        "request_id long, timestamp timestamp, principal string, resource_type string, resource_name string, "
+        "operation string, allowed boolean, reason string, day date"
+    )
+    return spark.read.schema(schema).parquet(path)
 
 
 def decision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,3 +437,23 @@ def log_decision_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decided.where((F.col("logged") == "Allowed") != F.col("allowed")).select(
         "line_id", "at", "principal", "operation", "resource_type", "resource_name", "logged", "reason"
     )
+
+
+def access_outage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells in which a principal's access to a resource stayed denied."""
+    return L.denial_spells(authorizer_decisions(spark, tables_dir))
+
+
+# --- changing the rules -------------------------------------------------------
+
+
+def acl_to_role_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each ACL grant, the roles that could replace it without giving its principal new rights."""
+    r = Rules(spark, tables_dir)
+    return P.replacing_roles(A.materialize(r.acl().select(*G)), r.table("role_operations"))
+
+
+def revocation_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every ACL and role grant, the requests that would be denied if it alone were revoked."""
+    r = Rules(spark, tables_dir)
+    return P.revocation_impact(r.requests(), r.sourced(), r.member_grants(), r.super_users())

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.timebuckets import parse_interval_seconds
+from keyflow.operators import consumption as C
 from keyflow.operators import monitoring as M
 from keyflow.operators import records as R
 from keyflow.session import run_folder
 from keyflow.sources.tables import RECORD_COORDINATES, distinct_records, read_table, topic_records
-from keyflow.sources.topics import topic_sink
+from keyflow.sources.topics import ENVELOPE, repartitioned, topic_sink
 from keyflow.sources.versioned import publish
 
 
@@ -92,9 +93,10 @@ def console_ingest_job(spark: SparkSession, tables_dir: str, separator: str = ":
     done = spark.read.parquet(staged)
     publish(done.where(~F.col("_parsed")).select("line_id", F.lit("no_separator").alias("reason")), f"{out}/quarantine")
     records = done.where("_parsed").select(
-        "topic", F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "line_id"
+        "topic", F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
+        F.col("entered_at").alias("timestamp"), "line_id",
     )
-    topic_sink(records, f"{out}/topics", partitions)
+    topic_sink(records, f"{out}/topics", partitions, order="line_id")
     return done.where("_parsed").select("line_id", "topic", "key", "value")
 
 
@@ -122,3 +124,32 @@ def produce_rate_batch(spark: SparkSession, tables_dir: str, interval: str | flo
     """The windowed produce rates computed in batch over the whole table."""
     return M.produce_rate(_records(spark, tables_dir), parse_interval_seconds(interval))
 
+
+
+def topic_repartition_job(spark: SparkSession, tables_dir: str, partitions: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Rewrite all topics with another number of partitions; return where each record went.
+
+    The new topics stand in ``out_dir/topics`` as record envelopes, with the old
+    coordinates beside them.
+    """
+    path = f"{out_dir or run_folder(spark, 'topic_repartition_job')}/topics"
+    old = [F.col(c).alias(f"old_{c}") for c in ("partition", "offset")]
+    new = [F.col(f"new_{c}").alias(c) for c in ("partition", "offset")]
+    kept = [c for c in ENVELOPE.fieldNames() if c not in ("partition", "offset")]
+    moved = repartitioned(_records(spark, tables_dir), partitions).select(*kept, *old, *new)
+    moved.write.partitionBy("topic", "partition").parquet(path)
+    written = spark.read.schema(moved.schema).parquet(path)
+    return written.select(
+        "topic", F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"),
+        F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"), "key", "timestamp",
+    )
+
+
+def consume_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long records waited until each consumer group had read them, by topic and hour."""
+    return C.consume_delays(_records(spark, tables_dir), read_table(spark, tables_dir, "group_reads"))
+
+
+def consumer_lag_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer group lies behind the newest record of each partition it reads."""
+    return C.consumer_lag(_records(spark, tables_dir), read_table(spark, tables_dir, "group_reads"))

@@ -19,7 +19,7 @@ grants AS (
   FROM expanded GROUP BY ALL), rules AS (
   SELECT *, resource_type AS match_type, false AS any_topic FROM grants
   UNION ALL
-  SELECT *, 'Topic' AS match_type, true AS any_topic FROM grants WHERE resource_type = 'Cluster' AND operation = 'Create')
+  SELECT *, 'Topic' AS match_type, true AS any_topic FROM grants WHERE resource_type = 'Cluster' AND operation IN ('Create', 'All'))
 SELECT q.request_id,
        CASE WHEN su OR granted THEN true ELSE false END AS allowed,
        CASE WHEN su THEN 'super_user' WHEN granted THEN 'grant' ELSE 'no_grant' END AS reason

@@ -20,18 +20,17 @@ grants AS (
 g AS (SELECT DISTINCT scope, principal, resource_type, pattern, pattern_type, operation FROM grants),
 pairs AS (
   SELECT (c.scope, c.principal, c.resource_type, c.pattern, c.pattern_type, c.operation) AS ck,
-         (x.scope, x.principal, x.resource_type, x.pattern, x.pattern_type, x.operation) AS xk,
-         c.pattern = '*' AS c_any, x.pattern = '*' AS x_any
+         (x.scope, x.principal, x.resource_type, x.pattern, x.pattern_type, x.operation) AS xk
   FROM g c JOIN g x ON c.scope = x.scope AND c.principal = x.principal AND c.resource_type = x.resource_type
       AND (c.pattern = '*' OR (c.pattern_type = 'PREFIXED' AND starts_with(x.pattern, c.pattern))
            OR (c.pattern_type = 'LITERAL' AND x.pattern_type = 'LITERAL' AND c.pattern = x.pattern))
       AND (c.operation = x.operation OR c.operation = 'All'
            OR (x.operation = 'Describe' AND c.operation IN ('Read', 'Write', 'Delete', 'Alter')))
   WHERE (c.scope, c.principal, c.resource_type, c.pattern, c.pattern_type, c.operation)
-        <> (x.scope, x.principal, x.resource_type, x.pattern, x.pattern_type, x.operation)),
-dropped AS (
-  SELECT DISTINCT p.xk FROM pairs p
-  WHERE NOT EXISTS (SELECT 1 FROM pairs q WHERE q.ck = p.xk AND q.xk = p.ck) OR (NOT p.c_any, p.ck) < (NOT p.x_any, p.xk)),
+        <> (x.scope, x.principal, x.resource_type, x.pattern, x.pattern_type, x.operation)
+    AND (x.pattern <> '*' OR c.pattern = '*')
+    AND NOT (x.pattern = '*' AND x.pattern_type = 'LITERAL' AND c.operation = x.operation)),
+dropped AS (SELECT DISTINCT xk FROM pairs),
 counts AS (SELECT ck, count(*) AS covers FROM pairs GROUP BY ck)
 SELECT g.*, coalesce(c.covers, 0) AS covers
 FROM g LEFT JOIN counts c ON c.ck = (g.scope, g.principal, g.resource_type, g.pattern, g.pattern_type, g.operation)

@@ -15,6 +15,7 @@ from keyflow.functions.timebuckets import parse_interval_seconds
 from keyflow.plans.access import Rules
 from keyflow.session import run_folder
 from keyflow.sources.tables import stream_table
+from keyflow.streaming import console, folds
 from keyflow.streaming import jobs as J
 
 SOURCE_TOPIC = "source-topic"
@@ -38,6 +39,22 @@ def tag_reduce_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return J.read_keyed_table(spark, f"{work}/target-topic")
 
 
+def console_reduce_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Feed console lines into source-topic while it is tagged and reduced; return the table read back from target-topic."""
+    work = work_dir or run_folder(spark, "console_reduce_job")
+    lines = stream_table(spark, tables_dir, "console_lines").where(F.col("topic") == SOURCE_TOPIC)
+    console.console_reduce(lines, work)
+    return console.newest_values(console.read_topic(spark, f"{work}/topics", console.TARGET))
+
+
+def stream_fold_job(spark: SparkSession, tables_dir: str, fold: folds.Fold = folds.value_changes, schema: str = folds.CHANGES,
+                    work_dir: str | None = None) -> DataFrame:
+    """Fold each source-topic key's records with ``fold``: by default its value, since when it holds, and its changes."""
+    work = work_dir or run_folder(spark, "stream_fold_job")
+    J.await_job(folds.fold_topic(_source_stream(spark, tables_dir), f"{work}/states", f"{work}/checkpoint", fold, schema))
+    return folds.read_folds(spark, f"{work}/states", schema)
+
+
 def compact_table_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the compacted keyed tables of the changelog topics up to date."""
     work = work_dir or run_folder(spark, "compact_table_stream")

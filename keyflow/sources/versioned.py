@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, if it is missing, so that a stream can watch it before anything lands there."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder that this run wrote to ``target``, which must not exist yet."""
     fs, path = _fs(spark, target)

@@ -14,7 +14,8 @@ so a batch replayed after a crash finds either all of its rows or none.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,11 @@ from keyflow.operators.monitoring import client_id
 from keyflow.operators.sequence import gapless_sequence
 from keyflow.sources.tables import RECORD_COORDINATES
 from keyflow.sources.topics import assign_partitions
-from keyflow.sources.versioned import exists, move
+from keyflow.sources.versioned import exists, make_folder, move
 
 DEFAULT_DELAY = "1 day"
+# Trigger of a query that reads what another one writes.
+FOLLOW = {"processingTime": "0 seconds"}
 
 DECISION_SCHEMA = (
     "request_id long, timestamp timestamp, scope string, principal string, host string, "
@@ -54,15 +57,45 @@ def await_job(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _trigger(writer, trigger: dict | None):
+def run_together(feeding: StreamingQuery, following: StreamingQuery) -> None:
+    """Run two queries at once, of which the second reads what the first writes.
+
+    When the first ends, the second catches up and stops.  If either fails, the
+    other is stopped and the error is raised.
+    """
+    try:
+        while feeding.isActive and following.isActive:
+            feeding.awaitTermination(1)
+        for query in (feeding, following):
+            if query.exception() is not None:
+                raise query.exception()
+        following.processAllAvailable()
+    finally:
+        feeding.stop()
+        following.stop()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, so it need not fit into memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def triggered(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def _write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a micro-batch's output unless an earlier attempt already published it.
 
     Each attempt writes to a folder of its own, whose name readers skip, and
@@ -83,7 +116,7 @@ def _write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     move(spark, attempt, path)
 
 
-def _published(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def published(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Rows of all published batches; none if there are no files yet."""
     if not exists(spark, root):
         return spark.createDataFrame([], schema)
@@ -117,15 +150,15 @@ def upper_copy(source: DataFrame, target: str, checkpoint: str, partitions: int
         if exists(spark, target):
             lo, hi = rows.agg(F.min("source_offset"), F.max("source_offset")).first()
             if lo is not None:
-                seen = _published(spark, target, COPY_SCHEMA).where(
+                seen = published(spark, target, COPY_SCHEMA).where(
                     (F.col("batch") != batch_id) & F.col("source_offset").between(lo, hi)
                 ).select("source_partition", "source_offset")
                 rows = rows.join(seen, ["source_partition", "source_offset"], "left_anti")
         placed = assign_partitions(rows, partitions).sortWithinPartitions("source_offset")
-        _write_once(placed, _batch_path(target, batch_id), ["partition"])
+        write_once(placed, batch_path(target, batch_id), ["partition"])
 
     writer = source.writeStream.foreachBatch(copy).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 COPY_SCHEMA = (
@@ -134,7 +167,7 @@ COPY_SCHEMA = (
 
 
 def read_upper_copy(spark: SparkSession, target: str) -> DataFrame:
-    t = _published(spark, target, COPY_SCHEMA)
+    t = published(spark, target, COPY_SCHEMA)
     return t.select(
         utf8_text("key").alias("key"), utf8_text("value").alias("value"), "source_partition", "source_offset", "timestamp"
     )
@@ -145,7 +178,7 @@ def read_upper_copy(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _ledger_last_tag(spark: SparkSession, ledger: str, batch_id: int, first: int) -> int:
-    rows = _published(spark, ledger, "batch long, last_tag long").where(F.col("batch") < batch_id).agg(F.max("last_tag")).first()
+    rows = published(spark, ledger, "batch long, last_tag long").where(F.col("batch") < batch_id).agg(F.max("last_tag")).first()
     return first - 1 if rows[0] is None else int(rows[0])
 
 
@@ -166,7 +199,7 @@ def tag_batches(source: DataFrame, state_dir: str, checkpoint: str, first: int =
     ledger = f"{state_dir}/ledger"
 
     def tag(batch: DataFrame, batch_id: int) -> None:
-        if exists(spark, f"{_batch_path(ledger, batch_id)}/_SUCCESS"):
+        if exists(spark, f"{batch_path(ledger, batch_id)}/_SUCCESS"):
             return
         start = _ledger_last_tag(spark, ledger, batch_id, first) + 1
         slim = batch.select("partition", "offset", F.col("key").alias("key_bytes"), "value").dropDuplicates(
@@ -179,19 +212,19 @@ def tag_batches(source: DataFrame, state_dir: str, checkpoint: str, first: int =
                     (F.col("batch") != batch_id) & F.col("offset").between(lo, hi)
                 ).select("partition", "offset")
                 slim = slim.join(seen, ["partition", "offset"], "left_anti")
-        numbered = gapless_sequence(slim, "offset", ["offset", "partition"], first=start)
+        numbered = gapless_sequence(slim, ["offset", "partition"], first=start)
         payload = K.text_or_null_word(utf8_text("value"))
         rows = numbered.select("partition", "offset", "key_bytes", payload.alias("payload"), "seq")
-        out = _batch_path(tagged_root, batch_id)
-        _write_once(rows.sortWithinPartitions("offset"), out)
+        out = batch_path(tagged_root, batch_id)
+        write_once(rows.sortWithinPartitions("offset"), out)
         last = spark.read.schema(TAGGED_SCHEMA).parquet(out).agg(F.max("seq")).first()[0]
-        _write_once(
+        write_once(
             spark.createDataFrame([(int(last) if last is not None else start - 1,)], "last_tag long"),
-            _batch_path(ledger, batch_id),
+            batch_path(ledger, batch_id),
         )
 
     writer = source.writeStream.foreachBatch(tag).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 TAGGED_SCHEMA = "partition int, offset long, key_bytes binary, payload string, seq long, batch long"
@@ -220,18 +253,18 @@ def reduce_tagged(spark: SparkSession, state_dir: str, target: str, checkpoint:
             F.encode(K.render_value(F.col("payload"), F.col("n"), F.col("total")), "UTF-8").alias("value"),
             "payload", "n", "total", F.lit(batch_id).alias("update_batch"),
         )
-        _write_once(updates, _batch_path(target, batch_id))
+        write_once(updates, batch_path(target, batch_id))
 
     writer = (
         table.writeStream.queryName(query_name).outputMode("update").foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 def read_keyed_table(spark: SparkSession, target: str) -> DataFrame:
     """The keyed table from its published updates: each key's latest update."""
-    updates = _published(spark, target, "key binary, payload string, n long, total long")
+    updates = published(spark, target, "key binary, payload string, n long, total long")
     latest = updates.groupBy("key").agg(F.max_by(F.struct("payload", "n", "total"), F.col("n")).alias("u"))
     return latest.select(
         utf8_text("key").alias("key"),
@@ -241,11 +274,16 @@ def read_keyed_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def run_tag_reduce(source: DataFrame, work_dir: str, trigger: dict | None = None) -> None:
-    """One catch-up run of tag and reduce: state, ledger and checkpoints live in ``work_dir``."""
+    """Tag and reduce at the same time; state, ledger and checkpoints live in ``work_dir``.
+
+    By default this catches up with the source and ends; with a processing-time
+    trigger it goes on until the tagging query is stopped.
+    """
     spark = source.sparkSession
-    await_job(tag_batches(source, f"{work_dir}/state", f"{work_dir}/checkpoints/tag", trigger=trigger))
-    await_job(reduce_tagged(spark, f"{work_dir}/state", f"{work_dir}/target-topic", f"{work_dir}/checkpoints/reduce",
-                            trigger=trigger))
+    make_folder(spark, f"{work_dir}/state/tagged")
+    with state_on_disk(spark):
+        reduce = reduce_tagged(spark, f"{work_dir}/state", f"{work_dir}/target-topic", f"{work_dir}/checkpoints/reduce", trigger=FOLLOW)
+    run_together(tag_batches(source, f"{work_dir}/state", f"{work_dir}/checkpoints/tag", trigger=trigger), reduce)
 
 
 # ---------------------------------------------------------------------------
@@ -283,10 +321,10 @@ def compact_into(source: DataFrame, table: str, checkpoint: str, buckets: int =
         latest = merged.groupBy("bucket", "topic", "key").agg(
             F.max_by(F.struct("value", "offset", "partition"), F.struct("offset", "partition")).alias("r")
         ).select("bucket", "topic", "key", "r.value", "r.offset", "r.partition")
-        _write_once(latest, f"{table}/v={batch_id}", ["bucket"])
+        write_once(latest, f"{table}/v={batch_id}", ["bucket"])
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 def current_bucket_paths(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
@@ -339,19 +377,19 @@ def enforce_writes(requests: DataFrame, grants: Callable[[], DataFrame], super_u
             "request_id", "principal", "resource_name",
             F.when(F.col("allowed"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("route"),
         )
-        staged = _batch_path(f"{out_dir}/_staged", batch_id)
-        _write_once(decided, staged)
+        staged = batch_path(f"{out_dir}/_staged", batch_id)
+        write_once(decided, staged)
         done = batch.sparkSession.read.parquet(staged)
         for name in ("accepted", "rejected"):
-            _write_once(done.where(F.col("route") == name), _batch_path(f"{out_dir}/{name}", batch_id))
+            write_once(done.where(F.col("route") == name), batch_path(f"{out_dir}/{name}", batch_id))
 
     writer = writes.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 def read_routes(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = "request_id long, principal string, resource_name string, route string"
-    accepted, rejected = (_published(spark, f"{out_dir}/{n}", schema) for n in ("accepted", "rejected"))
+    accepted, rejected = (published(spark, f"{out_dir}/{n}", schema) for n in ("accepted", "rejected"))
     return accepted.unionByName(rejected)
 
 
@@ -371,19 +409,19 @@ def ingest_log(lines: DataFrame, table: str, checkpoint: str, trigger: dict | No
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         rows = L.parse_decisions(L.first_copies(batch)).where("is_decision").withColumn("day", _day(F.col("at")))
-        staged = _batch_path(f"{table}/_staged", batch_id)
-        _write_once(rows.drop("is_decision"), staged)
+        staged = batch_path(f"{table}/_staged", batch_id)
+        write_once(rows.drop("is_decision"), staged)
         fresh = spark.read.parquet(staged)
         if exists(spark, f"{table}/rows"):
             days = [r[0] for r in fresh.select("day").distinct().collect()]
-            seen = _published(spark, f"{table}/rows", LOG_SCHEMA).where(
+            seen = published(spark, f"{table}/rows", LOG_SCHEMA).where(
                 (F.col("batch") != batch_id) & F.col("day").isin(days)
             ).groupBy("broker", "line").agg(F.min("line_id").alias("seen_id"))
             fresh = fresh.join(seen, ["broker", "line"], "left").where("seen_id is null or line_id < seen_id").drop("seen_id")
-        _write_once(fresh, f"{table}/rows/batch={batch_id}", ["day"])
+        write_once(fresh, f"{table}/rows/batch={batch_id}", ["day"])
 
     writer = lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 LOG_FIELDS = [
@@ -398,7 +436,7 @@ LOG_SCHEMA = (
 
 
 def read_ingested_log(spark: SparkSession, table: str) -> DataFrame:
-    rows = _published(spark, f"{table}/rows", LOG_SCHEMA)
+    rows = published(spark, f"{table}/rows", LOG_SCHEMA)
     first = rows.groupBy("broker", "line").agg(F.min_by(F.struct(*LOG_FIELDS), "line_id").alias("first"))
     return first.select("first.*")
 
@@ -419,7 +457,7 @@ def produce_rate_windows(records: DataFrame, target: str, checkpoint: str, inter
         "client", "topic", "partition", "records", "bytes",
     )
     writer = out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 def decide_stream(requests: DataFrame, grants: Callable[[], DataFrame], super_users: Callable[[], DataFrame],
@@ -427,10 +465,10 @@ def decide_stream(requests: DataFrame, grants: Callable[[], DataFrame], super_us
     """Decide each micro-batch of requests and append the decisions under the batch id."""
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        _write_once(A.decide(batch, grants(), super_users()), _batch_path(out_dir, batch_id))
+        write_once(A.decide(batch, grants(), super_users()), batch_path(out_dir, batch_id))
 
     writer = requests.writeStream.foreachBatch(decide).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 def denial_alerts(decisions: DataFrame, target: str, checkpoint: str, threshold: int = 5,
@@ -458,4 +496,4 @@ def denial_alerts(decisions: DataFrame, target: str, checkpoint: str, threshold:
         "denied", "resources", "first_at", "last_at",
     )
     writer = out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, trigger).start()
+    return triggered(writer, trigger).start()
