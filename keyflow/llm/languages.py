@@ -21,8 +21,8 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 # Texts are read in pieces of this many characters, so memory does not grow with their length.
 PIECE = 500_000
-# Cells of the largest table of texts by trigrams, and trigrams whose vectors are added up at once without one.
-TABLE, AT_ONCE = 1 << 24, 1 << 14
+# Cells of the largest table of texts by trigrams, and how many trigram vectors are held at once.
+TABLE, AT_ONCE = 1 << 22, 1 << 12
 
 
 @cache
@@ -42,7 +42,7 @@ def letter_vectors(codes: np.ndarray) -> np.ndarray:
 
 def numbered(values: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and the place of each value among them."""
-    if below > 1 << 23:
+    if below > 1 << 21:
         return np.unique(values, return_inverse=True)
     held = np.bincount(values, minlength=below) > 0
     return np.flatnonzero(held), (np.cumsum(held) - 1)[values]
@@ -93,9 +93,10 @@ def profiles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         def bound(kinds: np.ndarray) -> np.ndarray:
             return rolled[0][kinds // (n * n)] * rolled[1][kinds // n % n] * vectors[kinds % n]
 
-        if max(len(held), DIMENSIONS) * len(kinds) <= TABLE:
-            seen = np.bincount(owner * len(kinds) + kind, minlength=len(held) * len(kinds)).reshape(len(held), -1)
-            np.add.at(total, rows, seen.astype(np.float32) @ bound(kinds))
+        if len(held) * len(kinds) <= TABLE:
+            seen = np.bincount(owner * len(kinds) + kind, minlength=len(held) * len(kinds)).reshape(len(held), -1).astype(np.float32)
+            for at in range(0, len(kinds), AT_ONCE):
+                np.add.at(total, rows, seen[:, at : at + AT_ONCE] @ bound(kinds[at : at + AT_ONCE]))
             continue
         # Scripts with many letters have too many trigrams for a table.
         for at in range(0, len(owner), AT_ONCE):
