@@ -45,6 +45,8 @@ BLANKS = bytes.maketrans(SEPARATORS + b"\t", b"\n" * len(SEPARATORS) + b" ")
 
 INDEX = "shard long, lang string, words array<string>, ids array<long>, counts array<long>, bwt binary"
 PARTS = 256
+# A pair of words in a shard is named by the shard's number and, in the last bits, its own.
+PAIR_BITS, SHARD_BITS = 26, 16
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
@@ -128,7 +130,7 @@ class Phrases:
 
 def shard_indexes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Index the texts of a task by language, the longest first whenever SHARD_WORDS words have come together."""
-    shards = count(TaskContext.get().partitionId() << 32)
+    shards = count(TaskContext.get().partitionId() << SHARD_BITS)
     texts: dict[str, ShardText] = defaultdict(ShardText)
     held = 0
     for batch in batches:
@@ -150,20 +152,21 @@ def shard_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard, ids, bwt in zip(batch["shard"], batch["ids"], batch["bwt"]):
             phrases = Phrases(np.frombuffer(bwt, np.int32))
             phrases.extend()
-            pairs = phrases.rows(ids).assign(shard=shard)
+            pairs = phrases.rows(ids)
+            pairs["place"] = (shard << PAIR_BITS) + np.arange(len(pairs))
             yield from (pairs[at : at + ROWS] for at in range(0, len(pairs), ROWS))
 
 
 def longer_phrases(index: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
-    """The phrases of three words or more in a shard that are made of these pairs."""
+    """The phrases of three words or more in a shard that are made of its frequent pairs, given by number."""
     if index.empty or pairs.empty:
         return pd.DataFrame(columns=[*WORDS, "n"])
     ids = np.asarray(index["ids"][0])
     phrases = Phrases(np.frombuffer(index["bwt"][0], np.int32))
     phrases.extend()
-    order = np.argsort(ids)
-    first, second = (order[np.searchsorted(ids, pairs[w], sorter=order)] + 1 for w in WORDS[:2])
-    phrases.keep(np.isin(phrases.words @ [len(ids) + 1, 1], first * (len(ids) + 1) + second))
+    frequent = np.zeros(len(phrases.counts), bool)
+    frequent[pairs["pair"]] = True
+    phrases.keep(frequent)
     found = []
     for _ in range(LONGEST - 2):
         phrases.extend()
@@ -198,14 +201,16 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame,
     words = stored(words, "phrase-words")
     pairs = (
         index.select("shard", "ids", "bwt")
-        .mapInPandas(shard_pairs, "w1 long, w2 long, n long, shard long")
+        .mapInPandas(shard_pairs, "w1 long, w2 long, n long, place long")
         .groupBy("w1", "w2")
-        .agg(F.sum("n").alias("f"), F.collect_list("shard").alias("shards"))
+        .agg(F.sum("n").alias("f"), F.collect_list("place").alias("places"))
         .where(F.col("f") >= least)
     )
     pairs = stored(pairs, "phrase-pairs")
     # Each shard gets back those of its pairs that are frequent.
-    in_shards = pairs.select(F.explode("shards").alias("shard"), "w1", "w2").groupBy("shard")
+    places = pairs.select(F.explode("places").alias("place"))
+    pair = F.col("place").bitwiseAND((1 << PAIR_BITS) - 1).cast("int").alias("pair")
+    in_shards = places.select(F.shiftright("place", PAIR_BITS).alias("shard"), pair).groupBy("shard")
     longer = (
         index.select("shard", "ids", "bwt").groupBy("shard").cogroup(in_shards)
         .applyInPandas(longer_phrases, ", ".join(f"{w} long" for w in WORDS) + ", n long")
