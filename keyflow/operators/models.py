@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.access import GRANT_COLS, bounded_broadcast, materialize
@@ -72,42 +72,58 @@ def anomaly_scores(requests: DataFrame, training: DataFrame | None = None, alpha
     )
 
 
-def mine_roles(assignments: DataFrame, min_members: int = 2) -> DataFrame:
-    """Candidate roles: groups of permissions held by exactly the same principals.
+def mine_roles(grants: DataFrame, roles: int = 10, min_members: int = 2) -> DataFrame:
+    """A few roles that together reproduce most grants, and whom to bind to them.
 
-    ``assignments`` holds ``(principal, <permission columns>)``.  Each
-    permission's holder set is summarised by a signature (holder count and
-    two independent hash sums), computed with an ordinary aggregate so no
-    holder list is ever collected.  Permissions with equal signatures form a
-    role; a role with ``m`` members and ``p`` permissions stands for
-    ``m*p`` assignments.  Roles are ranked by that coverage, with the
-    running share of all assignments they explain.
+    ``grants`` has the columns ``GRANT_COLS``.  A role is a set of operations
+    on one resource type; a binding gives it to a principal for one pattern.
+    Roles may overlap.  Each is chosen to reproduce the most grants that no
+    earlier role gives, and is bound only where all its operations are held
+    already, so no binding adds a right.
+
+    Returns one row per binding: ``role`` (1 for the first chosen),
+    ``resource_type``, ``operations``, the binding's ``scope``, ``principal``,
+    ``pattern`` and ``pattern_type``, and of the role ``members`` (bindings),
+    ``new_grants`` and ``share`` (of all grants, reproduced by the roles so
+    far).  Roles with fewer than ``min_members`` bindings are left out.
+
+    Only sets of operations are compared with each other.  There are few, as
+    resource types have about a dozen operations, however many grants exist.
     """
-    perm_cols = [c for c in assignments.columns if c != "principal"]
-    a = assignments.select("principal", *perm_cols).distinct()
-    mask = F.lit(0xFFFFFFFF)
-    sig = a.groupBy(*perm_cols).agg(
-        F.count(F.lit(1)).alias("members"),
-        F.sum(F.xxhash64("principal").bitwiseAND(mask)).alias("_h1"),
-        F.sum(F.hash("principal").cast("long").bitwiseAND(mask)).alias("_h2"),
+    target = [c for c in GRANT_COLS if c != "operation"]
+    held = materialize(grants.groupBy(*target).agg(F.sort_array(F.collect_set("operation")).alias("held")))
+    sets = held.groupBy("resource_type", "held").agg(F.count("*").alias("bindings"))
+    shared = F.array_intersect("held", "other").alias("operations")
+    candidates = sets.join(sets.select("resource_type", F.col("held").alias("other")), "resource_type").select("resource_type", shared)
+    fits = materialize(
+        candidates.where(F.size("operations") > 0).distinct().join(sets, "resource_type")
+        .where(F.size(F.array_except("operations", "held")) == 0)
+    )
+    total = held.agg(F.sum(F.size("held"))).first()[0]
+    chosen, reproduced = [], 0
+    while len(chosen) < roles:
+        none = F.array().cast("array<string>")
+        given = [none]
+        for _, kind, operations, *_ in chosen:
+            role = F.array(*[F.lit(o) for o in operations])
+            bound = (F.col("resource_type") == kind) & (F.size(F.array_except(role, "held")) == 0)
+            given.append(F.when(bound, role).otherwise(none))
+        gain = F.sum(F.col("bindings") * F.size(F.array_except("operations", F.concat(*given)))).alias("gain")
+        best = (
+            fits.groupBy("resource_type", "operations").agg(gain, F.sum("bindings").alias("members"))
+            .where((F.col("members") >= min_members) & (F.col("gain") > 0))
+            .orderBy(F.desc("gain"), F.size("operations"), "resource_type", "operations").first()
+        )
+        if best is None:
+            break
+        reproduced += best.gain
+        chosen.append((len(chosen) + 1, best.resource_type, best.operations, best.members, best.gain, reproduced / total))
+    found = grants.sparkSession.createDataFrame(
+        chosen, "role int, resource_type string, operations array<string>, members long, new_grants long, share double"
     )
-    roles = sig.groupBy("members", "_h1", "_h2").agg(
-        F.count(F.lit(1)).alias("permissions"),
-        F.min(F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in perm_cols])).alias("example_permission"),
-    ).where(F.col("members") >= min_members)
-    total = a.count()
-    ranked = roles.select(
-        F.concat(F.lit("role-"), F.lower(F.hex(F.xxhash64("members", "_h1", "_h2")))).alias("role_id"),
-        "members", "permissions", (F.col("members") * F.col("permissions")).alias("assignments"), "example_permission",
+    return found.join(held, "resource_type").where(F.size(F.array_except("operations", "held")) == 0).select(
+        "role", "resource_type", "operations", *[c for c in target if c != "resource_type"], "members", "new_grants", "share"
     )
-    w = Window.orderBy(F.col("assignments").desc(), F.col("role_id")).rowsBetween(Window.unboundedPreceding, 0)
-    return ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.col("assignments").desc(), F.col("role_id")))) \
-        .withColumn("share", F.col("assignments") / F.lit(float(max(total, 1)))) \
-        .withColumn("cumulative_share", F.sum("assignments").over(w) / F.lit(float(max(total, 1))))
-
-
-def permission_columns() -> list[str]:
-    return [c for c in GRANT_COLS if c != "principal"]
 
 
-__all__ = ["anomaly_scores", "mine_roles", "permission_columns"]
+__all__ = ["anomaly_scores", "mine_roles"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.timebuckets import hour_of
+from keyflow.functions.timebuckets import day_of, hour_of
 from keyflow.operators import access as A
 from keyflow.operators import logs as L
 from keyflow.operators import privilege as P
@@ -184,11 +184,6 @@ def acl_authorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.decide(r.requests(), r.acl(), r.super_users()).select("request_id", "allowed", "reason")
 
 
-def _day(ts) -> F.Column:
-    """UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 DECISION_COLS = ["request_id", "timestamp", "principal", "resource_type", "resource_name", "operation", "allowed", "reason"]
 
 
@@ -203,11 +198,11 @@ def access_check_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     requests = r.requests()
     if exists(spark, path):
         # a request's decision sits in its own day's partition, so only those days are read
-        days = [r[0] for r in requests.select(_day(F.col("timestamp")).alias("d")).distinct().collect()]
+        days = [r[0] for r in requests.select(day_of(F.col("timestamp")).alias("d")).distinct().collect()]
         done = _stored_decisions(spark, path).where(F.col("day").isin(days)).select("request_id")
         requests = requests.join(done, "request_id", "left_anti")
     decided = A.decide(requests, r.all_grants(), r.super_users()).select(*DECISION_COLS)
-    decided.withColumn("day", _day(F.col("timestamp"))).write.mode("append").partitionBy("day").parquet(path)
+    decided.withColumn("day", day_of(F.col("timestamp"))).write.mode("append").partitionBy("day").parquet(path)
     return _stored_decisions(spark, path).select(*DECISION_COLS)
 
 

@@ -42,7 +42,7 @@ def access_anomaly_model(spark: SparkSession, tables_dir: str, training_before:
     return Mo.anomaly_scores(requests, training)
 
 
-def role_mining(spark: SparkSession, tables_dir: str, min_members: int = 2) -> DataFrame:
-    """Candidate shared roles mined from user principals' effective grants."""
-    eff = effective_permissions(spark, tables_dir).where(F.col("principal").startswith("User:"))
-    return Mo.mine_roles(eff.select("principal", *Mo.permission_columns()), min_members)
+def role_mining(spark: SparkSession, tables_dir: str, roles: int = 10, min_members: int = 2) -> DataFrame:
+    """A few shared roles, with their bindings, that reproduce most of the principals' effective grants."""
+    held = effective_permissions(spark, tables_dir).where(F.col("principal").startswith("User:"))
+    return Mo.mine_roles(held.select(*A.GRANT_COLS), roles, min_members)

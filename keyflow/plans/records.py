@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.timebuckets import parse_interval_seconds
 from keyflow.operators import consumption as C
+from keyflow.operators import growth
 from keyflow.operators import monitoring as M
 from keyflow.operators import records as R
 from keyflow.session import run_folder
 from keyflow.sources.tables import RECORD_COORDINATES, distinct_records, read_table, topic_records
 from keyflow.sources.topics import ENVELOPE, repartitioned, topic_sink
-from keyflow.sources.versioned import publish
+from keyflow.sources.versioned import complete_versions, publish
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,3 +155,23 @@ def consume_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumer_lag_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each consumer group lies behind the newest record of each partition it reads."""
     return C.consumer_lag(_records(spark, tables_dir), read_table(spark, tables_dir, "group_reads"))
+
+
+def topic_growth_job(spark: SparkSession, tables_dir: str, since: dt.date | None = None, until: dt.date | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Summarise new days of all topics, store the summaries, and return how the topics have grown.
+
+    ``since`` and ``until`` (exclusive) bound the days to summarise.  Without
+    ``since``, these are the days after the last one stored, so a daily run
+    reads only its own records; leave out a day still in progress with
+    ``until``.  Pass an earlier ``since`` to count records that came late: the
+    newest summary of a day replaces the older ones.
+    """
+    store = f"{out_dir or run_folder(spark, 'topic_growth_job')}/summaries"
+    stored = growth.read_summaries(spark, complete_versions(spark, store))
+    last = stored.agg(F.max("day").alias("day"), F.max("run").alias("run")).first()
+    if since is None and last.day is not None:
+        since = last.day + dt.timedelta(days=1)
+    summaries = growth.daily_summaries(growth.within_days(_records(spark, tables_dir), since, until))
+    publish(summaries.withColumn("run", F.lit((last.run or 0) + 1).cast("long")), store)
+    return growth.growth_by_day(growth.read_summaries(spark, complete_versions(spark, store)))

@@ -50,11 +50,11 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     return version
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest committed version folder of a table, or ``None``."""
+def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """All committed version folders of a table, oldest first."""
     fs, hpath = _fs(spark, table_dir)
     if not fs.exists(hpath):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
     versions = []
     for status in fs.listStatus(hpath):
@@ -62,4 +62,9 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
         name = p.getName()
         if status.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
             versions.append((name, p.toString()))
-    return max(versions)[1] if versions else None
+    return [path for _, path in sorted(versions)]
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest committed version folder of a table, or ``None``."""
+    return next(reversed(complete_versions(spark, table_dir)), None)
