@@ -40,6 +40,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise RuntimeError(f"{target} can't be published: it exists or can't be written")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
+def folder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes in each folder right below ``path``; none if it is missing."""
+    fs, hpath = _fs(spark, path)
+    below = [status.getPath() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return {folder.getName(): fs.getContentSummary(folder).getLength() for folder in below}
+
+
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table and return the version folder."""
     version = f"{table_dir.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

@@ -30,7 +30,7 @@ from keyflow.operators.monitoring import client_id
 from keyflow.operators.sequence import gapless_sequence
 from keyflow.sources.tables import RECORD_COORDINATES
 from keyflow.sources.topics import assign_partitions
-from keyflow.sources.versioned import exists, make_folder, move
+from keyflow.sources.versioned import exists, folder_sizes, make_folder, move, remove
 
 DEFAULT_DELAY = "1 day"
 # Trigger of a query that reads what another one writes.
@@ -290,73 +290,70 @@ def run_tag_reduce(source: DataFrame, work_dir: str, trigger: dict | None = None
 # Compacted keyed tables
 
 
-def compact_into(source: DataFrame, table: str, checkpoint: str, buckets: int = 64,
+CHANGE_SCHEMA = "topic string, key binary, value binary, offset long, partition int, batch long"
+
+
+def compact_into(source: DataFrame, table: str, checkpoint: str, share: float = 0.25,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Merge each changelog micro-batch into compacted keyed tables.
-
-    The table keeps, per (topic, key), the record with the highest
-    (offset, partition), tombstones included, so an older record arriving
-    later never overwrites a newer one.  It is split into hash buckets of
-    the key; a batch rewrites only the buckets it touches, as a new version
-    ``v=<batch>`` next to the old ones, so a replayed batch finds its version
-    already committed.  Readers take each bucket's newest version.
+    """Keep compacted keyed tables up to date with their changelog.
+
+    A micro-batch appends its newest record of each (topic, key) under
+    ``changes``, so a small batch costs a small write.  Once the changes weigh
+    more than ``share`` of the merged table, both are merged into a new one
+    under ``merged``; readers combine the newest merged table with later changes.
+    Records with the highest (offset, partition) win, tombstones included, so
+    an older record that comes later never returns.
+
+    What two merges have replaced is removed, if this run wrote it.  What
+    earlier runs wrote stays.
     """
     spark = source.sparkSession
+    written: list[tuple[int, str]] = []
+
+    def store(rows: DataFrame, part: str, batch_id: int) -> None:
+        path = batch_path(f"{table}/{part}", batch_id)
+        if not exists(spark, path):
+            written.append((batch_id, path))
+        write_once(rows, path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "topic", "key", "value", "offset", "partition",
-            F.pmod(F.xxhash64("topic", "key"), F.lit(buckets)).cast("int").alias("bucket"),
-        )
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
+        store(newest_changes(batch), "changes", batch_id)
+        merged = batch_sizes(spark, f"{table}/merged")
+        last = max(merged, default=-1)
+        later = [size for of, size in batch_sizes(spark, f"{table}/changes").items() if of > last]
+        if len(later) < 2 or sum(later) <= share * merged.get(last, 0):
             return
-        current = current_bucket_paths(spark, table, before=batch_id)
-        paths = [p for b, p in current.items() if b in touched]
-        merged = rows
-        if paths:
-            old = spark.read.parquet(*paths).select("topic", "key", "value", "offset", "partition")
-            old = old.withColumn("bucket", F.pmod(F.xxhash64("topic", "key"), F.lit(buckets)).cast("int"))
-            merged = rows.unionByName(old)
-        latest = merged.groupBy("bucket", "topic", "key").agg(
-            F.max_by(F.struct("value", "offset", "partition"), F.struct("offset", "partition")).alias("r")
-        ).select("bucket", "topic", "key", "r.value", "r.offset", "r.partition")
-        write_once(latest, f"{table}/v={batch_id}", ["bucket"])
+        store(newest_changes(compacted_layers(spark, table)), "merged", batch_id)
+        for replaced in [w for w in written if w[0] < last]:
+            remove(spark, replaced[1])
+            written.remove(replaced)
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return triggered(writer, trigger).start()
 
 
-def current_bucket_paths(spark: SparkSession, table: str, before: int | None = None) -> dict[int, str]:
-    """Newest committed version folder of every bucket (versions below ``before`` only)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return {}
-    best: dict[int, tuple[int, str]] = {}
-    for vs in fs.listStatus(root):
-        name = vs.getPath().getName()
-        if not name.startswith("v=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(vs.getPath(), "_SUCCESS")):
-            continue
-        version = int(name[2:])
-        if before is not None and version >= before:
-            continue
-        for bs in fs.listStatus(vs.getPath()):
-            bname = bs.getPath().getName()
-            if bs.isDirectory() and bname.startswith("bucket="):
-                b = int(bname.split("=", 1)[1])
-                if b not in best or best[b][0] < version:
-                    best[b] = (version, bs.getPath().toString())
-    return {b: p for b, (_, p) in best.items()}
+def newest_changes(rows: DataFrame) -> DataFrame:
+    """The record of each (topic, key) with the highest offset, then partition."""
+    newest = F.max_by(F.struct("value", "offset", "partition"), F.struct("offset", "partition")).alias("newest")
+    return rows.groupBy("topic", "key").agg(newest).select("topic", "key", "newest.*")
+
+
+def batch_sizes(spark: SparkSession, root: str) -> dict[int, int]:
+    """Bytes of each published batch."""
+    return {int(name.removeprefix("batch=")): size for name, size in folder_sizes(spark, root).items() if name.startswith("batch=")}
+
+
+def compacted_layers(spark: SparkSession, table: str) -> DataFrame:
+    """The newest merged table and the changes after it."""
+    last = max(batch_sizes(spark, f"{table}/merged"), default=-1)
+    merged = published(spark, f"{table}/merged", CHANGE_SCHEMA).where(F.col("batch") == last)
+    return merged.unionByName(published(spark, f"{table}/changes", CHANGE_SCHEMA).where(F.col("batch") > last))
 
 
 def read_compacted(spark: SparkSession, table: str) -> DataFrame:
-    paths = list(current_bucket_paths(spark, table).values())
-    if not paths:
-        return spark.createDataFrame([], "topic string, key binary, value string")
-    t = spark.read.parquet(*paths)
-    return t.where(F.col("value").isNotNull()).select("topic", "key", utf8_text("value").alias("value"))
+    """The live keys of the compacted tables with their values as text."""
+    newest = newest_changes(compacted_layers(spark, table)).where(F.col("value").isNotNull())
+    return newest.select("topic", "key", utf8_text("value").alias("value"))
 
 
 # ---------------------------------------------------------------------------

@@ -54,7 +54,7 @@ def test_compaction_keeps_newer_values_across_batches(spark, tmp_dir):
     def land(rows):
         spark.createDataFrame([(t, p, o, bytearray(k), bytearray(v) if v else None) for t, p, o, k, v in rows], schema) \
             .write.mode("append").parquet(landing)
-        J.await_job(J.compact_into(spark.readStream.schema(schema).parquet(landing), f"{tmp_dir}/t", f"{tmp_dir}/c", buckets=4))
+        J.await_job(J.compact_into(spark.readStream.schema(schema).parquet(landing), f"{tmp_dir}/t", f"{tmp_dir}/c"))
 
     land([("t", 0, 5, b"a", b"new"), ("t", 0, 6, b"b", b"x")])
     land([("t", 0, 1, b"a", b"old"), ("t", 0, 7, b"b", None)])
@@ -62,6 +62,19 @@ def test_compaction_keeps_newer_values_across_batches(spark, tmp_dir):
     assert got == {b"a": "new"}
 
 
+def test_compaction_rewrites_the_table_now_and_then_and_clears_old_layers(spark, small_tables, tmp_dir):
+    log = read_table(spark, small_tables, "store_changelog").select("topic", "partition", "offset", "key", "value")
+    landing, table = f"{tmp_dir}/in", f"{tmp_dir}/t"
+    log.where("offset % 10 < 8").coalesce(1).write.parquet(landing)
+    for part in ("offset % 10 = 8", "offset % 200 = 9", "offset % 200 = 19", "offset % 10 < 5", "offset % 10 = 9"):
+        log.where(part).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    J.await_job(J.compact_into(stream, table, f"{tmp_dir}/c"))
+    merged, changes = (sorted(J.batch_sizes(spark, f"{table}/{part}")) for part in ("merged", "changes"))
+    assert len(merged) == 2 and changes[0] == merged[0] > 0
+    assert same(J.read_compacted(spark, table), keyed.changelog_compact(spark, small_tables).select("topic", "key", "value"))
+
+
 def test_enforce_routes_match_decisions(spark, small_tables):
     routes = streams.stream_enforce(spark, small_tables)
     decided = access.acl_authorize(spark, small_tables)
@@ -132,7 +145,7 @@ def test_jobs_restart_after_a_crash_in_the_first_batch(spark, small_tables, tmp_
     jobs = {
         "target-topic": (streams.upper_copy_job, "copy"), "state/tagged": (streams.tag_reduce_job, "reduce"),
         "routes/accepted": (streams.stream_enforce, "enforce"), "decisions/rows": (streams.stream_log_ingest, "log"),
-        "tables": (streams.compact_table_stream, "compact"),
+        "tables/changes": (streams.compact_table_stream, "compact"),
     }
     for folder, (job, name) in jobs.items():
         leave_dead_attempt(f"{tmp_dir}/{name}/{folder}", rows)
