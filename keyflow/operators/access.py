@@ -136,6 +136,22 @@ def acl_grants(decls: DataFrame, with_history: bool = False) -> DataFrame:
     return expand_declarations(validate_declarations(decls)).groupBy(*GRANT_COLS).agg(*aggs)
 
 
+def grant_changes(decls: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Grants with more accepted declarations at ``end`` than at ``start``.
+
+    ``before`` and ``after`` count them; ``change`` is ``added`` for a new
+    grant, else ``repeated``, as declarations are never withdrawn.
+    """
+    known = F.col("declared_at") <= start
+    changed_at = F.when(~known, F.col("declared_at"))
+    counted = expand_declarations(validate_declarations(decls.where(F.col("declared_at") <= end))).groupBy(*GRANT_COLS).agg(
+        F.count_distinct(F.when(known, F.col("decl_id"))).alias("before"), F.count_distinct("decl_id").alias("after"),
+        F.min(changed_at).alias("first_change"), F.max(changed_at).alias("last_change"),
+    )
+    change = F.when(F.col("before") == 0, "added").otherwise("repeated").alias("change")
+    return counted.where("after > before").select(*GRANT_COLS, "before", "after", change, "first_change", "last_change")
+
+
 def rejected_declarations(decls: DataFrame) -> DataFrame:
     return validate_declarations(decls).where(F.col("reason").isNotNull()).select("decl_id", "reason")
 

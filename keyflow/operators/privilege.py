@@ -60,6 +60,26 @@ ROLE_RECIPES = [
 ]
 
 
+# What apps do when they start: (app kind, what the request is on, resource type, operation, fixed name, suffix of the name).
+START_UP_RECIPES = [
+    ("stream", "sources", "Topic", "Read", None, ""),
+    ("stream", "sinks", "Topic", "Write", None, ""),
+    ("stream", "app_id", "Topic", "Create", None, "-foo-changelog"),
+    ("stream", "app_id", "Topic", "Read", None, "-foo-changelog"),
+    ("stream", "app_id", "Topic", "Write", None, "-foo-changelog"),
+    ("stream", "app_id", "Group", "Read", None, ""),
+    ("producer", "sinks", "Topic", "Write", None, ""),
+    ("producer", "side_topics", "Topic", "Write", None, ""),
+    ("producer", "side_topics", "Topic", "Describe", None, ""),
+    ("producer", "fixed", "Cluster", "Create", "kafka-cluster", ""),
+    ("reporter", "side_topics", "Topic", "Write", None, ""),
+    ("reporter", "side_topics", "Topic", "Describe", None, ""),
+    ("reporter", "fixed", "Cluster", "Create", "kafka-cluster", ""),
+    ("consumer", "sources", "Topic", "Read", None, ""),
+    ("consumer", "consumer_groups", "Group", "Read", None, ""),
+]
+
+
 def _app_items(apps: DataFrame) -> DataFrame:
     """One row per (app, what, name): each listed topic or group, the app id, and one fixed row."""
     item = "struct<what:string,name:string>"
@@ -260,3 +280,36 @@ def topic_access(topics: DataFrame, grants: DataFrame) -> DataFrame:
     return ok.groupBy("topic", "principal", F.col("want").alias("operation")).agg(
         F.count_distinct(*GRANT_COLS).alias("grants")
     )
+
+
+def start_up_requests(apps: DataFrame) -> DataFrame:
+    """The distinct requests that each app makes when it starts, as ``app_id`` and ``REQUEST_TUPLE``."""
+    recipes = apps.sparkSession.createDataFrame(
+        START_UP_RECIPES, "kind string, what string, resource_type string, operation string, fixed string, suffix string"
+    )
+    name = F.coalesce("fixed", F.concat("name", "suffix")).alias("resource_name")
+    made = _app_items(apps).join(recipes, ["kind", "what"]).select("app_id", "scope", "principal", "resource_type", name, "operation")
+    return made.where("resource_name is not null").select("app_id", *REQUEST_TUPLE).distinct()
+
+
+def readiness(apps: DataFrame, decided: DataFrame) -> DataFrame:
+    """Whether each app may do all that it does at its start, given the decisions on ``start_up_requests``.
+
+    Apps of kinds without such requests are left out; an app that asks for nothing is ready.
+    """
+    request = F.concat("operation", F.lit(" "), "resource_type", F.lit(":"), "resource_name")
+    found = decided.groupBy("app_id").agg(
+        F.count("*").alias("requests"), F.count_if(~F.col("allowed")).alias("denied"),
+        F.array_sort(F.collect_list(F.when(~F.col("allowed"), request))).alias("missing"),
+    )
+    known = apps.where(F.col("kind").isin({kind for kind, *_ in START_UP_RECIPES})).select("app_id", "principal")
+    none = F.array().cast("array<string>")
+    return known.join(found, "app_id", "left").na.fill(0, ["requests", "denied"]).select(
+        "app_id", "principal", "requests", "denied", (F.col("denied") == 0).alias("ready"), F.coalesce("missing", none).alias("missing")
+    )
+
+
+def locked_down(apps: DataFrame) -> DataFrame:
+    """Principals whose apps are all of kinds with known minimum grants."""
+    known = F.col("kind").isin({kind for kind, *_ in ACL_RECIPES})
+    return apps.groupBy("principal").agg(F.every(known).alias("known")).where("known").select("principal")

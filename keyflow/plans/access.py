@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.timebuckets import day_of, hour_of
+from keyflow.functions.timebuckets import day_of, hour_of, utc_instant
 from keyflow.operators import access as A
 from keyflow.operators import logs as L
 from keyflow.operators import privilege as P
@@ -452,3 +452,30 @@ def revocation_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every ACL and role grant, the requests that would be denied if it alone were revoked."""
     r = Rules(spark, tables_dir)
     return P.revocation_impact(r.requests(), r.sourced(), r.member_grants(), r.super_users())
+
+
+def app_readiness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each app, whether the rules in force allow all that it does at its start, and what they deny."""
+    r = Rules(spark, tables_dir)
+    apps = r.table("apps")
+    return P.readiness(apps, A.decide(P.start_up_requests(apps), r.all_grants(), r.super_users()))
+
+
+def lockdown_rehearsal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that work today and would be denied if every app held only its minimum grants.
+
+    Principals with an app of any other kind keep what they hold.  Decisions
+    depend on who asks for what, so equal requests are counted first and decided once.
+    """
+    r = Rules(spark, tables_dir)
+    apps = r.table("apps")
+    asked = r.requests().join(P.locked_down(apps), "principal", "left_semi").groupBy(*A.REQUEST_TUPLE).agg(
+        F.count("*").alias("requests"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
+    )
+    works = A.decide(asked, r.all_grants(), r.super_users()).where("reason = 'grant'").select(*asked.columns)
+    return A.decide(works, P.minimum_acls(spark, apps), r.super_users()).where(~F.col("allowed")).select(*asked.columns)
+
+
+def grant_drift(spark: SparkSession, tables_dir: str, start: str = "2026-06-01 00:00:00", end: str = "2026-06-08 00:00:00") -> DataFrame:
+    """ACL grants that were declared, for the first time or again, after ``start`` and up to ``end`` (UTC)."""
+    return A.grant_changes(read_table(spark, tables_dir, "acl_declarations"), utc_instant(start), utc_instant(end))
