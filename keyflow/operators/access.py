@@ -486,7 +486,9 @@ def cover_pairs(coverers: DataFrame, covered: DataFrame) -> DataFrame:
     """All pairs where a coverer grant covers a covered grant.
 
     Both sides hold :data:`GRANT_COLS`; the result has them prefixed ``c_``
-    (coverer) and ``x_`` (covered).
+    (coverer) and ``x_`` (covered).  Grants are exploded out of short lists of
+    declarations, so Spark takes them for smaller than they are; both sides are
+    shuffled, lest one of them be gathered in the driver for a broadcast.
     """
     x = _covering_keys(covered.select(*GRANT_COLS)).select(
         *[F.col(c).alias(f"x_{c}") for c in GRANT_COLS],
@@ -503,4 +505,4 @@ def cover_pairs(coverers: DataFrame, covered: DataFrame) -> DataFrame:
         & (x["_p"] == c["c_pattern"])
         & (x["_op"] == c["c_operation"])
     )
-    return x.join(c, on).select(*[f"c_{col}" for col in GRANT_COLS], *[f"x_{col}" for col in GRANT_COLS]).distinct()
+    return x.join(c.hint("merge"), on).select(*[f"c_{col}" for col in GRANT_COLS], *[f"x_{col}" for col in GRANT_COLS]).distinct()

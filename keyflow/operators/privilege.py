@@ -176,8 +176,8 @@ def minimize_grants(grants: DataFrame) -> DataFrame:
     g = grants.select(*GRANT_COLS).distinct()
     others = covering_others(g, g).select(*[F.struct(*[F.col(f"{s}_{c}").alias(c) for c in GRANT_COLS]).alias(s) for s in "cx"])
     counts = others.groupBy(F.col("c").alias("g")).agg(F.count(F.lit(1)).alias("covers"))
-    kept = g.select(F.struct(*GRANT_COLS).alias("g")).join(others.select(F.col("x").alias("g")).distinct(), "g", "left_anti")
-    return kept.join(counts, "g", "left").select("g.*", F.coalesce("covers", F.lit(0)).cast("long").alias("covers"))
+    kept = g.select(F.struct(*GRANT_COLS).alias("g")).join(others.select(F.col("x").alias("g")).distinct().hint("merge"), "g", "left_anti")
+    return kept.join(counts.hint("merge"), "g", "left").select("g.*", F.coalesce("covers", F.lit(0)).cast("long").alias("covers"))
 
 
 def replacing_roles(grants: DataFrame, role_operations: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from keyflow.operators import privilege
 from keyflow.plans import access, analytics, keyed, records
 
 BATCH_QUERIES = [
@@ -35,3 +36,14 @@ def test_topic_scans_are_pruned_and_filtered(spark, small_tables):
     plan = plan_text(keyed.sequence_tag(spark, small_tables))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,source-topic)]" in plan
     assert "headers" not in plan and "timestamp_type" not in plan
+
+
+def grants(spark, *patterns):
+    rows = [("main", "User:a", "Topic", p, "PREFIXED", "Read") for p in patterns]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in privilege.GRANT_COLS))
+
+
+def test_minimising_grants_gathers_none_in_the_driver(spark):
+    minimal = privilege.minimize_grants(grants(spark, "a", "ab", "b"))
+    assert "Broadcast" not in plan_text(minimal)
+    assert sorted((r.pattern, r.covers) for r in minimal.collect()) == [("a", 1), ("b", 0)]
