@@ -123,16 +123,19 @@ def minimum_role_bindings(spark: SparkSession, apps: DataFrame) -> DataFrame:
 
 
 def privilege_report(held: DataFrame, needed: DataFrame) -> DataFrame:
-    """Held grants labelled required, redundant or excess, plus needed grants that are missing."""
+    """Held grants labelled required, redundant or excess, plus needed grants that are missing.
+
+    Joins shuffle both sides, as in :func:`cover_pairs`.
+    """
     held = held.select(*GRANT_COLS).distinct()
     needed = needed.select(*GRANT_COLS).distinct()
-    required = held.join(needed, GRANT_COLS, "left_semi")
+    required = held.join(needed.hint("merge"), GRANT_COLS, "left_semi")
     covered_by_need = cover_pairs(needed, held).select(*[F.col(f"x_{c}").alias(c) for c in GRANT_COLS]).distinct()
-    not_required = held.join(needed, GRANT_COLS, "left_anti")
-    redundant = not_required.join(covered_by_need, GRANT_COLS, "left_semi")
-    excess = not_required.join(covered_by_need, GRANT_COLS, "left_anti")
+    not_required = held.join(needed.hint("merge"), GRANT_COLS, "left_anti")
+    redundant = not_required.join(covered_by_need.hint("merge"), GRANT_COLS, "left_semi")
+    excess = not_required.join(covered_by_need.hint("merge"), GRANT_COLS, "left_anti")
     covered_by_held = cover_pairs(held, needed).select(*[F.col(f"x_{c}").alias(c) for c in GRANT_COLS]).distinct()
-    missing = needed.join(covered_by_held, GRANT_COLS, "left_anti")
+    missing = needed.join(covered_by_held.hint("merge"), GRANT_COLS, "left_anti")
     return (
         required.withColumn("status", F.lit("required"))
         .unionByName(redundant.withColumn("status", F.lit("redundant")))

@@ -47,3 +47,9 @@ def test_minimising_grants_gathers_none_in_the_driver(spark):
     minimal = privilege.minimize_grants(grants(spark, "a", "ab", "b"))
     assert "Broadcast" not in plan_text(minimal)
     assert sorted((r.pattern, r.covers) for r in minimal.collect()) == [("a", 1), ("b", 0)]
+
+
+def test_privilege_report_gathers_no_grants_in_the_driver(spark):
+    report = privilege.privilege_report(grants(spark, "a", "ab", "b"), grants(spark, "a", "c"))
+    assert "Broadcast" not in plan_text(report)
+    assert sorted((r.pattern, r.status) for r in report.collect()) == [("a", "required"), ("ab", "redundant"), ("b", "excess"), ("c", "missing")]
