@@ -150,7 +150,7 @@ def privilege_scores(report: DataFrame, apps: DataFrame) -> DataFrame:
         *[F.count_if(F.col("status") == s).alias(s) for s in ["required", "redundant", "excess", "missing"]]
     )
     fleet = apps.groupBy("scope", "principal").agg(F.count_distinct("app_id").alias("apps"))
-    out = fleet.join(counts, ["scope", "principal"], "left").na.fill(0, ["required", "redundant", "excess", "missing"])
+    out = fleet.join(counts.hint("merge"), ["scope", "principal"], "left").na.fill(0, ["required", "redundant", "excess", "missing"])
     return out.select(
         "scope", "principal", "apps", "required", "redundant", "excess", "missing",
         ((F.col("redundant") == 0) & (F.col("excess") == 0) & (F.col("missing") == 0)).alias("least"),

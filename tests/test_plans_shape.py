@@ -53,3 +53,13 @@ def test_privilege_report_gathers_no_grants_in_the_driver(spark):
     report = privilege.privilege_report(grants(spark, "a", "ab", "b"), grants(spark, "a", "c"))
     assert "Broadcast" not in plan_text(report)
     assert sorted((r.pattern, r.status) for r in report.collect()) == [("a", "required"), ("ab", "redundant"), ("b", "excess"), ("c", "missing")]
+
+
+def test_privilege_scores_gather_no_counts_in_the_driver(spark):
+    report = privilege.privilege_report(grants(spark, "a", "ab"), grants(spark, "a"))
+    apps = spark.createDataFrame([("x", "main", "User:a"), ("y", "main", "User:b")], "app_id string, scope string, principal string")
+    scores = privilege.privilege_scores(report, apps)
+    assert "Broadcast" not in plan_text(scores)
+    assert sorted((r.principal, r.required, r.excess, r.redundant, r.least) for r in scores.collect()) == [
+        ("User:a", 1, 0, 1, False), ("User:b", 0, 0, 0, True)
+    ]
