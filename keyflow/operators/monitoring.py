@@ -111,14 +111,17 @@ def key_skew(records: DataFrame, k: int) -> DataFrame:
 
 
 def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per partition, with exact record counts.
+    """HyperLogLog estimate of distinct keys per partition, with exact record counts.
 
     Records are deduplicated first, so the record count is a plain count; an
     exact distinct count beside the sketch would make Spark replicate every
-    row once per distinct aggregate, sketch buffers included.
+    row once per distinct aggregate, sketch buffers included.  The sketches
+    grow with their keys, so many small partitions take little memory.  They
+    take hashes of the keys, as they would leave out an empty key.
     """
+    log_size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return _keyed_distinct(records).groupBy("topic", "partition").agg(
-        F.approx_count_distinct("key", rsd).cast("double").alias("estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("key"), log_size)).cast("double").alias("estimate"),
         F.count(F.lit(1)).alias("records"),
     )
 

@@ -3,6 +3,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
+from keyflow.operators import monitoring as M
 from keyflow.operators import records as R
 from keyflow.plans import records as plans
 from tests.models import decode, distinct_records
@@ -128,6 +129,13 @@ def test_sketches_meet_their_bounds(spark, tables):
         assert f[(topic, k)] - eps * n[topic] <= est <= f[(topic, k)]
 
 
+def test_sketches_of_many_partitions_can_be_sorted_instead_of_held(spark):
+    rows = [("t", 0, i, bytearray(k)) for i, k in enumerate([b"", b"a", b"a"])] + [("t", 1, 0, bytearray(b""))]
+    out = M.approx_distinct_keys(spark.createDataFrame(rows, "topic string, partition int, offset long, key binary"))
+    assert "ObjectHashAggregate" in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.partition, r.estimate, r.records) for r in out.collect()) == [(0, 2.0, 3), (1, 1.0, 1)]
+
+
 def test_value_size_quantiles_meet_rank_bounds(spark, tables):
     pdf = distinct_records(_records(spark, tables).toPandas())
     pdf = pdf[pdf["value"].notna()].copy()
