@@ -127,34 +127,37 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def _misra_gries_partition(capacity: int):
-    """Per-task Misra-Gries summary with ``capacity`` counters per topic.
+    """Per-task Misra-Gries summary with ``capacity`` counters per topic, of rows sorted by topic.
 
     Each Arrow batch is counted exactly, added to the summary, and the
-    summary is cut back by subtracting its (capacity+1)-th largest count, so
-    memory stays at ``capacity`` counters per topic plus one batch.
+    summary is cut back by subtracting its (capacity+1)-th largest count.
+    Topics that have ended are handed on, so memory stays at ``capacity``
+    counters plus one batch, however many topics there are.
     """
     import pandas as pd
 
     def reduce_to_capacity(state: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        for _, grp in state.groupby("topic", sort=False):
-            if len(grp) > capacity:
-                cut = grp["count"].nlargest(capacity + 1).iloc[-1]
-                grp = grp.assign(count=grp["count"] - cut)
-                grp = grp[grp["count"] > 0]
-            parts.append(grp)
-        return pd.concat(parts, ignore_index=True) if parts else state
+        sizes = state["topic"].value_counts()
+        for topic in sizes.index[sizes > capacity]:
+            of_topic = state["topic"] == topic
+            cut = state.loc[of_topic, "count"].nlargest(capacity + 1).iloc[-1]
+            state = state.assign(count=state["count"] - cut * of_topic)
+        return state[state["count"] > 0]
 
     def run(batches):
-        state = pd.DataFrame({"topic": pd.Series(dtype="object"), "key": pd.Series(dtype="object"),
-                              "count": pd.Series(dtype="int64")})
+        held = None
         for pdf in batches:
+            if pdf.empty:
+                continue
             counts = pdf.groupby(["topic", "key"], sort=False).size().rename("count").reset_index()
-            merged = pd.concat([state, counts], ignore_index=True)
-            state = merged.groupby(["topic", "key"], sort=False)["count"].sum().reset_index()
-            state = reduce_to_capacity(state)
-        if len(state):
-            yield state
+            if held is not None:
+                counts = pd.concat([held, counts], ignore_index=True).groupby(["topic", "key"], sort=False)["count"].sum().reset_index()
+            state = reduce_to_capacity(counts)
+            open_topic = state["topic"] == pdf["topic"].iloc[-1]
+            held = state[open_topic]
+            yield state[~open_topic]
+        if held is not None:
+            yield held
 
     return run
 
@@ -170,7 +173,7 @@ def heavy_keys(records: DataFrame, phi: float, epsilon: float) -> DataFrame:
     """
     capacity = math.ceil(1.0 / epsilon)
     distinct = _keyed_distinct(records).select("topic", "key")
-    summaries = distinct.mapInPandas(_misra_gries_partition(capacity), "topic string, key binary, count long")
+    summaries = distinct.sortWithinPartitions("topic").mapInPandas(_misra_gries_partition(capacity), "topic string, key binary, count long")
     summed = summaries.groupBy("topic", "key").agg(F.sum("count").alias("count"))
     w = Window.partitionBy("topic").orderBy(F.col("count").desc())
     ranked = summed.withColumn("_rank", F.row_number().over(w))

@@ -136,6 +136,15 @@ def test_sketches_of_many_partitions_can_be_sorted_instead_of_held(spark):
     assert sorted((r.partition, r.estimate, r.records) for r in out.collect()) == [(0, 2.0, 3), (1, 1.0, 1)]
 
 
+def test_heavy_key_summaries_hold_one_topic_at_a_time():
+    batches = [pd.DataFrame({"topic": [t] * 3, "key": [b"a", b"a", b"b"]}) for t in ("s", "t", "u")]
+    seen = []
+    summaries = M._misra_gries_partition(1)(seen.append(b) or b for b in batches)
+    first = next(s for s in summaries if len(s))
+    assert len(seen) == 2 and first.values.tolist() == [["s", b"a", 1]]
+    assert [t for s in summaries for t in s["topic"]] == ["t", "u"]
+
+
 def test_value_size_quantiles_meet_rank_bounds(spark, tables):
     pdf = distinct_records(_records(spark, tables).toPandas())
     pdf = pdf[pdf["value"].notna()].copy()
