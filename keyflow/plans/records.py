@@ -132,14 +132,15 @@ def topic_repartition_job(spark: SparkSession, tables_dir: str, partitions: int
     """Rewrite all topics with another number of partitions; return where each record went.
 
     The new topics stand in ``out_dir/topics`` as record envelopes, with the old
-    coordinates beside them.
+    coordinates beside them.  All topics share the folders of the partitions:
+    with folders of their own, thousands of small topics would be as many tiny files.
     """
     path = f"{out_dir or run_folder(spark, 'topic_repartition_job')}/topics"
     old = [F.col(c).alias(f"old_{c}") for c in ("partition", "offset")]
     new = [F.col(f"new_{c}").alias(c) for c in ("partition", "offset")]
     kept = [c for c in ENVELOPE.fieldNames() if c not in ("partition", "offset")]
     moved = repartitioned(_records(spark, tables_dir), partitions).select(*kept, *old, *new)
-    moved.write.partitionBy("topic", "partition").parquet(path)
+    moved.sortWithinPartitions("partition", "topic", "offset").write.partitionBy("partition").parquet(path)
     written = spark.read.schema(moved.schema).parquet(path)
     return written.select(
         "topic", F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"),

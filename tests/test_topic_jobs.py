@@ -1,5 +1,6 @@
 """Jobs that write topics: repartitioning, and console lines reduced while they arrive.  All lines are made up for the tests."""
 
+import glob
 from collections import Counter, defaultdict
 
 import pytest
@@ -32,6 +33,13 @@ def test_repartitioned_topics_read_back_equal_and_in_order(spark, small_tables,
     assert all([n for _, n in sorted(o)] == sorted(n for _, n in o) for o in old_order.values())
 
 
+def test_repartitioning_writes_no_file_for_each_topic(spark, small_tables, tmp_dir):
+    topics = records.topic_repartition_job(spark, small_tables, partitions=3, out_dir=tmp_dir).select("topic").distinct().count()
+    assert topics > 3 and len(glob.glob(f"{tmp_dir}/topics/*/")) == 3
+    some = topic_scan(spark, "source-topic", path=f"{tmp_dir}/topics")
+    assert some.count() == read_table(spark, small_tables, "topic_records").where("topic = 'source-topic'").dropDuplicates(["partition", "offset"]).count()
+
+
 def test_appended_records_get_offsets_after_those_in_place(spark, tmp_dir):
     for start in (0, 10):
         rows = spark.range(start, start + 10).select(
