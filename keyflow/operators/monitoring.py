@@ -22,24 +22,30 @@ MAX_BROADCAST_CANDIDATES = 5_000_000
 def topic_metrics(records: DataFrame) -> DataFrame:
     """Records, bytes, keys, offsets and times per topic partition, per topic and overall.
 
-    ``rollup`` gives the three levels in one aggregation; distinct keys are
-    counted per level, so a topic's count is not the sum of its partitions'.
+    Distinct keys are counted per level, so a topic's count is not the sum of
+    its partitions'.  Each level is summed up by key from the one below, which
+    copies no record for each level.
     """
-    slim = distinct_records(
-        records.select(
-            *RECORD_COORDINATES, "key", "timestamp", (byte_length("key") + byte_length("value")).alias("_bytes")
-        )
+    sums = ["records", "bytes", "null_keys"]
+    ranges = [f(c).alias(f"{f.__name__}_{c}") for c in ("offset", "timestamp") for f in (F.min, F.max)]
+    merged = [F.sum(c).cast("long").alias(c) for c in sums] + [
+        f(f"{f.__name__}_{c}").alias(f"{f.__name__}_{c}") for c in ("offset", "timestamp") for f in (F.min, F.max)
+    ]
+    slim = records.select(
+        *RECORD_COORDINATES, "key", "timestamp", (byte_length("key") + byte_length("value")).alias("_bytes")
+    ).repartition(*RECORD_COORDINATES)
+    by_key = distinct_records(slim).groupBy("topic", "partition", "key").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("_bytes").alias("bytes"), F.count_if(F.col("key").isNull()).alias("null_keys"), *ranges
     )
-    return slim.rollup("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum("_bytes").cast("long").alias("bytes"),
-        F.count_distinct("key").alias("distinct_keys"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"),
-        F.min("timestamp").alias("min_timestamp"),
-        F.max("timestamp").alias("max_timestamp"),
-    ).where(F.col("topic").isNotNull() | F.col("partition").isNull())
+    columns = ["records", "bytes", "distinct_keys", "null_keys", "min_offset", "max_offset", "min_timestamp", "max_timestamp"]
+
+    def level(places: list[str]) -> DataFrame:
+        keys = by_key if len(places) == 2 else by_key.groupBy(*places, "key").agg(*merged)
+        found = keys.groupBy(*places).agg(F.count("key").alias("distinct_keys"), *merged)
+        missing = {"topic": F.lit(None).cast("string"), "partition": F.lit(None).cast("int")}
+        return found.select(*[F.col(c) if c in places else missing[c].alias(c) for c in missing], *columns)
+
+    return level(["topic", "partition"]).unionByName(level(["topic"])).unionByName(level([]).where("records > 0"))
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
