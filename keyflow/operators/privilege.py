@@ -16,6 +16,7 @@ from keyflow.operators.access import (
     GRANT_COLS,
     IMPLIES_DESCRIBE,
     REQUEST_TUPLE,
+    SALT_BUCKETS,
     cover_pairs,
     match_requests,
     super_user_flag,
@@ -261,28 +262,38 @@ def prefix_collisions(grants: DataFrame, apps: DataFrame) -> DataFrame:
 
 
 def topic_access(topics: DataFrame, grants: DataFrame) -> DataFrame:
-    """Per (topic, principal, Read|Write): how many distinct grants allow it."""
-    g = grants.select(*GRANT_COLS).distinct().withColumn(
-        "_ck", F.when(F.col("pattern") == "*", F.lit("ANY")).otherwise(F.col("pattern_type"))
-    )
+    """Per (topic, principal, Read|Write): how many distinct grants allow it.
+
+    A grant on ``*`` allows every topic, so its rows are the product of topics
+    and holders.  These are counted first and then only handed out, in parts:
+    the product is neither joined as one key nor grouped.
+    """
+    access = ["principal", "operation"]
+    g = grants.select(*GRANT_COLS).distinct().withColumn("want", F.explode(F.array(F.lit("Read"), F.lit("Write")))).where(
+        (F.col("operation") == F.col("want")) | (F.col("operation") == "All")
+    ).select("principal", F.col("want").alias("operation"), "pattern_type", "pattern")
+    everywhere = g.where("pattern = '*'").groupBy(*access).agg(F.count(F.lit(1)).alias("everywhere"))
     cand = topics.select(
         "topic",
         F.explode(
             F.concat(
-                F.array(
-                    F.struct(F.lit("ANY").alias("k"), F.lit("*").alias("p")),
-                    F.struct(F.lit("LITERAL").alias("k"), F.col("topic").alias("p")),
-                ),
+                F.array(F.struct(F.lit("LITERAL").alias("k"), F.col("topic").alias("p"))),
                 F.transform(all_prefixes("topic"), lambda p: F.struct(F.lit("PREFIXED").alias("k"), p.alias("p"))),
             )
         ).alias("c"),
-    ).select("topic", F.col("c.k").alias("_ck"), F.col("c.p").alias("pattern")).distinct()
-    pairs = cand.join(g, ["_ck", "pattern"])
-    wanted = pairs.withColumn("want", F.explode(F.array(F.lit("Read"), F.lit("Write"))))
-    ok = wanted.where((F.col("operation") == F.col("want")) | (F.col("operation") == "All"))
-    return ok.groupBy("topic", "principal", F.col("want").alias("operation")).agg(
-        F.count_distinct(*GRANT_COLS).alias("grants")
+    ).select("topic", F.col("c.k").alias("pattern_type"), F.col("c.p").alias("pattern")).distinct()
+    named = cand.join(g.where("pattern != '*'").hint("merge"), ["pattern_type", "pattern"]).groupBy("topic", *access).agg(F.count(F.lit(1)).alias("grants"))
+    holder = F.concat_ws(" ", "operation", "principal")
+    more = named.join(everywhere, access, "left_semi").groupBy("topic").agg(
+        F.map_from_entries(F.collect_list(F.struct(holder, "grants"))).alias("more")
+    )
+    parts = everywhere.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    handed = (
+        topics.distinct().join(more, "topic", "left").withColumn("part", F.pmod(F.xxhash64("topic"), F.lit(SALT_BUCKETS)).cast("int"))
+        .join(parts.hint("merge"), "part")
+        .select("topic", *access, (F.col("everywhere") + F.coalesce(F.try_element_at("more", holder), F.lit(0))).alias("grants"))
     )
+    return named.join(everywhere, access, "left_anti").unionByName(handed)
 
 
 def start_up_requests(apps: DataFrame) -> DataFrame:

@@ -63,3 +63,17 @@ def test_privilege_scores_gather_no_counts_in_the_driver(spark):
     assert sorted((r.principal, r.required, r.excess, r.redundant, r.least) for r in scores.collect()) == [
         ("User:a", 1, 0, 1, False), ("User:b", 0, 0, 0, True)
     ]
+
+
+def test_topic_metrics_copy_no_record_for_each_level(spark, small_tables):
+    assert "Expand" not in plan_text(records.topic_metrics(spark, small_tables))
+
+
+def test_grants_on_all_topics_are_handed_out_in_parts(spark):
+    topics = spark.createDataFrame([("a",), ("ab",), ("c",)], "topic string")
+    held = grants(spark, "*", "a").unionByName(grants(spark, "ab").replace("User:a", "User:b", "principal"))
+    access_list = privilege.topic_access(topics, held)
+    assert "SortMergeJoin [part" in plan_text(access_list)
+    assert sorted((r.topic, r.principal, r.operation, r.grants) for r in access_list.collect()) == [
+        ("a", "User:a", "Read", 2), ("ab", "User:a", "Read", 2), ("ab", "User:b", "Read", 1), ("c", "User:a", "Read", 1)
+    ]
