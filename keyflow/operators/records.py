@@ -81,12 +81,13 @@ def replay_lines(records: DataFrame, print_key: bool = False) -> DataFrame:
 
 
 def split_console_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
-    """``key<sep>value`` lines split at the first separator; ``key`` is null when there is none."""
+    """``key<sep>value`` lines split at the first separator; ``key`` is null when there is none; lines may lack a time."""
     pos = F.instr(F.col("line"), separator)
     has = pos > 0
     key = F.when(has, F.substring(F.col("line"), F.lit(1), pos - 1))
     value = F.when(has, F.expr(f"substring(line, instr(line, '{_sql_quote(separator)}') + {len(separator)})"))
-    return lines.select("line_id", "topic", "entered_at", key.alias("key"), value.alias("value"), has.alias("_parsed"))
+    kept = [c for c in ("line_id", "topic", "entered_at") if c in lines.columns]
+    return lines.select(*kept, key.alias("key"), value.alias("value"), has.alias("_parsed"))
 
 
 def _sql_quote(text: str) -> str:
