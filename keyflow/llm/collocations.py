@@ -10,6 +10,9 @@ which is all that phrases of up to four words need.
 
 Counts are summed across shards in two steps: pairs of words first, then longer
 phrases made of frequent pairs only, as no phrase is more frequent than its parts.
+The shards learn the frequent pairs from a bitmap of fixed size.  It may take a rare
+pair for a frequent one, which costs time but changes no count: rare phrases are
+dropped by their own counts.
 """
 
 from __future__ import annotations
@@ -17,11 +20,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -43,10 +47,10 @@ PIECE_END = re.compile(b"[" + SEPARATORS + b"]")
 BREAK = b"\xff"
 BLANKS = bytes.maketrans(SEPARATORS + b"\t", b"\n" * len(SEPARATORS) + b" ")
 
-INDEX = "shard long, lang string, words array<string>, ids array<long>, counts array<long>, bwt binary"
+INDEX = "lang string, words array<string>, ids array<long>, counts array<long>, bwt binary"
 PARTS = 256
-# A pair of words in a shard is named by the shard's number and, in the last bits, its own.
-PAIR_BITS, SHARD_BITS = 26, 16
+# The bitmap of frequent pairs has 2 ** PAIR_BITS bits (8 MB), built in pages of 2 ** PAGE_BITS.
+PAIR_BITS, PAGE_BITS = 26, 15
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
@@ -73,7 +77,7 @@ class ShardText:
         self.runs += [np.fromiter(map(self.number.__getitem__, words), np.int32, len(words))]
         self.length += len(words) + 1
 
-    def index(self, lang: str, shard: int) -> dict[str, object]:
+    def index(self, lang: str) -> dict[str, object]:
         """The row of the index."""
         break_ = np.zeros(1, np.int32)
         text = np.concatenate([part for run in self.runs for part in (run, break_)])
@@ -81,7 +85,7 @@ class ShardText:
         words = list(self.number)[1:]
         ids = np.fromiter((xxh3_64_intdigest(w, xxh3_64_intdigest(lang)) for w in words), np.uint64, len(words)).view(np.int64)
         return {
-            "shard": shard, "lang": lang, "words": [w.decode() for w in words], "ids": ids, "counts": counts,
+            "lang": lang, "words": [w.decode() for w in words], "ids": ids, "counts": counts,
             "bwt": transformed(text).tobytes(),
         }
 
@@ -130,7 +134,6 @@ class Phrases:
 
 def shard_indexes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Index the texts of a task by language, the longest first whenever SHARD_WORDS words have come together."""
-    shards = count(TaskContext.get().partitionId() << SHARD_BITS)
     texts: dict[str, ShardText] = defaultdict(ShardText)
     held = 0
     for batch in batches:
@@ -139,39 +142,54 @@ def shard_indexes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if held and held + len(words) > SHARD_WORDS:
                     longest = max(texts, key=lambda lang: texts[lang].length)
                     held -= texts[longest].length
-                    yield pd.DataFrame([texts.pop(longest).index(longest, next(shards))])
+                    yield pd.DataFrame([texts.pop(longest).index(longest)])
                 texts[lang].add(words)
                 held += len(words) + 1
     for lang, whole in texts.items():
-        yield pd.DataFrame([whole.index(lang, next(shards))])
+        yield pd.DataFrame([whole.index(lang)])
+
+
+def pair_bitmap(pairs: DataFrame) -> np.ndarray:
+    """A bitmap with a bit set for each pair of words, at its ``pair_places``."""
+    place = F.expr(f"(w1 ^ shiftright(w2, 20)) & {(1 << PAIR_BITS) - 1}")
+    pages = pairs.groupBy(F.shiftright(place, PAGE_BITS).alias("page")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND((1 << PAGE_BITS) - 1)).alias("bits")
+    )
+    bitmap = np.zeros((1 << PAIR_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
+    for page, bits in pages.toLocalIterator():
+        bitmap[page] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def pair_places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The bits of pairs of words in the bitmap, mixed from their ids, which are hashes already."""
+    return (first ^ (second >> 20)) & ((1 << PAIR_BITS) - 1)
 
 
 def shard_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The pairs of words in each shard."""
     for batch in batches:
-        for shard, ids, bwt in zip(batch["shard"], batch["ids"], batch["bwt"]):
+        for ids, bwt in zip(batch["ids"], batch["bwt"]):
             phrases = Phrases(np.frombuffer(bwt, np.int32))
             phrases.extend()
             pairs = phrases.rows(ids)
-            pairs["place"] = (shard << PAIR_BITS) + np.arange(len(pairs))
             yield from (pairs[at : at + ROWS] for at in range(0, len(pairs), ROWS))
 
 
-def longer_phrases(index: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
-    """The phrases of three words or more in a shard that are made of its frequent pairs, given by number."""
-    if index.empty or pairs.empty:
-        return pd.DataFrame(columns=[*WORDS, "n"])
-    ids = np.asarray(index["ids"][0])
-    phrases = Phrases(np.frombuffer(index["bwt"][0], np.int32))
-    phrases.extend()
-    frequent = np.zeros(len(phrases.counts), bool)
-    frequent[pairs["pair"]] = True
-    phrases.keep(frequent)
-    found = []
-    for _ in range(LONGEST - 2):
-        phrases.extend()
-        found.append(phrases.rows(ids).astype("Int64"))  # ids need all 64 bits beside nulls
-    return pd.concat(found)[[*WORDS, "n"]]
+def longer_phrases(batches: Iterator[pd.DataFrame], frequent: Broadcast) -> Iterator[pd.DataFrame]:
+    """The phrases of three words or more in each shard whose pairs are in the bitmap of frequent ones."""
+    for batch in batches:
+        for ids, bwt in zip(batch["ids"], batch["bwt"]):
+            phrases = Phrases(np.frombuffer(bwt, np.int32))
+            phrases.extend()
+            place = pair_places(*ids[phrases.words - 1].T)
+            phrases.keep((frequent.value[place >> 3] >> (place & 7) & 1).astype(bool))
+            for _ in range(LONGEST - 2):
+                phrases.extend()
+                found = phrases.rows(ids)
+                for at in range(0, len(found), ROWS):
+                    # ids need all 64 bits beside nulls
+                    yield found[at : at + ROWS].astype("Int64").reindex(columns=[*WORDS, "n"])
 
 
 def parts(words: Column, shortest: int) -> Column:
@@ -200,20 +218,14 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame,
     )
     words = stored(words, "phrase-words")
     pairs = (
-        index.select("shard", "ids", "bwt")
-        .mapInPandas(shard_pairs, "w1 long, w2 long, n long, place long")
-        .groupBy("w1", "w2")
-        .agg(F.sum("n").alias("f"), F.collect_list("place").alias("places"))
-        .where(F.col("f") >= least)
+        index.select("ids", "bwt").mapInPandas(shard_pairs, "w1 long, w2 long, n long")
+        .groupBy("w1", "w2").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
     )
     pairs = stored(pairs, "phrase-pairs")
-    # Each shard gets back those of its pairs that are frequent.
-    places = pairs.select(F.explode("places").alias("place"))
-    pair = F.col("place").bitwiseAND((1 << PAIR_BITS) - 1).cast("int").alias("pair")
-    in_shards = places.select(F.shiftright("place", PAIR_BITS).alias("shard"), pair).groupBy("shard")
+    frequent = docs.sparkSession.sparkContext.broadcast(pair_bitmap(pairs))
     longer = (
-        index.select("shard", "ids", "bwt").groupBy("shard").cogroup(in_shards)
-        .applyInPandas(longer_phrases, ", ".join(f"{w} long" for w in WORDS) + ", n long")
+        index.select("ids", "bwt")
+        .mapInPandas(partial(longer_phrases, frequent=frequent), ", ".join(f"{w} long" for w in WORDS) + ", n long")
         .groupBy(*WORDS).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
     )
     phrases = (

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -111,3 +113,20 @@ def test_phrases_equal_those_counted_one_by_one(spark, monkeypatch, shard_words)
     got = collocations.collocations(table, least=8, most=40).collect()
     assert sorted(tuple(r) for r in got) == phrases_by_hand(rows, 8, 40)
     assert collocations.collocations(table.limit(0)).count() == 0
+
+
+def test_rare_pairs_taken_for_frequent_ones_change_no_phrase(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SHARD_WORDS", 50)
+    draw = random.Random(5)
+    table = spark.createDataFrame([(" ".join(draw.choices("abcdefgh", range(8, 0, -1), k=40)), "en") for _ in range(50)], "text string, lang string")
+    wanted = phrases_by_hand(table.collect(), 8, 100)
+    monkeypatch.setattr(collocations, "pair_bitmap", lambda pairs: np.full(1 << collocations.PAIR_BITS - 3, 255, np.uint8))
+    assert sorted(tuple(r) for r in collocations.collocations(table, least=8, most=100).collect()) == wanted
+
+
+def test_each_shard_finds_its_frequent_pairs_without_a_row_for_each(spark):
+    ids = np.random.default_rng(7).integers(-(1 << 63), 1 << 63, (3000, 2))
+    pairs = spark.createDataFrame(pd.DataFrame(ids, columns=["w1", "w2"]))
+    bits = np.unpackbits(collocations.pair_bitmap(pairs), bitorder="little")
+    places = collocations.pair_places(*ids.T)
+    assert bits[places].all() and bits.sum() == len(set(places.tolist()))
