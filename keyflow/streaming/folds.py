@@ -7,7 +7,12 @@ checkpoint, and a restart goes on from there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import heapq
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +26,8 @@ Fold = Callable[[tuple | None, Row], tuple]
 
 PLACE = "last_offset long, last_partition int"
 CHANGES = "value binary, since timestamp, changes long, records long"
+# Records of a key that are sorted in memory at once, and those read back from disk at once.
+SORTED, READ = 50_000, 100
 
 
 def value_changes(state: tuple | None, record: Row) -> tuple:
@@ -33,6 +40,36 @@ def value_changes(state: tuple | None, record: Row) -> tuple:
     return record.value, record.timestamp, changes + 1, records + 1
 
 
+def place_of(record: Row) -> tuple[int, int]:
+    return record.offset, record.partition
+
+
+def in_order(records: Iterable[Row]) -> Iterator[Row]:
+    """Records by offset, then partition; of more than SORTED, sorted parts wait in a file until they are merged."""
+    records = iter(records)
+    part = sorted(islice(records, SORTED), key=place_of)
+    if len(part) < SORTED:
+        yield from part
+        return
+    with TemporaryFile() as file:
+        starts = []
+        while part:
+            starts.append((file.tell(), len(part)))
+            for at in range(0, len(part), READ):
+                pickle.dump(part[at : at + READ], file)
+            part = sorted(islice(records, SORTED), key=place_of)
+        yield from heapq.merge(*(read_back(file, *start) for start in starts), key=place_of)
+
+
+def read_back(file: BinaryIO, at: int, length: int) -> Iterator[Row]:
+    """The ``length`` records of the part that starts at ``at``, a few at a time."""
+    for _ in range(0, length, READ):
+        file.seek(at)
+        few = pickle.load(file)
+        at = file.tell()
+        yield from few
+
+
 class KeyFold(StatefulProcessor):
     """Folds the new records of a key into its state."""
 
@@ -45,8 +82,8 @@ class KeyFold(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
         held = tuple(self.state.get()) if self.state.exists() else None
         state, last = (held[:-2], held[-2:]) if held else (None, None)
-        for record in sorted(rows, key=lambda r: (r.offset, r.partition)):
-            place = record.offset, record.partition
+        for record in in_order(rows):
+            place = place_of(record)
             if last is None or place > last:  # others were delivered before
                 state, last = self.fold(state, record), place
         self.state.update((*state, *last))
@@ -64,7 +101,7 @@ def fold_topic(records: DataFrame, target: str, checkpoint: str, fold: Fold = va
     ``schema``; for a key's first record ``state`` is None.  Records must
     arrive in the order of their offsets, in batches of any size; those
     delivered again are skipped.  Within a batch, the records of one key are
-    sorted in memory.  Records without a key are left out.
+    sorted, on disk if they are many.  Records without a key are left out.
     """
     keyed = records.where("key is not null").select("key", *RECORD_COORDINATES[1:], "value", "timestamp")
     keeper = KeyFold(fold, StructType.fromDDL(f"{schema}, {PLACE}"))

@@ -1,9 +1,12 @@
 """Jobs that write topics: repartitioning, and console lines reduced while they arrive.  All lines are made up for the tests."""
 
 import glob
+import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from keyflow.plans import records
@@ -110,3 +113,26 @@ def test_any_function_is_folded_in_order_over_restarts(spark, small_tables, tmp_
     for r in source.dropDuplicates(["partition", "offset"]).where("key is not null").orderBy("offset", "partition").collect():
         wanted[bytes(r.key)].append(len(r.value or b""))
     assert got == {k: v[-3:] for k, v in wanted.items()}
+
+
+@pytest.mark.parametrize("n", [0, 1, 9, 10, 11, 20, 257])
+def test_records_of_a_key_are_sorted_in_parts(monkeypatch, n):
+    monkeypatch.setattr(folds, "SORTED", 10)
+    monkeypatch.setattr(folds, "READ", 3)
+    records = [Row(offset=i // 2, partition=i % 2, value=b"%d" % i) for i in range(n)] * 2
+    random.Random(n).shuffle(records)
+    assert list(folds.in_order(records)) == sorted(records, key=lambda r: (r.offset, r.partition))
+
+
+def test_memory_of_a_fold_does_not_grow_with_a_keys_records(monkeypatch):
+    monkeypatch.setattr(folds, "SORTED", 500)
+
+    def peak(n):
+        tracemalloc.start()
+        records = (Row(offset=n - i, partition=0, value=b"%01000d" % i) for i in range(n))
+        assert sum(1 for _ in folds.in_order(records)) == n
+        held = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return held
+
+    assert peak(5000) < 2 * peak(1000)
