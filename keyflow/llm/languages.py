@@ -21,6 +21,8 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 # Texts are read in pieces of this many characters, so memory does not grow with their length.
 PIECE = 500_000
+# Profiles of so many texts are held at once.
+TEXTS = 500
 # Cells of the largest table of texts by trigrams, and how many trigram vectors are held at once.
 TABLE, AT_ONCE = 1 << 22, 1 << 12
 
@@ -124,7 +126,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in (batch[at : at + TEXTS] for batch in batches for at in range(0, len(batch), TEXTS)):
             total, count = profiles(batch["text"])
             unit = total / np.maximum(count, 1)[:, None]
             for lang, rows in batch.groupby("lang").indices.items():
@@ -150,6 +152,21 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(list(table.index), means - mean, mean)
 
 
+def nearest(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
+    """The language and score of each text, found for ``TEXTS`` texts at a time."""
+    lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    for at in range(0, len(texts) if model.languages else 0, TEXTS):
+        total, count = profiles(texts[at : at + TEXTS])
+        known = count > 0
+        profile = total[known] / count[known, None] - model.mean
+        lengths = np.linalg.norm(profile, axis=1)[:, None] * np.linalg.norm(model.prototypes, axis=1)
+        cosine = profile @ model.prototypes.T / np.maximum(lengths, 1e-12)
+        rows = at + np.flatnonzero(known)
+        lang[rows] = np.array(model.languages, object)[cosine.argmax(1)]
+        score[rows] = cosine.max(1).clip(0, 1)
+    return pd.DataFrame({"lang": lang, "score": score})
+
+
 def identified(text: Column, model: LanguageModel) -> Column:
     """``struct(lang, score)`` of a text; the score is the cosine, from 0 to 1.
 
@@ -159,15 +176,6 @@ def identified(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        total, count = profiles(texts)
-        known = (count > 0) & bool(model.languages)
-        lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        if known.any():
-            profile = total[known] / count[known, None] - model.mean
-            lengths = np.linalg.norm(profile, axis=1)[:, None] * np.linalg.norm(model.prototypes, axis=1)
-            cosine = profile @ model.prototypes.T / np.maximum(lengths, 1e-12)
-            lang[known] = np.array(model.languages, object)[cosine.argmax(1)]
-            score[known] = cosine.max(1).clip(0, 1)
-        return pd.DataFrame({"lang": lang, "score": score})
+        return nearest(texts, model)
 
     return identify(text)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from base64 import b64encode
 
 import numpy as np
@@ -200,6 +201,18 @@ def test_languages_are_told_apart(spark):
     assert table.select(languages.identified(F.col("text"), nothing)["lang"]).distinct().collect() == [("und",)]
 
 
+def test_memory_does_not_grow_with_a_batch_of_texts():
+    ones = np.ones((2, languages.DIMENSIONS))
+    model = languages.LanguageModel(["aa", "bb"], ones, ones[0] * 0)
+    languages.nearest(pd.Series(["ka lo"]), model)
+    tracemalloc.start()
+    found = languages.nearest(pd.Series(["ka lo", None] * 10_000), model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 20_000 and set(found["lang"][1::2]) == {"und"} and "und" not in set(found["lang"][::2])
+    assert peak < 60e6
+
+
 def test_profiles_do_not_depend_on_the_texts_before():
     batch = pd.Series(["some words", "A.", "12 .", "b", None, "other words"])
     total, count = languages.profiles(batch)
