@@ -4,19 +4,24 @@ Each algorithm keeps its frontier and visited set as DataFrames and extends
 them with one join per round, so every round is distributed.  Rounds stop
 when the frontier is empty (breadth-first search) or no label changes
 (label propagation); their number is the graph's diameter, not its size.
-Every round is checkpointed to the session's checkpoint folder, which cuts
-the growing lineage and lets a lost executor recompute one round only.
+Every round is stored in the session's checkpoint folder, which cuts the
+growing lineage and lets a lost executor recompute one round only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from keyflow.session import checkpoint_root
+from keyflow.session import checkpoint_root, run_folder
 
-# the visited set is cut from its lineage every few rounds; the frontier every round
-CUT_EVERY = 4
+# columns of 64 bits, one bit for each source of a block
+WORDS = [f"w{i}" for i in range(16)]
+# what was reached before is merged every few rounds, as each round shuffles it
+MERGE_EVERY = 4
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -24,34 +29,70 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def shortest_hops(starts: DataFrame, edges: DataFrame, first_hop: int) -> DataFrame:
-    """Fewest hops from every source to every node it reaches.
+def _bits(combine: Callable[[str], Column]) -> list[Column]:
+    return [combine(w).alias(w) for w in WORDS]
+
+
+def _any_bit(df: DataFrame) -> DataFrame:
+    return df.where(" or ".join(f"{w} != 0" for w in WORDS))
+
 
-    ``starts`` holds ``(src, node)`` pairs at hop ``first_hop``; ``edges``
-    holds ``(node, next)``.  Output ``(src, node, hops)``, one row per
-    reachable pair with its least hop count.  Cycles end because a pair is
-    visited once: the visited set only grows, so the loop ends.
+def fewest_hops(sources: DataFrame, edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Every member of the nodes that each source reaches, with the fewest hops.
+
+    ``sources`` holds ``node``, ``edges`` ``(node, next)`` and ``members``
+    ``(node, member)``.  Output ``(src, member, hops)``; the members of the
+    source itself have 0 hops.
+
+    Sources that reach a node are kept as bits, since their pairs can be
+    nearly as many as sources times nodes: a row says which sources of a
+    block reach a node in just so many hops.  Pairs are written out last,
+    without another shuffle.  Cycles end because a bit is found once.
     """
-    frontier = _cut(starts.select("src", "node").distinct().withColumn("hops", F.lit(first_hop)))
-    reached = frontier
-    e = edges.select(F.col("node").alias("_from"), F.col("next").alias("_to")).distinct()
-    round_no = 0
+    spark = sources.sparkSession
+    folder = run_folder(spark, "fewest_hops")
+    block, place = F.floor(F.col("id") / (64 * len(WORDS))), F.col("id") % (64 * len(WORDS))
+    sources.select("node").distinct().withColumn("id", F.monotonically_increasing_id()).select(
+        "node", block.alias("block"), F.floor(place / 64).cast("int").alias("word"), (place % 64).cast("int").alias("bit")
+    ).write.parquet(f"{folder}/sources")
+    numbered = spark.read.parquet(f"{folder}/sources")
+    one = F.expr("shiftleft(1L, bit)")
+    found = numbered.select("node", "block", *[F.when(F.col("word") == i, one).otherwise(F.lit(0)).cast("long").alias(w) for i, w in enumerate(WORDS)])
+    edges = _cut(edges.where("next is not null").select(F.col("node").alias("from"), "next").distinct())
+    hops = 0
     while True:
-        round_no += 1
-        step = (
-            frontier.join(e, frontier["node"] == e["_from"])
-            .select("src", F.col("_to").alias("node"), (F.col("hops") + 1).alias("hops"))
-            .join(reached.select("src", "node"), ["src", "node"], "left_anti")
-            .groupBy("src", "node")
-            .agg(F.min("hops").alias("hops"))
-        )
-        frontier = _cut(step)
-        if frontier.isEmpty():
+        found.write.parquet(f"{folder}/reached/hops={hops}")
+        last = spark.read.schema(found.schema).parquet(f"{folder}/reached/hops={hops}")
+        if last.isEmpty():
             break
-        reached = reached.unionByName(frontier)
-        if round_no % CUT_EVERY == 0:
-            reached = _cut(reached)
-    return reached
+        reached = last if hops == 0 else reached.unionByName(last)
+        if hops % MERGE_EVERY == MERGE_EVERY - 1:
+            reached.groupBy("node", "block").agg(*_bits(F.bit_or)).write.parquet(f"{folder}/merged/{hops}")
+            reached = spark.read.schema(found.schema).parquet(f"{folder}/merged/{hops}")
+        step = last.join(edges, F.col("node").eqNullSafe(F.col("from"))).select(F.col("next").alias("node"), "block", *WORDS, F.lit(True).alias("new"))
+        both = step.unionByName(reached.withColumn("new", F.lit(False))).groupBy("node", "block").agg(
+            *_bits(lambda w: F.coalesce(F.bit_or(F.when(F.col("new"), F.col(w))), F.lit(0)).bitwiseAND(
+                F.bitwise_not(F.coalesce(F.bit_or(F.when(~F.col("new"), F.col(w))), F.lit(0)))))
+        )
+        found = _any_bit(both)
+        hops += 1
+    levels = spark.read.schema(T.StructType([*found.schema, T.StructField("hops", T.IntegerType())])).parquet(f"{folder}/reached")
+    members = members.select(F.col("node").alias("of"), "member").distinct()
+    fewer = Window.partitionBy("member", "block").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    first = (
+        levels.join(members, F.col("node").eqNullSafe(F.col("of")))
+        .groupBy("member", "block", "hops")
+        .agg(*_bits(F.bit_or))
+        .select("member", "block", "hops", *_bits(lambda w: F.col(w).bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or(w).over(fewer), F.lit(0))))))
+    )
+    names = numbered.groupBy("block", "word").agg(F.array_sort(F.collect_list(F.struct("bit", "node"))).alias("names"))
+    words = first.select("member", "block", "hops", F.posexplode(F.array(*WORDS)).alias("word", "bits")).where("bits != 0")
+    return (
+        words.join(names, ["block", "word"])
+        .select("member", "hops", "bits", F.inline("names"))
+        .where("shiftright(bits, bit) & 1 = 1")
+        .select(F.col("node").alias("src"), "member", "hops")
+    )
 
 
 def group_closure(user_members: DataFrame, group_members: DataFrame) -> DataFrame:
@@ -60,14 +101,10 @@ def group_closure(user_members: DataFrame, group_members: DataFrame) -> DataFram
     ``user_members``: ``(group_name, principal)``; ``group_members``:
     ``(group_name, member_group)``.  A direct member has depth 0.
     """
-    groups = user_members.select("group_name").unionByName(group_members.select("group_name")).distinct()
-    starts = groups.select(F.col("group_name").alias("src"), F.col("group_name").alias("node"))
-    edges = group_members.select(F.col("group_name").alias("node"), F.col("member_group").alias("next"))
-    reach = shortest_hops(starts, edges, 0)
-    users = user_members.select(F.col("group_name").alias("node"), "principal")
-    return reach.join(users, "node").groupBy(F.col("src").alias("group_name"), "principal").agg(
-        F.min("hops").cast("int").alias("depth")
-    )
+    groups = user_members.select("group_name").unionByName(group_members.select("group_name"))
+    reach = fewest_hops(groups.toDF("node"), group_members.select("group_name", "member_group").toDF("node", "next"),
+                        user_members.select("group_name", "principal").toDF("node", "member"))
+    return reach.select(F.col("src").alias("group_name"), F.col("member").alias("principal"), F.col("hops").alias("depth"))
 
 
 def _app_topics(apps: DataFrame, col: str) -> DataFrame:
@@ -103,12 +140,9 @@ def flow_components(apps: DataFrame) -> DataFrame:
 
 def downstream(apps: DataFrame) -> DataFrame:
     """Apps transitively downstream of each topic, with the fewest hops."""
-    reads = _app_topics(apps, "sources")
-    writes = _app_topics(apps, "sinks")
-    starts = reads.select(F.col("topic").alias("src"), F.col("app_id").alias("node"))
-    # an app leads to every app reading one of its sinks
-    edges = writes.join(reads.withColumnRenamed("app_id", "next"), "topic").select(
-        F.col("app_id").alias("node"), "next"
-    )
-    reach = shortest_hops(starts, edges, 1)
-    return reach.select(F.col("src").alias("topic"), F.col("node").alias("app_id"), F.col("hops").cast("int").alias("hops"))
+    reads = _app_topics(apps, "sources").select(F.col("topic").alias("node"), "app_id")
+    writes = _app_topics(apps, "sinks").select(F.col("topic").alias("next"), "app_id")
+    # A topic leads to every topic that one of its readers writes, if that is read in turn.
+    edges = reads.join(writes, "app_id").join(reads.select(F.col("node").alias("next")), "next", "left_semi")
+    reach = fewest_hops(reads.select("node"), edges.select("node", "next"), reads.toDF("node", "member"))
+    return reach.select(F.col("src").alias("topic"), F.col("member").alias("app_id"), (F.col("hops") + 1).alias("hops"))

@@ -4,6 +4,7 @@ All principals, topics and rule rows here are made up for the tests.
 """
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import access as A
 from keyflow.operators import graphs as Gr
 from keyflow.operators import privilege as P
+from keyflow.session import run_folder
 
 DECLS = ("decl_id long, declared_at timestamp, scope string, principal string, permission string, host string, "
          "operations array<string>, resources array<struct<type:string,name:string>>, pattern_type string")
@@ -244,6 +246,21 @@ def test_flow_graphs(spark):
                      ("t1", "b"): 1, ("t1", "c"): 2, ("t2", "c"): 1, ("t2", "b"): 2}
 
 
+def test_many_sources_travel_as_bits(spark):
+    topics = [f"t{i}" for i in range(1500)]
+    apps = spark.createDataFrame([
+        ("a", "stream", "main", "User:a", topics, ["u1"], None, None),
+        ("b", "stream", "main", "User:b", ["u1"], ["u2"], None, None),
+        ("c", "stream", "main", "User:c", ["u2"], ["t7"], None, None),
+    ], APPS)
+    seen = set(glob.glob(run_folder(spark, "fewest_hops").rsplit("/", 1)[0].removeprefix("file:") + "/*"))
+    reach = {(r["topic"], r["app_id"]): r["hops"] for r in Gr.downstream(apps).collect()}
+    chain = {("u1", "b"): 1, ("u1", "c"): 2, ("u1", "a"): 3, ("u2", "c"): 1, ("u2", "a"): 2, ("u2", "b"): 3}
+    assert reach == chain | {(t, app): hops for t in topics for app, hops in (("a", 1), ("b", 2), ("c", 3))}
+    folder, = set(glob.glob(run_folder(spark, "fewest_hops").rsplit("/", 1)[0].removeprefix("file:") + "/*")) - seen
+    assert spark.read.parquet(f"{folder}/reached").where("hops > 0").count() < len(reach) / 50
+
+
 @pytest.mark.parametrize("pattern,ptype,name,ok", [
     ("*", "LITERAL", "x", True), ("*", "LITERAL", None, True), ("ab", "PREFIXED", "abc", True),
     ("ab", "PREFIXED", "aB", False), ("ab", "LITERAL", "abc", False), ("a.b", "PREFIXED", "aXb", False),
