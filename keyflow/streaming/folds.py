stream_fold_job: hand keys to Python in groups, not one by one

Symptom: Folding a topic by key took far more CPU than reading and sorting it, nearly all of it in Python workers.
Evidence: A profile put most of it outside the fold: for each key Spark sent several messages to the state store and a result batch of one row, while a key has about four records.
Fix: Keys are dealt into 65,536 groups. A group's records are sorted by key and folded together, each key still has a state of its own in RocksDB, and a new group asks for no earlier states. Checkpoints written before this change are refused with an error; such jobs must start with a new work folder.
Effect: at 1 GB of input CPU 3045 -> 1761 s, shuffle 0.45 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 158 -> 202 s, peak JVM execution memory of a task 369 -> 436 MB; at 6 GB of input CPU 17629 -> 8285 s, shuffle 2.70 -> 2.90 GB, spill 0.31 -> 0.40 GB, read 1.67 -> 1.71 GB, longest task 1041 -> 1143 s, peak JVM execution memory of a task 1510 -> 1208 MB; with hot keys, at 1 GB of input CPU 3064 -> 1754 s, shuffle 0.45 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 158 -> 183 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
 from tempfile import TemporaryFile
 from typing import BinaryIO
 
@@ -24,9 +24,14 @@ from keyflow.streaming.jobs import batch_path, published, state_on_disk, trigger
 
 Fold = Callable[[tuple | None, Row], tuple]
 
+# What a fold sees of each record.
+RECORD = Row("key", *RECORD_COORDINATES[1:], "value", "timestamp")
 PLACE = "last_offset long, last_partition int"
 CHANGES = "value binary, since timestamp, changes long, records long"
-# Records of a key that are sorted in memory at once, and those read back from disk at once.
+# Keys are dealt into this many groups: enough for thousands of tasks, and for a batch's part of a group
+# to stay small.  Checkpoints depend on it.
+GROUPS = 1 << 16
+# Records of a group that are sorted in memory at once, and those read back from disk at once.
 SORTED, READ = 50_000, 100
 
 
@@ -44,10 +49,21 @@ def place_of(record: Row) -> tuple[int, int]:
     return record.offset, record.partition
 
 
-def in_order(records: Iterable[Row]) -> Iterator[Row]:
-    """Records by offset, then partition; of more than SORTED, sorted parts wait in a file until they are merged."""
+def key_of(record: Row) -> bytes:
+    return record.key
+
+
+def key_and_place(record: Row) -> tuple[bytes, int, int]:
+    return record.key, record.offset, record.partition
+
+
+def in_order(records: Iterable[Row], order: Callable[[Row], tuple] = place_of) -> Iterator[Row]:
+    """Records by offset, then partition, or by another ``order``.
+
+    Of more than SORTED, sorted parts wait in a file until they are merged.
+    """
     records = iter(records)
-    part = sorted(islice(records, SORTED), key=place_of)
+    part = sorted(islice(records, SORTED), key=order)
     if len(part) < SORTED:
         yield from part
         return
@@ -57,8 +73,8 @@ def in_order(records: Iterable[Row]) -> Iterator[Row]:
             starts.append((file.tell(), len(part)))
             for at in range(0, len(part), READ):
                 pickle.dump(part[at : at + READ], file)
-            part = sorted(islice(records, SORTED), key=place_of)
-        yield from heapq.merge(*(read_back(file, *start) for start in starts), key=place_of)
+            part = sorted(islice(records, SORTED), key=order)
+        yield from heapq.merge(*(read_back(file, *start) for start in starts), key=order)
 
 
 def read_back(file: BinaryIO, at: int, length: int) -> Iterator[Row]:
@@ -71,23 +87,31 @@ def read_back(file: BinaryIO, at: int, length: int) -> Iterator[Row]:
 
 
 class KeyFold(StatefulProcessor):
-    """Folds the new records of a key into its state."""
+    """Folds the new records of a group of keys into the state of each key.
+
+    Spark takes back the rows of each group as a batch of its own, which costs
+    more than to fold a key's few records.  So keys share groups.
+    """
 
     def __init__(self, fold: Fold, schema: StructType):
         self.fold, self.schema = fold, schema
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("fold", self.schema)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        held = tuple(self.state.get()) if self.state.exists() else None
-        state, last = (held[:-2], held[-2:]) if held else (None, None)
-        for record in in_order(rows):
-            place = place_of(record)
-            if last is None or place > last:  # others were delivered before
-                state, last = self.fold(state, record), place
-        self.state.update((*state, *last))
-        yield Row("key", *self.schema.names)(*key, *state, *last)
+        self.states = handle.getMapState("fold", "key binary", self.schema)
+
+    def handleInputRows(self, group: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        changed = Row("key", *self.schema.names)
+        known = self.states.exists()
+        records_of_group = (RECORD(*row[:-1]) for row in rows)  # without the group
+        for key, records in groupby(in_order(records_of_group, key_and_place), key=key_of):
+            held = self.states.getValue((key,)) if known else None
+            state, last = (tuple(held[:-2]), tuple(held[-2:])) if held else (None, None)
+            for record in records:
+                place = place_of(record)
+                if last is None or place > last:  # others were delivered before
+                    state, last = self.fold(state, record), place
+            self.states.updateValue((key,), (*state, *last))
+            yield changed(key, *state, *last)
 
     def close(self) -> None:
         pass
@@ -100,12 +124,13 @@ def fold_topic(records: DataFrame, target: str, checkpoint: str, fold: Fold = va
     ``fold(state, record)`` gives the next state, a tuple with the fields of
     ``schema``; for a key's first record ``state`` is None.  Records must
     arrive in the order of their offsets, in batches of any size; those
-    delivered again are skipped.  Within a batch, the records of one key are
-    sorted, on disk if they are many.  Records without a key are left out.
+    delivered again are skipped.  Within a batch, the records of a group of
+    keys are sorted, on disk if they are many.  Records without a key are left out.
     """
-    keyed = records.where("key is not null").select("key", *RECORD_COORDINATES[1:], "value", "timestamp")
+    keyed = records.where("key is not null").select(*RECORD)
     keeper = KeyFold(fold, StructType.fromDDL(f"{schema}, {PLACE}"))
-    folded = keyed.groupBy("key").transformWithState(keeper, f"key binary, {schema}, {PLACE}", "update", "none")
+    grouped = keyed.withColumn("key_group", F.pmod(F.xxhash64("key"), F.lit(GROUPS))).groupBy("key_group")
+    folded = grouped.transformWithState(keeper, f"key binary, {schema}, {PLACE}", "update", "none")
     writer = folded.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: write_once(batch, batch_path(target, batch_id))
     )

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyflow.plans import records
 from keyflow.sources.tables import read_table
@@ -96,7 +97,9 @@ def test_job_fails_and_stops_if_one_query_fails(spark, tmp_dir):
     assert not spark.streams.active
 
 
-def test_any_function_is_folded_in_order_over_restarts(spark, small_tables, tmp_dir):
+@pytest.mark.parametrize("groups", [folds.GROUPS, 2])
+def test_any_function_is_folded_in_order_over_restarts(spark, small_tables, tmp_dir, monkeypatch, groups):
+    monkeypatch.setattr(folds, "GROUPS", groups)
     source = read_table(spark, small_tables, "topic_records").where("topic = 'source-topic'")
     landing = f"{tmp_dir}/in"
 
@@ -115,6 +118,42 @@ def test_any_function_is_folded_in_order_over_restarts(spark, small_tables, tmp_
     assert got == {k: v[-3:] for k, v in wanted.items()}
 
 
+class HeldStates(dict):
+    """Stands in for Spark's map of states, which a handle gives."""
+
+    def getMapState(self, *schemas):
+        return self
+
+    def exists(self):
+        return bool(self)
+
+    def getValue(self, key):
+        return self.get(key)
+
+    def updateValue(self, key, state):
+        self[key] = state
+
+
+def test_keys_of_a_group_are_folded_together():
+    held = HeldStates()
+
+    def changes(state, record):
+        key, partition, offset, value, timestamp = record
+        return folds.value_changes(state, record)
+
+    keeper = folds.KeyFold(changes, StructType.fromDDL(f"{folds.CHANGES}, {folds.PLACE}"))
+    keeper.init(held)
+
+    def fold(*records):
+        rows = (Row(key=k, partition=p, offset=o, value=v, timestamp=o, key_group=0) for k, o, p, v in records)
+        return {r.key: (r.value, r.since, r.changes, r.records) for r in keeper.handleInputRows((0,), rows, None)}
+
+    first = [(b"a", 3, 0, None), (b"", 1, 0, b"x"), (b"a", 2, 1, b"y"), (b"a", 2, 0, b"y"), (b"", 4, 0, b"x"), (b"a", 3, 0, None)]
+    assert fold(*first) == {b"a": (None, 3, 1, 3), b"": (b"x", 1, 0, 2)}
+    assert fold((b"b", 5, 0, b"z"), first[0], (b"a", 6, 0, None)) == {b"a": (None, 3, 1, 4), b"b": (b"z", 5, 0, 1)}
+    assert len(held) == 3
+
+
 @pytest.mark.parametrize("n", [0, 1, 9, 10, 11, 20, 257])
 def test_records_of_a_key_are_sorted_in_parts(monkeypatch, n):
     monkeypatch.setattr(folds, "SORTED", 10)
