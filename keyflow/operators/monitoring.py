duplicate_records: find repeated records by one hash

Symptom: Looking for repeated records shuffled ten times as much as it read, and broadcast up to 5 million record coordinates, a table that grows with the topic.
Evidence: All records were sorted by coordinates, grouped, and joined back to their groups, and this ran twice, since the coordinates were counted before their broadcast.
Fix: One shuffle of a hash and two offsets for each record shows which hashes stand at several offsets. The scan is told them by their remainder, which can't be more than 1,048,576 numbers, so nothing needs counting first. Only records that pass carry their values into the exact grouping, which is as before.
Effect: at 1 GB of input CPU 960 -> 338 s, shuffle 5.74 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 0.83 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 3828 -> 1819 s, shuffle 36.38 -> 12.28 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 4.97 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 537 -> 429 MB; with hot keys, at 1 GB of input CPU 849 -> 314 s, shuffle 5.74 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 0.83 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -15,8 +15,8 @@ from keyflow.sources.tables import RECORD_COORDINATES, distinct_records
 
 # offsets per chunk when scanning a topic partition in order
 OFFSET_CHUNK = 1_000_000
-# candidate duplicate coordinates up to this many are broadcast to the record scan
-MAX_BROADCAST_CANDIDATES = 5_000_000
+# hashes of repeated records are broadcast by their remainder, so never more than this many
+HASH_REMAINDERS = 1 << 20
 
 
 def topic_metrics(records: DataFrame) -> DataFrame:
@@ -51,33 +51,17 @@ def topic_metrics(records: DataFrame) -> DataFrame:
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Producer retries: records repeating key, value and timestamp at another offset.
 
-    Values can be large, so candidate groups are found on a hash and length
-    of the value first; only candidate records carry their bytes into the
-    exact grouping.
+    Values can be large, so only records whose hash may stand at several
+    offsets carry theirs into the exact grouping.  The scan is told these
+    hashes by their remainders, which stay few however many records repeat.
     """
-    group = ["topic", "partition", "key", "timestamp"]
-    slim = distinct_records(
-        records.select(*RECORD_COORDINATES, "key", "timestamp",
-                       F.xxhash64("value").alias("_vh"), F.octet_length("value").alias("_vl"))
-    )
-    candidates = (
-        slim.groupBy(*group, "_vh", "_vl").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
-    )
-    s = slim.alias("s")
-    c = candidates.alias("c")
-    on = None
-    for col in [*group, "_vh", "_vl"]:
-        e = F.col(f"s.{col}").eqNullSafe(F.col(f"c.{col}"))
-        on = e if on is None else on & e
-    coords = s.join(c, on, "left_semi").select(*RECORD_COORDINATES)
-    small = bounded_broadcast(coords, MAX_BROADCAST_CANDIDATES)
-    # only candidate records carry their value bytes into a shuffle
-    full = distinct_records(
-        records.select(*RECORD_COORDINATES, "key", "value", "timestamp").join(
-            small if small is not None else coords, RECORD_COORDINATES, "left_semi"
-        )
-    )
-    exact = full.groupBy("topic", "partition", "key", "value", "timestamp").agg(
+    same = ["topic", "partition", "key", "value", "timestamp"]
+    placed = records.select(*same, "offset").dropna(subset=RECORD_COORDINATES).withColumn("_hash", F.xxhash64(*same))
+    remainder = F.pmod("_hash", F.lit(HASH_REMAINDERS)).alias("_remainder")
+    ends = placed.groupBy("_hash").agg(F.min("offset").alias("_first"), F.max("offset").alias("_last"))
+    repeated = ends.where("_first < _last").select(remainder).distinct()
+    suspects = placed.select("*", remainder).join(F.broadcast(repeated), "_remainder", "left_semi")
+    exact = distinct_records(suspects.select(*same, "offset")).groupBy(*same).agg(
         F.min("offset").alias("first_offset"),
         (F.count(F.lit(1)) - 1).alias("copies"),
         F.array_sort(F.collect_list("offset")).alias("offsets"),

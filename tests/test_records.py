@@ -1,6 +1,8 @@
+import datetime as dt
 import math
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators import monitoring as M
@@ -84,6 +86,25 @@ def test_duplicates_match_brute_force(spark, tables):
     assert got == expect
 
 
+@pytest.mark.parametrize("remainders", [M.HASH_REMAINDERS, 1])
+def test_duplicates_among_nulls_and_copies(spark, monkeypatch, remainders):
+    monkeypatch.setattr(M, "HASH_REMAINDERS", remainders)
+    at = dt.datetime(2026, 6, 3)
+    rows = [("t", 0, 1, b"k", b"v"), ("t", 0, 3, b"k", b"v"), ("t", 0, 2, b"k", b"v"), ("t", 0, 3, b"k", b"v"), ("t", 1, 4, b"k", b"v"),
+            ("t", 0, 5, None, b"v"), ("t", 0, 6, None, b"v"), ("t", 0, 7, b"v", None), ("t", 0, 8, b"", None), ("t", 0, 9, b"", b""),
+            ("t", 2, 1, b"x", b"y"), ("t", 2, 1, b"x", b"y"), ("t", 2, None, b"x", b"y"), ("t", None, 1, b"k", b"v"), ("t", None, 2, b"k", b"v")]
+    records = spark.createDataFrame([(*r, at, 0) for r in rows], ENVELOPE)
+    got = sorted((r.first_offset, r.partition, r.key, r.copies, r.offsets) for r in M.duplicate_records(records).collect())
+    assert got == [(1, 0, b"k", 2, [1, 2, 3]), (5, 0, None, 1, [5, 6])]
+
+
+def test_duplicates_shuffle_all_records_once(spark, small_tables):
+    plan = plans.duplicate_records(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    # Hashes of all records, their remainders, then suspects by place and by content.
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert "SortMergeJoin" not in plan
+
+
 def test_late_records_match_brute_force(spark, tables):
     pdf = distinct_records(_records(spark, tables).toPandas()).sort_values(["topic", "partition", "offset"])
     pdf["high"] = pdf.groupby(["topic", "partition"])["timestamp"].transform(lambda s: s.cummax().shift(1))
