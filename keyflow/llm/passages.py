repeated_passages: hand over runs of many documents at once

Symptom: Finding passages that stand in several documents took 781 CPU seconds per GB, most of them in Python workers.
Evidence: The slowest stage looks for the windows around shared anchors. It built a table of about 190 rows for every document, which cost more than finding the rows; it also hashed each word twice.
Fix: Windows and anchors are handed to Spark in tables of about 50,000 rows from many documents. Words are hashed once for both kinds of run, and the loops over positions and kept words are left to numpy and itertools.
Effect: at 0.6 GB of input CPU 1233 -> 784 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9757 -> 5616 s, shuffle 32.22 -> 32.22 GB, spill 0.00 -> 0.00 GB, read 31.13 -> 31.13 GB, longest task 105 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 812 -> 554 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,7 +10,8 @@ shared anchors are whole windows compared.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -18,49 +19,73 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.storage import stored
-from keyflow.llm.words import run_hashes, words_of
+from keyflow.llm.words import joined_hashes, run_hashes, word_hashes, words_of
 
 PERIOD = 7
 COVER = (0, 1, 3)
 WINDOW = 13
 ANCHOR = WINDOW - PERIOD + 1
+# Runs that are handed to Spark at once, about.
+TOGETHER = 50_000
 
 
 def cover_positions(count: int) -> np.ndarray:
     """Cover positions below ``count``."""
-    return np.flatnonzero(np.isin(np.arange(count) % PERIOD, COVER))
+    positions = (np.arange(0, count, PERIOD)[:, None] + COVER).ravel()
+    return positions[positions < count]
 
 
 def digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
+def run_table(found: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+    """One row for each run of each document."""
+    ids, runs = zip(*found)
+    return pd.DataFrame({"doc_id": np.repeat(ids, [len(r) for r in runs]), "run": np.concatenate(runs)})
+
+
+def run_tables(documents: Iterable[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Documents' runs as tables of many documents: a table for each would cost more than to find its runs."""
+    found, count = [], 0
+    for doc_id, runs in documents:
+        found.append((doc_id, runs))
+        count += len(runs)
+        if count >= TOGETHER:
+            yield run_table(found)
+            found, count = [], 0
+    if found:
+        yield run_table(found)
+
+
+def anchors_of(text: str | None) -> np.ndarray:
+    hashes = run_hashes(words_of(text), ANCHOR)
+    return np.unique(hashes[cover_positions(len(hashes))])
+
+
 def document_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct anchors of each document."""
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch[at : at + 500]
-            found = []
-            for text in part["text"]:
-                hashes = run_hashes(words_of(text), ANCHOR)
-                found.append(np.unique(hashes[cover_positions(len(hashes))]))
-            doc_id = np.repeat(part["doc_id"].to_numpy(), [len(f) for f in found])
-            yield pd.DataFrame({"doc_id": doc_id, "run": np.concatenate(found)})
+        yield from run_tables((doc_id, anchors_of(text)) for doc_id, text in zip(batch["doc_id"], batch["text"]))
+
+
+def windows_around(text: str | None, shared: np.ndarray) -> np.ndarray:
+    """The distinct windows of a text that hold one of the ``shared`` anchors."""
+    words = word_hashes(words_of(text))
+    anchors = joined_hashes(words, ANCHOR)
+    hits = cover_positions(len(anchors))
+    hits = hits[np.isin(anchors[hits], shared)]
+    windows = joined_hashes(words, WINDOW)
+    # The windows that hold the anchor at p start from p - PERIOD + 1 to p.
+    starts = np.unique(hits[:, None] - np.arange(PERIOD))
+    return np.unique(windows[starts[(starts >= 0) & (starts < len(windows))]])
 
 
 def anchored_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct windows of each document that hold one of its shared anchors."""
     for batch in batches:
-        for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["runs"]):
-            words = words_of(text)
-            anchors = run_hashes(words, ANCHOR)
-            hits = cover_positions(len(anchors))
-            hits = hits[np.isin(anchors[hits], shared)]
-            windows = run_hashes(words, WINDOW)
-            # The windows that hold the anchor at p start from p - PERIOD + 1 to p.
-            starts = np.unique(hits[:, None] - np.arange(PERIOD))
-            starts = starts[(starts >= 0) & (starts < len(windows))]
-            yield pd.DataFrame({"doc_id": doc_id, "run": np.unique(windows[starts])})
+        documents = zip(batch["doc_id"], batch["text"], batch["runs"])
+        yield from run_tables((doc_id, windows_around(text, shared)) for doc_id, text, shared in documents)
 
 
 def without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,7 +96,7 @@ def without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = words_of(text)
             starts = np.flatnonzero(np.isin(run_hashes(words, WINDOW), repeated))
             edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + WINDOW, minlength=len(words) + 1)
-            kept = [w for w, covered in zip(words, np.cumsum(edges)) if not covered]
+            kept = list(compress(words, (np.cumsum(edges) == 0).tolist()))
             rows.append((doc_id, digest(words), len(words) - len(kept), b" ".join(kept).decode(), digest(kept)))
         yield pd.DataFrame(rows, columns=["doc_id", "text_sha256", "n_removed", "kept", "kept_sha256"])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from keyflow.llm import contamination, languages, lines, mixing, neardups, passages, secrets, sharding, vectors, warc
+from keyflow.llm.words import run_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, shard string"
 
@@ -108,6 +109,22 @@ def test_repeated_passages_equal_brute_force(docs, texts):
         assert got.get(i, kept) == kept and (i in got or not gone)
 
 
+def test_runs_of_many_documents_are_handed_on_together(monkeypatch):
+    passage = [b"w%d" % i for i in range(20)]
+    held = run_hashes(passage, passages.ANCHOR)[:1]
+    texts = [None, "", "too short", b" ".join(passage).decode()] * 50
+    batch = pd.DataFrame({"doc_id": range(len(texts)), "text": texts, "runs": [held] * len(texts)})
+    for find, runs in ((passages.document_anchors, 6), (passages.anchored_windows, 1)):
+        table, = find(iter([batch]))
+        assert table["doc_id"].tolist() == [i for i in range(3, len(texts), 4) for _ in range(runs)]
+        assert set(table["run"]) <= set(run_hashes(passage, passages.ANCHOR if runs > 1 else passages.WINDOW))
+        assert not list(find(iter([batch[:0]])))
+        with monkeypatch.context() as few:
+            few.setattr(passages, "TOGETHER", 10)
+            assert pd.concat(find(iter([batch])), ignore_index=True).equals(table)
+            assert max(map(len, find(iter([batch])))) < 10 + runs
+
+
 def test_benchmark_passages_are_found_where_they_stand(spark, docs, texts):
     item = " ".join(t.decode() for t in words(texts[2])[:12])
     items = spark.createDataFrame([(1, item.upper() + "!"), (2, "x"), (3, None), (4, ""), (5, "never seen")], "item_id long, text string")
